@@ -1,0 +1,45 @@
+"""A Kafka topic as the message log. Needs Spark's `spark-sql-kafka-0-10` package on the class path."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A message counts as written once all replicas have it.
+PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5", "kafka.compression.type": "lz4"}
+
+
+def from_records(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as messages."""
+    return records.select(
+        F.col("offset").alias("source_offset"),
+        F.col("partition").cast("bigint").alias("source_index"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"),
+        F.col("timestamp").alias("appended_at"),
+    )
+
+
+def to_records(messages: DataFrame) -> DataFrame:
+    """Messages as rows for Spark's Kafka sink."""
+    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+
+
+@dataclass(frozen=True)
+class Topic:
+    """A topic and the brokers that serve it."""
+
+    servers: str
+    name: str
+
+    def stream(self, spark: SparkSession, messages_per_batch: int | None = None) -> DataFrame:
+        """Follow the topic from its earliest message."""
+        options = {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest"}
+        if messages_per_batch:
+            options["maxOffsetsPerTrigger"] = str(messages_per_batch)
+        return from_records(spark.readStream.format("kafka").options(subscribe=self.name, **options).load())
+
+    def publish(self, messages: DataFrame) -> None:
+        """Send messages, each at least once."""
+        options = {"kafka.bootstrap.servers": self.servers, **PRODUCER_OPTIONS}
+        to_records(messages).write.format("kafka").options(topic=self.name, **options).save()
