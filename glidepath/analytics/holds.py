@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glidepath.analytics.tracks import polled
+from glidepath.analytics.tracks import TRACK_KEY, polled
 from glidepath.functions import utc
 from glidepath.functions.aviation import ALTITUDE_BANDS, HOLD_CLASSES, hold_class
 from glidepath.functions.geo import turn_degrees
@@ -18,6 +18,20 @@ from glidepath.operators.rows import literal_rows
 from glidepath.operators.sequences import Runs, first_known, last_known, previous_known
 from glidepath.settings import DEFAULTS, Settings
 
+# The staged columns that sessions are made from, beside `icao24` and `polled_at_ts`.
+HOLD_INPUTS = (
+    "poll_timestamp",
+    "latitude",
+    "longitude",
+    "distance_km",
+    "on_ground",
+    "baro_altitude",
+    "altitude_band",
+    "vertical_rate",
+    "velocity_knots",
+    "true_track",
+)
+
 _AVERAGED = {"latitude": "centre_latitude", "longitude": "centre_longitude", "baro_altitude": "avg_altitude_m"}
 _CLASS_COUNTS = dict(zip(HOLD_CLASSES, ("brief_holds", "standard_holds", "extended_holds", "significant_delays")))
 
@@ -66,6 +80,17 @@ def holding_sessions(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return sessions_from_pieces(hold_pieces(staged, settings), settings)
 
 
+def holds_by_track(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The `hold_minutes` and `longest_hold` of each track that held, from `track_points` of `HOLD_INPUTS`."""
+    sessions = holding_sessions(points, settings).withColumnRenamed("session_start", "polled_at_ts")
+    return (
+        points.where(is_holding(settings))
+        .join(sessions, ["icao24", "polled_at_ts"])
+        .groupBy(*TRACK_KEY)
+        .agg(F.sum("duration_minutes").alias("hold_minutes"), F.max("duration_minutes").alias("longest_hold"))
+    )
+
+
 def summarise_delays(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily scorecard: the share of aircraft that held, their events by class, and how long they took.
 

@@ -30,27 +30,44 @@ def _track_runs(settings: Settings) -> Runs:
     return Runs(("icao24",), "poll_timestamp", settings.track_gap_seconds)
 
 
-def _position() -> Column:
+def position() -> Column:
+    """A row's latitude and longitude as one value."""
     return F.struct("latitude", "longitude")
 
 
-def _km_between(start: Column, end: Column) -> Column:
+def km_between(start: Column, end: Column) -> Column:
+    """The unrounded distance between two structs that hold a position."""
     return great_circle_km(start["latitude"], start["longitude"], end["latitude"], end["longitude"])
 
 
+def with_legs(staged: DataFrame, carried: Sequence[str] = (), settings: Settings = DEFAULTS) -> DataFrame:
+    """Add to each polled report the `leg_seconds`, `leg_km` and `climb_m` since the one before in its track.
+
+    The struct `previous` holds the `carried` columns of that report. All four are null at a track's start.
+    """
+    columns = ("poll_timestamp", "latitude", "longitude", "baro_altitude", *carried)
+    pairs = with_previous(polled(staged), ["icao24"], "poll_timestamp", settings.track_gap_seconds, columns)
+    return pairs.withColumns(
+        {
+            "leg_seconds": F.col("poll_timestamp") - F.col("previous.poll_timestamp"),
+            "leg_km": km_between(F.col("previous"), position()),
+            "climb_m": F.col("baro_altitude") - F.col("previous.baro_altitude"),
+        }
+    )
+
+
 def measure_legs(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The time, distance and climb between each two successive reports of a track."""
-    carried = ("polled_at_ts", "poll_timestamp", "latitude", "longitude", "altitude_band", "baro_altitude")
-    pairs = with_previous(polled(staged), ["icao24"], "poll_timestamp", settings.track_gap_seconds, carried)
-    return pairs.where("previous IS NOT NULL").select(
+    reports = with_legs(staged, ["polled_at_ts", "altitude_band"], settings)
+    return reports.where("previous IS NOT NULL").select(
         "icao24",
         F.col("previous.polled_at_ts").alias("leg_start"),
         F.col("polled_at_ts").alias("leg_end"),
-        (F.col("poll_timestamp") - F.col("previous.poll_timestamp")).alias("leg_seconds"),
-        round_half_away(_km_between(F.col("previous"), _position()), 3).alias("leg_km"),
+        "leg_seconds",
+        round_half_away(F.col("leg_km"), 3).alias("leg_km"),
         F.col("previous.altitude_band").alias("from_band"),
         F.col("altitude_band").alias("to_band"),
-        (F.col("baro_altitude") - F.col("previous.baro_altitude")).alias("climb_m"),
+        "climb_m",
     )
 
 
@@ -82,18 +99,18 @@ def track_kind(starts_on_ground: Column, ends_on_ground: Column) -> Column:
 def summarise_tracks(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per track: an aircraft's reports up to the next long silence, across midnight and callsigns."""
     runs = _track_runs(settings)
-    points = runs.cut(polled(staged)).withColumn("previous", F.lag(_position()).over(runs.in_piece))
+    points = runs.cut(polled(staged)).withColumn("previous", F.lag(position()).over(runs.in_piece))
     pieces = runs.pieces(
         points,
         F.count("*").alias("points"),
         first_known("callsign_clean", runs.time).alias("callsign"),
-        sum_or_zero(_km_between(F.col("previous"), _position())).alias("km"),
+        sum_or_zero(km_between(F.col("previous"), position())).alias("km"),
         F.min("distance_km").alias("nearest"),
         F.max("baro_altitude").alias("highest"),
         first_known("on_ground", runs.time).alias("starts_on_ground"),
         last_known("on_ground", runs.time).alias("ends_on_ground"),
-        F.min_by(_position(), runs.time).alias("entry"),
-        F.max_by(_position(), runs.time).alias("exit"),
+        F.min_by(position(), runs.time).alias("entry"),
+        F.max_by(position(), runs.time).alias("exit"),
     )
     kind = track_kind(first_known("starts_on_ground", "piece_start"), last_known("ends_on_ground", "piece_start"))
     return runs.merge(
@@ -102,7 +119,7 @@ def summarise_tracks(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         F.timestamp_seconds(F.max("piece_end")).alias("track_end"),
         F.sum("points").alias("point_count"),
         first_known("callsign", "piece_start").alias("callsign"),
-        (F.sum("km") + sum_or_zero(_km_between(F.col("previous"), F.col("entry")))).alias("length_km"),
+        (F.sum("km") + sum_or_zero(km_between(F.col("previous"), F.col("entry")))).alias("length_km"),
         F.min("nearest").alias("min_distance_km"),
         F.max("highest").alias("max_altitude_m"),
         kind.alias("kind"),
@@ -119,11 +136,11 @@ def track_points(staged: DataFrame, columns: Sequence[str], settings: Settings =
         linked.withColumns(
             {"before": F.sum(size).over(runs.in_run) - size, "point_count": F.sum(size).over(runs.whole_run)}
         )
-        .select("*", F.posexplode("points").alias("position", "point"))
+        .select("*", F.posexplode("points").alias("in_piece", "point"))
         .select(
             "icao24",
             F.timestamp_seconds("run_start").alias("track_start"),
-            (F.col("before") + F.col("position")).alias("point_index"),
+            (F.col("before") + F.col("in_piece")).alias("point_index"),
             "point_count",
             "point.*",
         )

@@ -12,6 +12,11 @@ _PACKAGE = Path(__file__).parent
 _EMBEDDED = re.compile(r"\{([a-z_]+)(?:: ([a-z_]+) = ([a-z_]+))?\}")
 
 
+def defined_names() -> set[str]:
+    """The names of all statements."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def definition(name: str) -> str:
     """The self-contained statement of that name."""
     path = next(_PACKAGE.glob(f"*/sql/{name}.sql"), None)

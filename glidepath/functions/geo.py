@@ -23,6 +23,13 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, digits:
     return round_half_away(great_circle_km(lat1, lon1, lat2, lon2), digits)
 
 
+def bearing_radians(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """The direction in which the second position lies from the first, clockwise from north."""
+    start, end, east = F.radians(lat1), F.radians(lat2), F.radians(lon2 - lon1)
+    north = F.cos(start) * F.sin(end) - F.sin(start) * F.cos(end) * F.cos(east)
+    return F.atan2(F.sin(east) * F.cos(end), north)
+
+
 def turn_degrees(before: Column, after: Column) -> Column:
     """The shorter turn from one heading to another: clockwise is positive, from -180 to below 180."""
     return F.pmod(after - before + 180, 360) - 180

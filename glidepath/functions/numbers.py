@@ -21,6 +21,11 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest value within the limits. Null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def sum_millionths(column: str) -> Column:
     """Aggregate: the sum in whole millionths. Whole doubles add up exactly, in any order, up to 2**53."""
     return F.sum(F.rint(F.col(column) * _MILLION))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from glidepath.functions import utc
 from glidepath.functions.aviation import altitude_band, feet, is_peak_hour, knots
-from glidepath.functions.geo import distance_km, in_box
+from glidepath.functions.geo import bearing_radians, distance_km, in_box
 from glidepath.functions.numbers import nan_to_null
 from glidepath.functions.text import empty_to_null, trim_white_space
 from glidepath.operators.rows import latest
@@ -30,18 +30,21 @@ def sending_order(raw: DataFrame) -> list[str]:
     return ["ingested_at", *source_position(raw)]
 
 
+def _airport(settings: Settings) -> tuple[Column, Column]:
+    return F.lit(settings.airport_latitude), F.lit(settings.airport_longitude)
+
+
 @cache
 def _staged_columns(settings: Settings) -> tuple[Column, ...]:
     columns = {name: F.col(name) for name in RAW_SCHEMA.names if name != "sensors"}
     columns |= {name: trim_white_space(name) for name in _NAMES}
     columns |= {name: nan_to_null(name) for name in _READINGS}
-    airport = F.lit(settings.airport_latitude), F.lit(settings.airport_longitude)
     columns |= {
         "ingested_date": utc.date_of("ingested_at"),
         "polled_at_ts": utc.from_epoch(columns["poll_timestamp"]),
         "callsign_clean": empty_to_null(columns["callsign"]),
         "altitude_band": altitude_band(columns["on_ground"], columns["baro_altitude"]),
-        "distance_km": distance_km(columns["latitude"], columns["longitude"], *airport, digits=2),
+        "distance_km": distance_km(columns["latitude"], columns["longitude"], *_airport(settings), digits=2),
         "velocity_knots": knots(columns["velocity"]),
         "hour_utc": utc.hour_of("ingested_at"),
         "day_of_week": utc.weekday_of("ingested_at"),
@@ -64,6 +67,11 @@ def is_near_airport(settings: Settings = DEFAULTS) -> Column:
     return F.col("distance_km") <= settings.radius_km
 
 
+def bearing_from_airport(settings: Settings = DEFAULTS) -> Column:
+    """The direction in which a row lies from the airport, in radians clockwise from north."""
+    return bearing_radians(*_airport(settings), F.col("latitude"), F.col("longitude"))
+
+
 def in_aviation_units(staged: DataFrame) -> DataFrame:
     """Staged reports in feet and knots, flagged if they fall in a peak hour."""
     return staged.select(
