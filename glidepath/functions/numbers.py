@@ -1,5 +1,7 @@
 """Rounding and averaging that treat doubles as the decimals they were written as."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 
 
+def dot(values: Column, weights: Sequence[float]) -> Column:
+    """The weighted sum of an array's elements."""
+    return sum(values[index] * weight for index, weight in enumerate(weights))
+
+
 def sum_millionths(column: str) -> Column:
     """Aggregate: the sum in whole millionths. Whole doubles add up exactly, in any order, up to 2**53."""
     return F.sum(F.rint(F.col(column) * _MILLION))

@@ -13,7 +13,10 @@ WHITE_SPACE = (
 
 def trim_white_space(text: Column | str) -> Column:
     """Strip all kinds of white space from both ends. Spark's own `trim` strips plain spaces only."""
-    return F.btrim(F.trim(text), F.lit(WHITE_SPACE))
+    plain = F.trim(text)
+    # Trimming by a character set is several times slower, and needless if both ends are visible ASCII.
+    is_clean = plain.between("!", "~") & F.substring(plain, -1, 1).between("!", "~")
+    return F.when(is_clean, plain).otherwise(F.btrim(plain, F.lit(WHITE_SPACE)))
 
 
 def empty_to_null(text: Column | str) -> Column:

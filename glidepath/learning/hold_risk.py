@@ -4,7 +4,7 @@ import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from glidepath.analytics.holds import HOLD_INPUTS, holds_by_track
 from glidepath.analytics.tracks import TRACK_KEY, track_points
 from glidepath.functions import utc
 from glidepath.functions.aviation import LEVEL_RATE, is_peak_hour
-from glidepath.functions.numbers import clamp, nan_to_null
+from glidepath.functions.numbers import clamp, dot, nan_to_null
 from glidepath.models.holding import is_holding
 from glidepath.models.staging import bearing_from_airport, is_near_airport
 from glidepath.settings import DEFAULTS, Settings
@@ -76,15 +76,15 @@ def predict_holds(examples: DataFrame, cutoff: datetime) -> DataFrame:
 
     Unless both outcomes have been seen there is nothing to learn, and all get the smoothed base rate.
     """
-    labelled = checkpoint(examples).withColumns(
-        {"features": array_to_vector("features"), "label": F.col("held").cast("double")}
-    )
+    examples = checkpoint(examples)
     is_past = F.col("track_start") < utc.instant(cutoff)
-    training, later = labelled.where(is_past), labelled.where(~is_past)
+    training = examples.where(is_past)
     held, seen = training.agg(F.count_if("held"), F.count("*")).first()
+    probability = F.lit((held + 1) / (seen + 2))
     if 0 < held < seen:
-        scored = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training).transform(later)
-        probability = vector_to_array("probability")[1]
-    else:
-        scored, probability = later, F.lit((held + 1) / (seen + 2))
-    return scored.select(*TRACK_KEY, "held", probability.alias("hold_probability"))
+        model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(
+            training.select(array_to_vector("features"), F.col("held").cast("double")).toDF("features", "label")
+        )
+        log_odds = dot(F.col("features"), model.coefficients.toArray().tolist()) + model.intercept
+        probability = 1 / (1 + F.exp(-log_odds))
+    return examples.where(~is_past).select(*TRACK_KEY, "held", probability.alias("hold_probability"))

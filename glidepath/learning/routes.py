@@ -19,7 +19,7 @@ from glidepath.analytics.holds import HOLD_INPUTS, holds_by_track
 from glidepath.analytics.tracks import TRACK_KEY, track_kind, track_points
 from glidepath.functions import utc
 from glidepath.functions.geo import EARTH_RADIUS_KM
-from glidepath.functions.numbers import percent, rounded_mean
+from glidepath.functions.numbers import dot, percent, rounded_mean
 from glidepath.models.staging import bearing_from_airport
 from glidepath.operators.rows import literal_rows
 from glidepath.operators.sequences import first_known, last_known
@@ -140,7 +140,7 @@ def assign_routes(shapes: DataFrame, routes: list[Route]) -> DataFrame:
     """Add each track's nearest `route` of its kind and its `deviation_deg` from it, or call it off route."""
 
     def candidate(route: Route) -> Column:
-        agreement = sum(F.col("shape")[index] * part for index, part in enumerate(route.shape)) / len(RINGS_KM)
+        agreement = dot(F.col("shape"), route.shape) / len(RINGS_KM)
         deviation = F.degrees(F.acos(F.least(agreement, F.lit(1.0))))
         follows = (F.col("kind") == route.kind) & (agreement >= math.cos(math.radians(ROUTE_WIDTH_DEGREES)))
         return F.when(follows, F.struct(deviation.alias("deviation_deg"), F.lit(route.name).alias("route")))

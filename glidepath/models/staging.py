@@ -15,6 +15,8 @@ from glidepath.schemas import RAW_SCHEMA, REPORT_KEY
 from glidepath.settings import DEFAULTS, WORLD, Settings
 from glidepath.sources.messages import source_position
 
+_CONTENT_HASH = "content_hash"
+_STAGED_FIELDS = tuple(name for name in RAW_SCHEMA.names if name != "sensors")
 _NAMES = ("callsign", "origin_country")
 _READINGS = ("baro_altitude", "velocity", "true_track", "vertical_rate", "geo_altitude")
 
@@ -27,7 +29,15 @@ def is_valid() -> Column:
 
 def sending_order(raw: DataFrame) -> list[str]:
     """The columns by which one sending beats another: the later one, then the one further into the log."""
-    return ["ingested_at", *source_position(raw)]
+    return ["ingested_at", *source_position(raw), *({_CONTENT_HASH} & set(raw.columns))]
+
+
+def settle_ties(raw: DataFrame) -> DataFrame:
+    """Let the content decide between sendings with one time and offset, so that every run picks the same.
+
+    Such rows are copies unless a file was damaged. This costs reading all columns, so it isn't the default.
+    """
+    return raw.withColumn(_CONTENT_HASH, F.xxhash64(*_STAGED_FIELDS))
 
 
 def _airport(settings: Settings) -> tuple[Column, Column]:
@@ -36,7 +46,7 @@ def _airport(settings: Settings) -> tuple[Column, Column]:
 
 @cache
 def _staged_columns(settings: Settings) -> tuple[Column, ...]:
-    columns = {name: F.col(name) for name in RAW_SCHEMA.names if name != "sensors"}
+    columns = {name: F.col(name) for name in _STAGED_FIELDS}
     columns |= {name: trim_white_space(name) for name in _NAMES}
     columns |= {name: nan_to_null(name) for name in _READINGS}
     columns |= {

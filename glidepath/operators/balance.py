@@ -1,0 +1,33 @@
+"""Sharing work evenly among tasks, from a minute's batch to all of history."""
+
+from pyspark.sql import DataFrame
+
+# Input of this size fits one task, whatever its skew.
+SMALL_INPUT_BYTES = 32 * 2**20
+
+# Compressed JSON of this size takes longer to parse than a task takes to start.
+_BYTES_WORTH_A_TASK = 128 * 2**10
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that a frame reads. Spark counts a source of unknown size as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to idle cores. A large one comes in enough splits, and is not shuffled."""
+    if rows.isStreaming or not 2 * _BYTES_WORTH_A_TASK <= (size := _input_bytes(rows)) <= SMALL_INPUT_BYTES:
+        return rows
+    return rows.repartition(min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def group_for_writing(rows: DataFrame, *folders: str) -> DataFrame:
+    """Bring each folder's rows together, so that a quiet folder gets one file and a busy one several.
+
+    Adaptive execution splits the busy ones. It would also merge a small input into one task that opens
+    every file in turn, so a small input gets a fixed number of tasks instead.
+    """
+    if _input_bytes(rows) <= SMALL_INPUT_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+    return rows.hint("rebalance", *folders)

@@ -27,7 +27,7 @@ from glidepath.sources.messages import decode_messages, usable_reports
 from glidepath.sources.raw import raw_table, with_dates
 from glidepath.storage.scratch import cached, checkpoint, new_folder
 from glidepath.storage.tables import DayTable
-from glidepath.streaming.replay import in_deliveries
+from glidepath.streaming.replay import deliver, in_deliveries
 
 
 def _restore(capture: Capture) -> Deployment:
@@ -62,7 +62,7 @@ def live_increment(spark: SparkSession, data_dir: str, runs: int = 3, as_of: dat
     """Land the poll responses over several runs of the minute job, and return the published hourly table."""
     deployment = Deployment(new_folder(spark, "deployment"))
     for responses in in_deliveries(Capture(spark, data_dir).snapshots(), "received_at", runs):
-        responses.write.mode("append").parquet(deployment.inbox.path)
+        deliver(responses, deployment.inbox)
         deployment.run_increment(as_of)
     return deployment.warehouse.read(HOURLY)
 

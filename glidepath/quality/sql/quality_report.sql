@@ -10,13 +10,14 @@ FROM (VALUES
     ('staged_states', 'ingested_at', 'not_null', (SELECT count(*) - count(ingested_at) FROM staged)),
     ('staged_states', 'altitude_band', 'accepted_values', (
         SELECT count(DISTINCT altitude_band) FROM staged
-        WHERE altitude_band !~ 'ground|approach_departure|low_altitude|mid_altitude|cruise|unknown')),
+        WHERE altitude_band NOT IN (
+            'ground', 'approach_departure', 'low_altitude', 'mid_altitude', 'cruise', 'unknown'))),
     ('hourly_traffic', 'traffic_hour', 'not_null', (SELECT count(*) - count(traffic_hour) FROM hourly)),
     ('hourly_traffic', 'unique_aircraft_count', 'not_null', (
         SELECT count(*) - count(unique_aircraft_count) FROM hourly)),
     ('hourly_traffic', 'traffic_period', 'accepted_values', (
         SELECT count(DISTINCT traffic_period) FROM hourly
-        WHERE traffic_period !~ 'morning_peak|evening_peak|off_peak')),
+        WHERE traffic_period NOT IN ('morning_peak', 'evening_peak', 'off_peak'))),
     ('country_distribution', 'ingested_date', 'not_null', (
         SELECT count(*) - count(ingested_date) FROM countries)),
     ('country_distribution', 'origin_country', 'not_null', (
@@ -26,7 +27,8 @@ FROM (VALUES
     ('holding_events', 'icao24', 'not_null', (SELECT count(*) - count(icao24) FROM holding)),
     ('holding_events', 'hold_classification', 'accepted_values', (
         SELECT count(DISTINCT hold_classification) FROM holding
-        WHERE hold_classification !~ 'brief_hold|standard_hold|extended_hold|significant_delay_proxy')),
+        WHERE hold_classification NOT IN (
+            'brief_hold', 'standard_hold', 'extended_hold', 'significant_delay_proxy'))),
     ('active_aircraft', 'icao24', 'not_null', (SELECT count(*) - count(icao24) FROM active)),
     ('active_aircraft', 'icao24', 'unique', (
         SELECT count(icao24) FROM (SELECT icao24 FROM active GROUP BY icao24 HAVING count(*) > 1))),

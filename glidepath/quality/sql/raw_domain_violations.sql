@@ -5,8 +5,8 @@ WITH tested AS (
         ('longitude', 'not_null', longitude IS NULL),
         ('latitude', 'not_null', latitude IS NULL),
         ('poll_timestamp', 'not_null', poll_timestamp IS NULL),
-        ('icao24', 'accepted_values', icao24 !~ '[0-9a-fA-F]{6}'),
-        ('squawk', 'accepted_values', squawk !~ '[0-7]{4}'),
+        ('icao24', 'accepted_values', icao24 NOT SIMILAR TO '[0-9a-fA-F]{6}'),
+        ('squawk', 'accepted_values', squawk NOT SIMILAR TO '[0-7]{4}'),
         ('position_source', 'accepted_values', position_source NOT BETWEEN 0 AND 2),
         ('longitude', 'accepted_values', abs(longitude) > 180),
         ('latitude', 'accepted_values', abs(latitude) > 90),

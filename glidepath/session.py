@@ -17,6 +17,8 @@ def start_session(master: str | None = None, options: Mapping[str, str] | None =
         .config("spark.ui.enabled", "false")
         # Recording the Python call site of every expression takes longer than a small batch takes to run.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A refresh compiles more than the default 100 classes, and would compile them anew for every batch.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(options or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from glidepath.functions import utc
 from glidepath.functions.text import empty_to_null
+from glidepath.operators.balance import group_for_writing
 from glidepath.operators.rows import evaluate_once, no_rows
 from glidepath.schemas import LAKE_SCHEMA, widen
 from glidepath.storage.folders import Folder
@@ -17,15 +18,14 @@ from glidepath.storage.folders import Folder
 LAKE_PREFIX = "raw/aircraft_states"
 FOLDER_COLUMNS = ("year", "month", "day", "hour")
 
-_HOUR_FOLDER = rf"\A{LAKE_PREFIX}/year=(?!0000)(\d{{4}}/month=\d\d/day=\d\d/hour=(?:[01]\d|2[0-3]))/"
+_HOUR_FOLDER = LAKE_PREFIX + r"/year=(?!0000)(\d{4})/month=(\d\d)/day=(\d\d)/hour=(\d\d)/"
 _ANY_DAY = "year=*/month=*/day=*"
 _DATA_FILES = "hour=*/[!._]*.parquet"
 
 
 def folder_start(object_name: Column) -> Column:
     """The start of the hour in whose folder an object lies; null if it lies in no real one."""
-    digits = F.translate(F.regexp_extract(object_name, _HOUR_FOLDER, 1), "/=monthdayhour", "-")
-    text = F.concat(F.substring(digits, 1, 10), F.lit("T"), F.substring(digits, 12, 2), F.lit(":00:00Z"))
+    text = F.regexp_replace(object_name, rf"(?s)\A(?:{_HOUR_FOLDER})?.*", "$1-$2-$3T$4:00:00Z")
     return text.try_cast("timestamp")
 
 
@@ -85,7 +85,7 @@ class Lake:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that have `FOLDER_COLUMNS` as new files: one per quiet hour, several per busy one."""
-        self._writer(rows.hint("rebalance", *FOLDER_COLUMNS)).mode("append").save(self.folder.path)
+        self._writer(group_for_writing(rows, *FOLDER_COLUMNS)).mode("append").save(self.folder.path)
 
     def replace_hours(self, rows: DataFrame) -> None:
         """Make the rows the whole content of their hours. Each task writes one file per hour it holds."""

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from glidepath.functions import utc
 from glidepath.functions.coercion import coerce, json_object
 from glidepath.functions.text import empty_to_null
+from glidepath.operators.balance import spread_for_parsing
 from glidepath.operators.rows import evaluate_once
 from glidepath.schemas import MESSAGE_SCHEMA, REPORT_FIELDS, SOURCE_POSITION
 from glidepath.storage.folders import Folder
@@ -34,7 +35,7 @@ def encode_messages(reports: DataFrame) -> DataFrame:
 
 def _with_members(messages: DataFrame) -> DataFrame:
     members = ", ".join(f"{name} string" for name in (*REPORT_FIELDS, "ingested_at"))
-    return evaluate_once(messages, "members", json_object(F.col("msg_value"), members))
+    return evaluate_once(spread_for_parsing(messages), "members", json_object(F.col("msg_value"), members))
 
 
 @cache

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from glidepath.functions.coercion import coerce, json_object
 from glidepath.functions.numbers import sum_or_zero
 from glidepath.functions.text import trim_white_space
+from glidepath.operators.balance import spread_for_parsing
 from glidepath.operators.rows import evaluate_once
 from glidepath.schemas import VECTOR_FIELDS
 from glidepath.settings import PROBE_BOX, Box
@@ -41,7 +42,8 @@ def _vectors() -> Column:
 
 def _with_vectors(snapshots: DataFrame) -> DataFrame:
     """Add `document`, which is null for an unreadable body, and `vectors`, which is never null."""
-    parsed = evaluate_once(snapshots, "document", json_object(F.col("body"), "states array<string>"))
+    document = json_object(F.col("body"), "states array<string>")
+    parsed = evaluate_once(spread_for_parsing(snapshots), "document", document)
     return evaluate_once(parsed, "vectors", _vectors())
 
 

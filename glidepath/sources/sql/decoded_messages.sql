@@ -24,7 +24,7 @@ WITH report_texts AS (
     FROM {message_documents}
 )
 SELECT * EXCLUDE (is_readable),
-    if(ingested_text ~ '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)',
+    if(ingested_text SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)',
         make_timestamp(epoch_us(try_cast(ingested_text AS TIMESTAMPTZ))), NULL) AS ingested_at,
     if(is_readable, if(ingested_at IS NULL, 'bad_time', 'ok'), 'bad_json') AS status
 FROM {typed_reports}

@@ -3,7 +3,7 @@ WITH located AS (
     SELECT * REPLACE (
             nullif(sensors, '') AS sensors,
             nullif(squawk, '') AS squawk,
-            if(ingested_at ~ '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)',
+            if(ingested_at SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)',
                 make_timestamp(epoch_us(try_cast(ingested_at AS TIMESTAMPTZ))), NULL) AS ingested_at),
         try_strptime(
             regexp_extract(object_name, '^raw/aircraft_states/(year=\d{4}/month=\d\d/day=\d\d/hour=\d\d)/', 1),

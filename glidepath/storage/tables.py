@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from glidepath.operators.balance import group_for_writing
 from glidepath.operators.rows import no_rows, not_matching
 from glidepath.schemas import widen
 from glidepath.session import concurrently
@@ -140,9 +141,9 @@ class DayTable:
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Give quiet days one file each and split busy ones over tasks; sort files by the first column."""
-        balanced = rows.hint("rebalance", *self.partition_by)
-        return balanced.sortWithinPartitions(*self.partition_by, rows.columns[0])
+        """Gather the rows of each partition, and cluster each file by the first column."""
+        grouped = group_for_writing(rows, *self.partition_by)
+        return grouped.sortWithinPartitions(*self.partition_by, rows.columns[0])
 
     def _replace(self, rows: DataFrame, scope: Collection[Partition]) -> None:
         self.declare(rows.schema)

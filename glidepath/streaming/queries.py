@@ -20,7 +20,7 @@ from glidepath.streaming.health import FeedHealthStream
 from glidepath.streaming.horizon import HourlyStream, StagingStream
 from glidepath.streaming.lake_sink import LakeSink
 from glidepath.streaming.live_map import ActiveCountStream, PositionStream
-from glidepath.streaming.replay import replay
+from glidepath.streaming.replay import deliver, replay
 from glidepath.streaming.results import ResultRefresh
 
 
@@ -44,7 +44,7 @@ def sink_restart_metrics(spark: SparkSession, data_dir: str, restart: datetime =
     is_early = F.col("appended_at") < utc.instant(restart)
     runs = []
     for arrivals in (messages.where(is_early), messages.where(~is_early)):
-        arrivals.write.mode("append").parquet(log.path)
+        deliver(arrivals, log)
         runs.append(sink.drain(stream_log(log)))
     runs.append(sink.drain(stream_log(log)))
     figures = (
