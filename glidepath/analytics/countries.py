@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glidepath.models.countries import country_reports
+from glidepath.models.countries import AIRCRAFT_DAY
+from glidepath.models.totals import nearby_totals
 from glidepath.settings import DEFAULTS, Settings
 
 # In the order of the grouping ids of a cube over month and country.
@@ -16,15 +17,14 @@ def roll_up(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     The cube multiplies its input, so that input is one row per aircraft and day, not the reports.
     """
     return (
-        country_reports(staged, settings)
-        .groupBy("ingested_date", "origin_country", "icao24")
-        .count()
+        nearby_totals(staged, AIRCRAFT_DAY, settings)
+        .where("origin_country IS NOT NULL")
         .withColumn("month_start", F.trunc("ingested_date", "month"))
         .cube("month_start", "origin_country")
         .agg(
             F.get(F.lit(list(GRAINS)), F.grouping_id().cast("int")).alias("grain"),
             F.count_distinct("icao24").alias("unique_aircraft"),
-            F.sum("count").alias("total_observations"),
+            F.sum("reports").alias("total_observations"),
             F.count_distinct("ingested_date").alias("active_days"),
         )
         .select("grain", "month_start", "origin_country", "unique_aircraft", "total_observations", "active_days")

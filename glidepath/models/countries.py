@@ -1,37 +1,46 @@
 """Daily traffic near the airport by country of origin."""
 
-from pyspark.sql import DataFrame, Window
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glidepath.functions.numbers import percent, rounded_mean
-from glidepath.models.staging import is_near_airport
+from glidepath.functions.numbers import percent
+from glidepath.models.totals import mean_from_totals, nearby_totals
 from glidepath.settings import DEFAULTS, Settings
 
+AIRCRAFT_DAY = ("ingested_date", "origin_country", "icao24")
 
-def country_reports(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The reports near the airport that name a country. Empty text counts as a name."""
-    return staged.where(is_near_airport(settings) & F.isnotnull("origin_country"))
 
+@cache
+def _per_country() -> tuple[Column, ...]:
+    return (
+        F.count_distinct("icao24").alias("unique_aircraft"),
+        F.sum("reports").alias("total_observations"),
+        mean_from_totals("baro_altitude").alias("avg_altitude_m"),
+        mean_from_totals("velocity_knots").alias("avg_velocity_knots"),
+        mean_from_totals("distance_km").alias("avg_distance_km"),
+        F.sum("on_ground").alias("ground_observations"),
+        F.sum("airborne").alias("airborne_observations"),
+    )
 
-def country_distribution(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per day and country, with its rank and its share of that day's aircraft."""
+
+@cache
+def _standing() -> tuple[Column, ...]:
     day = Window.partitionBy("ingested_date")
     aircraft = F.col("unique_aircraft")
     return (
-        country_reports(staged, settings)
-        .groupBy("ingested_date", "origin_country")
-        .agg(
-            F.count_distinct("icao24").alias("unique_aircraft"),
-            F.count("*").alias("total_observations"),
-            rounded_mean("baro_altitude", 1).alias("avg_altitude_m"),
-            rounded_mean("velocity_knots", 1).alias("avg_velocity_knots"),
-            rounded_mean("distance_km", 2).alias("avg_distance_km"),
-            F.count_if("on_ground").alias("ground_observations"),
-            F.count_if(~F.col("on_ground")).alias("airborne_observations"),
-        )
-        .select(
-            "*",
-            F.rank().over(day.orderBy(aircraft.desc())).cast("bigint").alias("country_rank_by_aircraft"),
-            percent(aircraft, F.sum(aircraft).over(day), 2).alias("pct_of_daily_traffic"),
-        )
+        F.rank().over(day.orderBy(aircraft.desc())).cast("bigint").alias("country_rank_by_aircraft"),
+        percent(aircraft, F.sum(aircraft).over(day), 2).alias("pct_of_daily_traffic"),
     )
+
+
+def distribution_from_totals(totals: DataFrame) -> DataFrame:
+    """`country_distribution` from totals by `AIRCRAFT_DAY`, or by a finer key."""
+    named = totals.where("origin_country IS NOT NULL")
+    return named.groupBy("ingested_date", "origin_country").agg(*_per_country()).select("*", *_standing())
+
+
+def country_distribution(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per day and country, with its rank and its share of that day's aircraft. Empty text is a country."""
+    return distribution_from_totals(nearby_totals(staged, AIRCRAFT_DAY, settings))

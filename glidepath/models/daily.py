@@ -1,33 +1,25 @@
-"""The three result tables that are derived from staged reports and stored by day."""
+"""The three result tables that are stored by day, derived together from one pass over the staged reports."""
 
 from pyspark.sql import DataFrame
 
 from glidepath.models import COUNTRIES, HOLDING, HOURLY
-from glidepath.models.countries import country_distribution
-from glidepath.models.holding import holding_events
-from glidepath.models.hourly import hourly_traffic
+from glidepath.models.countries import distribution_from_totals
+from glidepath.models.holding import EVENT_KEY, events_from_totals, is_holding
+from glidepath.models.hourly import figures_from_totals, with_moving_average
+from glidepath.models.totals import nearby_totals
 from glidepath.settings import DEFAULTS, Settings
 
-# The staged columns that they read. A job that builds all three keeps only these while it does.
-INPUT_COLUMNS = (
-    "icao24",
-    "callsign_clean",
-    "origin_country",
-    "ingested_at",
-    "ingested_date",
-    "on_ground",
-    "baro_altitude",
-    "altitude_band",
-    "vertical_rate",
-    "velocity_knots",
-    "distance_km",
-)
 
+def daily_totals(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """All that the three tables need, in about one row per flight and hour. Jobs keep these, not the reports."""
+    flagged = staged.withColumn("is_holding", is_holding(settings))
+    return nearby_totals(flagged, ("traffic_hour", *EVENT_KEY, "is_holding"), settings)
 
-def daily_models(staged: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """The three tables by name."""
+
+def daily_models(totals: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+    """The three tables by name. Each reads the `daily_totals`, so those should be stored."""
     return {
-        HOURLY: hourly_traffic(staged, settings),
-        COUNTRIES: country_distribution(staged, settings),
-        HOLDING: holding_events(staged, settings),
+        HOURLY: with_moving_average(figures_from_totals(totals)),
+        COUNTRIES: distribution_from_totals(totals),
+        HOLDING: events_from_totals(totals.where("is_holding"), settings),
     }

@@ -1,22 +1,19 @@
 """Holding: slow, low, level flight near the airport, taken as a proxy for delay."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.functions import utc
 from glidepath.functions.aviation import hold_class
-from glidepath.functions.numbers import rounded_mean
-from glidepath.models.staging import is_near_airport
+from glidepath.models.staging import abs_vertical_rate, is_near_airport
+from glidepath.models.totals import mean_from_totals, nearby_totals
 from glidepath.settings import DEFAULTS, Settings
 
 EVENT_KEY = ("icao24", "callsign_clean", "origin_country", "ingested_date")
 
 
-def _abs_vertical_rate() -> Column:
-    """The size of a staged row's vertical rate; 0 if it has none."""
-    return F.abs(F.coalesce("vertical_rate", F.lit(0.0)))
-
-
 def _is_slow_and_low(settings: Settings) -> Column:
     return (
         ~F.col("on_ground")
@@ -27,10 +24,11 @@ def _is_slow_and_low(settings: Settings) -> Column:
 
 
 def _is_level_in_holding_band(settings: Settings) -> Column:
-    is_level = _abs_vertical_rate() < settings.holding_vertical_rate_limit
+    is_level = abs_vertical_rate() < settings.holding_vertical_rate_limit
     return is_level & F.col("altitude_band").isin(*settings.holding_bands)
 
 
+@cache
 def is_holding(settings: Settings = DEFAULTS) -> Column:
     """Whether a staged row looks like holding.
 
@@ -56,7 +54,7 @@ def holding_candidates(staged: DataFrame, settings: Settings = DEFAULTS) -> Data
         "true_track",
         "distance_km",
         "altitude_band",
-        _abs_vertical_rate().alias("abs_vertical_rate"),
+        abs_vertical_rate().alias("abs_vertical_rate"),
         _is_level_in_holding_band(settings).alias("is_holding_candidate"),
     )
 
@@ -68,26 +66,33 @@ def event_minutes(counts: Column, settings: Settings = DEFAULTS) -> Column:
     return F.when(F.count(stamp) >= settings.min_holding_reports, minutes)
 
 
+@cache
+def _per_event() -> tuple[Column, ...]:
+    start, end = F.min("first_ingested_at"), F.max("last_ingested_at")
+    minutes = utc.periods_between(start, end, utc.MINUTE)
+    return (
+        start.alias("holding_start"),
+        end.alias("holding_end"),
+        minutes.alias("holding_duration_minutes"),
+        F.sum("reports").alias("observation_count"),
+        mean_from_totals("baro_altitude").alias("avg_altitude_m"),
+        mean_from_totals("velocity_knots").alias("avg_velocity_knots"),
+        mean_from_totals("distance_km").alias("avg_distance_km"),
+        mean_from_totals("abs_vertical_rate").alias("avg_abs_vertical_rate"),
+        hold_class(minutes).alias("hold_classification"),
+    )
+
+
+def events_from_totals(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`holding_events` from the totals of holding reports by `EVENT_KEY`, or by a finer key."""
+    events = totals.groupBy(*EVENT_KEY).agg(*_per_event())
+    return events.where(F.col("observation_count") >= settings.min_holding_reports)
+
+
 def holding_events(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One event per aircraft, callsign, country and day with enough holding reports, classed by length.
 
     An event runs from the day's first such report to its last, so two holds hours apart make one long
     event. `glidepath.analytics.holds.holding_sessions` keeps them apart.
     """
-    return (
-        staged.where(is_holding(settings))
-        .withColumn("abs_vertical_rate", _abs_vertical_rate())
-        .groupBy(*EVENT_KEY)
-        .agg(
-            F.min("ingested_at").alias("holding_start"),
-            F.max("ingested_at").alias("holding_end"),
-            event_minutes(F.lit(True), settings).alias("holding_duration_minutes"),
-            F.count("*").alias("observation_count"),
-            rounded_mean("baro_altitude", 1).alias("avg_altitude_m"),
-            rounded_mean("velocity_knots", 1).alias("avg_velocity_knots"),
-            rounded_mean("distance_km", 2).alias("avg_distance_km"),
-            rounded_mean("abs_vertical_rate", 3).alias("avg_abs_vertical_rate"),
-        )
-        .where("holding_duration_minutes IS NOT NULL")
-        .withColumn("hold_classification", hold_class(F.col("holding_duration_minutes")))
-    )
+    return events_from_totals(nearby_totals(staged.where(is_holding(settings)), EVENT_KEY, settings), settings)

@@ -7,34 +7,15 @@ from pyspark.sql import functions as F
 
 from glidepath.functions import utc
 from glidepath.functions.aviation import traffic_period
-from glidepath.functions.numbers import mean_of_millionths, percent, sum_millionths
-from glidepath.models.staging import is_near_airport
+from glidepath.functions.numbers import percent
+from glidepath.models.totals import BANDS_WITH_SHARE, mean_from_totals, nearby_totals
 from glidepath.settings import DEFAULTS, Settings
 
 MOVING_AVERAGE = "rolling_5h_avg_aircraft"
 
-_AVERAGED = ("baro_altitude", "velocity_knots", "distance_km")
-_BANDS_WITH_SHARE = ("approach_departure", "cruise", "ground")
-
-
-@cache
-def _per_aircraft() -> tuple[Column, ...]:
-    return (
-        F.count("*").alias("reports"),
-        F.count_if("on_ground").alias("on_ground"),
-        F.count_if(~F.col("on_ground")).alias("airborne"),
-        F.min("distance_km").alias("min_distance_km"),
-        *(sum_millionths(name).alias(f"{name}_total") for name in _AVERAGED),
-        *(F.count(name).alias(f"{name}_count") for name in _AVERAGED),
-        *(F.count_if(F.col("altitude_band") == band).alias(band) for band in _BANDS_WITH_SHARE),
-    )
-
 
 @cache
 def _per_hour() -> tuple[Column, ...]:
-    def mean(name: str, digits: int) -> Column:
-        return mean_of_millionths(F.sum(f"{name}_total"), F.sum(f"{name}_count"), digits)
-
     hour = utc.hour_of("traffic_hour")
     return (
         utc.date_of("traffic_hour").alias("ingested_date"),
@@ -44,29 +25,28 @@ def _per_hour() -> tuple[Column, ...]:
         F.sum("reports").alias("total_observations"),
         F.sum("on_ground").alias("ground_aircraft_count"),
         F.sum("airborne").alias("airborne_aircraft_count"),
-        mean("baro_altitude", 1).alias("avg_baro_altitude_m"),
-        mean("velocity_knots", 1).alias("avg_velocity_knots"),
-        mean("distance_km", 2).alias("avg_distance_km"),
+        mean_from_totals("baro_altitude").alias("avg_baro_altitude_m"),
+        mean_from_totals("velocity_knots").alias("avg_velocity_knots"),
+        mean_from_totals("distance_km").alias("avg_distance_km"),
         F.min("min_distance_km").alias("min_distance_km"),
         F.count_distinct("origin_country").alias("unique_countries_count"),
-        *(percent(F.sum(band), F.sum("reports"), 1).alias(f"pct_{band}") for band in _BANDS_WITH_SHARE),
+        *(percent(F.sum(band), F.sum("reports"), 1).alias(f"pct_{band}") for band in BANDS_WITH_SHARE),
         traffic_period(hour).alias("traffic_period"),
     )
 
 
+def figures_from_totals(totals: DataFrame) -> DataFrame:
+    """`hourly_figures` from totals by hour, aircraft and country, or by a finer key."""
+    return totals.groupBy("traffic_hour").agg(*_per_hour())
+
+
 def hourly_figures(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Counts, means and shares for each UTC hour with traffic. An hour depends on its own reports only.
 
     Reports are summed per aircraft first, so the two exact distinct counts work on those sums and don't
     multiply the reports.
     """
-    return (
-        staged.where(is_near_airport(settings))
-        .groupBy(utc.floor_to("ingested_at", utc.HOUR).alias("traffic_hour"), "icao24", "origin_country")
-        .agg(*_per_aircraft())
-        .groupBy("traffic_hour")
-        .agg(*_per_hour())
-    )
+    return figures_from_totals(nearby_totals(staged, ("traffic_hour", "icao24", "origin_country"), settings))
 
 
 def with_moving_average(figures: DataFrame) -> DataFrame:

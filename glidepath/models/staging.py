@@ -77,6 +77,11 @@ def is_near_airport(settings: Settings = DEFAULTS) -> Column:
     return F.col("distance_km") <= settings.radius_km
 
 
+def abs_vertical_rate() -> Column:
+    """The size of a staged row's vertical rate; 0 if it has none."""
+    return F.abs(F.coalesce("vertical_rate", F.lit(0.0)))
+
+
 def bearing_from_airport(settings: Settings = DEFAULTS) -> Column:
     """The direction in which a row lies from the airport, in radians clockwise from north."""
     return bearing_radians(*_airport(settings), F.col("latitude"), F.col("longitude"))

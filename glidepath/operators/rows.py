@@ -2,9 +2,11 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,6 +55,16 @@ def _join_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str)
     return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
 
 
+def observed(observation: Observation) -> dict[str, Any]:
+    """The metrics of a finished action. There are none if Spark dropped the step because its result was empty."""
+    try:
+        return observation.get
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+            raise
+        return {}
+
+
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column, such as parsed JSON, so that later filters reuse it instead of inlining it."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from glidepath.functions import utc
 from glidepath.models import COUNTRIES, HOLDING, HOURLY
-from glidepath.models.daily import INPUT_COLUMNS
+from glidepath.models.daily import daily_totals
 from glidepath.models.staging import stage
 from glidepath.operators.rows import literal_rows
 from glidepath.plans.deployment import Deployment
@@ -25,7 +25,7 @@ from glidepath.sources.capture import CLOCK, FIRST_DAY, LAST_DAY, RELOAD_DAY, Ca
 from glidepath.sources.lake import Lake, LakeExport
 from glidepath.sources.messages import decode_messages, usable_reports
 from glidepath.sources.raw import raw_table, with_dates
-from glidepath.storage.scratch import cached, checkpoint, new_folder
+from glidepath.storage.scratch import cached, checkpoint, new_folder, spill
 from glidepath.storage.tables import DayTable
 from glidepath.streaming.replay import deliver, in_deliveries
 
@@ -62,7 +62,7 @@ def live_increment(spark: SparkSession, data_dir: str, runs: int = 3, as_of: dat
     """Land the poll responses over several runs of the minute job, and return the published hourly table."""
     deployment = Deployment(new_folder(spark, "deployment"))
     for responses in in_deliveries(Capture(spark, data_dir).snapshots(), "received_at", runs):
-        deliver(responses, deployment.inbox)
+        deliver(responses, deployment.inbox.folder)
         deployment.run_increment(as_of)
     return deployment.warehouse.read(HOURLY)
 
@@ -127,8 +127,11 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     root = new_folder(spark, "results")
     raw, results = raw_table(root / "raw"), DailyTables(root)
-    with cached(stage(capture.raw()).select(*INPUT_COLUMNS)) as staged:
-        concurrently(spark, partial(raw.append, with_dates(capture.raw())), partial(results.rebuild, staged))
+    concurrently(
+        spark,
+        lambda: raw.append(with_dates(capture.raw())),
+        lambda: results.rebuild(spill(daily_totals(stage(capture.raw())))),
+    )
     with cached(usable_reports(decode_messages(capture.messages()))) as reports:
         apply_increment(reports, raw, results)
     return results.read(HOLDING)

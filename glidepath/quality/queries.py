@@ -1,26 +1,24 @@
 """The data tests and audits, run on a capture."""
 
+from dataclasses import astuple
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glidepath.models import ACTIVE, RAW, STAGED
-from glidepath.models.active import active_aircraft
-from glidepath.models.daily import INPUT_COLUMNS, daily_models
-from glidepath.models.staging import stage
+from glidepath.operators.rows import literal_rows
 from glidepath.quality import lake_audit, raw_audit
-from glidepath.quality.checks import run_checks
+from glidepath.quality.checks import RESULT_COLUMNS
+from glidepath.quality.report import check_models
 from glidepath.sources.capture import CLOCK, Capture
 from glidepath.sources.lake import LakeExport
-from glidepath.storage.scratch import new_folder, spill
+from glidepath.storage.scratch import new_folder
 from glidepath.storage.tables import DayTable
 
 
 def quality_report(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """The failures of every declared test on the raw table and the models, without stopping at any."""
-    raw = Capture(spark, data_dir).raw()
-    staged = spill(stage(raw).select(*INPUT_COLUMNS, "latitude", "longitude"))
-    return run_checks({RAW: raw, STAGED: staged, **daily_models(staged), ACTIVE: active_aircraft(raw, as_of)})
+    results = check_models(Capture(spark, data_dir).raw(), as_of)
+    return literal_rows(spark, map(astuple, results), RESULT_COLUMNS)
 
 
 def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The airport, the monitored area and the thresholds that the models work with."""
 
+import tomllib
 from dataclasses import dataclass
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -49,5 +51,11 @@ class Settings:
     # How long after its poll a report is still accepted by the streaming jobs.
     replay_horizon_seconds: int = 24 * 3600
 
+    @classmethod
+    def from_toml(cls, path: Path) -> "Settings":
+        """The defaults, overridden by a file of lines such as `radius_km = 80`."""
+        given = tomllib.loads(path.read_text(encoding="utf-8"))
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in given.items()})
+
 
 DEFAULTS = Settings()

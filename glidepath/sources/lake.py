@@ -81,6 +81,7 @@ class Lake:
 
     def __init__(self, bucket: Folder):
         self.spark = bucket.spark
+        self.bucket = bucket
         self.folder = bucket / LAKE_PREFIX
 
     def append(self, rows: DataFrame) -> None:

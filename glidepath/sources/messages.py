@@ -11,8 +11,7 @@ from glidepath.functions.coercion import coerce, json_object
 from glidepath.functions.text import empty_to_null
 from glidepath.operators.balance import spread_for_parsing
 from glidepath.operators.rows import evaluate_once
-from glidepath.schemas import MESSAGE_SCHEMA, REPORT_FIELDS, SOURCE_POSITION
-from glidepath.storage.folders import Folder
+from glidepath.schemas import REPORT_FIELDS, SOURCE_POSITION
 
 UNKNOWN_KEY = "unknown"
 
@@ -99,11 +98,3 @@ def count_coercion_losses(messages: DataFrame) -> DataFrame:
             )
     readable = _with_members(messages).where("members IS NOT NULL")
     return readable.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
-
-
-def stream_log(log: Folder, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a message log that is kept as a folder of Parquet files, from its start."""
-    reader = log.spark.readStream.schema(MESSAGE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(log.create().path)

@@ -66,11 +66,11 @@ def _report_columns() -> tuple[Column, ...]:
     return tuple(_field(F.col("vector"), name).alias(name) for name in VECTOR_FIELDS)
 
 
-def parse_snapshots(snapshots: DataFrame, received: Observation | None = None) -> DataFrame:
+def parse_snapshots(snapshots: DataFrame, received: Observation | str | None = None) -> DataFrame:
     """One typed report per state vector, with its `state_index` and the response's id and times.
 
     Unreadable responses and short vectors give no rows, surplus values are ignored, and a value of the wrong
-    type becomes null. A non-empty sensor list becomes JSON text. `received` is told the number of
+    type becomes null. A non-empty sensor list becomes JSON text. The observation `received` counts the
     `vectors`, dropped ones included.
     """
     responses = _with_vectors(snapshots)

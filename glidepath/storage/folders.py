@@ -2,11 +2,17 @@
 
 import json
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=8)
+def _hadoop(spark: SparkSession) -> tuple[Any, Any]:
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path with the session that gives access to it. It lists and keeps notes, but never deletes."""
@@ -17,17 +23,19 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _open(self) -> tuple[Any, Any]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+    def locate(self) -> tuple[Any, Any]:
+        """Hadoop's file system for the folder, and its path there."""
+        path_class, configuration = _hadoop(self.spark)
+        path = path_class(self.path)
+        return path.getFileSystem(configuration), path
 
     def _glob(self, pattern: str) -> Any:
-        file_system, path = (self / pattern)._open()
+        file_system, path = (self / pattern).locate()
         return file_system.globStatus(path) or []
 
     def create(self) -> "Folder":
         """Make the folder if it is missing."""
-        file_system, path = self._open()
+        file_system, path = self.locate()
         file_system.mkdirs(path)
         return self
 
@@ -43,7 +51,7 @@ class Folder:
 
     def write_note(self, name: str, content: Any) -> None:
         """Keep a small JSON document in the folder."""
-        file_system, path = (self / name)._open()
+        file_system, path = (self / name).locate()
         stream = file_system.create(path, True)
         try:
             stream.write(json.dumps(content, default=str).encode())
@@ -52,7 +60,7 @@ class Folder:
 
     def read_note(self, name: str) -> Any:
         """The content of a note; None if there is none, or if a stop cut it short."""
-        file_system, path = (self / name)._open()
+        file_system, path = (self / name).locate()
         if not file_system.exists(path):
             return None
         stream = file_system.open(path)

@@ -36,15 +36,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _through_table(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def spill(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but through a Parquet table.
 
     Readers of the result scan only the columns they need, and Spark knows its true size: a join broadcasts
     it when it is under the session's threshold and shuffles it otherwise.
     """
-    path = new_folder(rows.sparkSession, "spill").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_table(rows, new_folder(rows.sparkSession, "spill"))
+
+
+@contextmanager
+def spilled(rows: DataFrame) -> Iterator[DataFrame]:
+    """`spill` for the length of a block, after which the folder made for it is removed."""
+    folder = new_folder(rows.sparkSession, "spill")
+    try:
+        yield _through_table(rows, folder)
+    finally:
+        file_system, path = folder.locate()
+        file_system.delete(path, True)
 
 
 @contextmanager

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from glidepath.functions import utc
 from glidepath.functions.geo import lacks_position
+from glidepath.settings import DEFAULTS, Settings
 from glidepath.storage.folders import Folder
 from glidepath.storage.tables import DayTable, days_in
 from glidepath.streaming.job import MessageJob
@@ -21,8 +22,8 @@ class FeedHealthStream(MessageJob):
 
     output_mode = "update"
 
-    def __init__(self, folder: Folder, log_retention: str = LOG_RETENTION):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS, log_retention: str = LOG_RETENTION):
+        super().__init__(folder, settings)
         self.log_retention = log_retention
         self._hours = DayTable(folder / "hours", "arrival_date")
 

@@ -13,7 +13,7 @@ from glidepath.models import HOURLY
 from glidepath.operators.rows import literal_rows
 from glidepath.sources.capture import CLOCK, SINK_RESTART, Capture
 from glidepath.sources.lake import Lake
-from glidepath.sources.messages import stream_log
+from glidepath.sources.logs import FolderLog
 from glidepath.storage.scratch import new_folder
 from glidepath.streaming.flights import HoldingStream, LostContactStream
 from glidepath.streaming.health import FeedHealthStream
@@ -39,14 +39,14 @@ def messages_to_lake(spark: SparkSession, data_dir: str, deliveries: int = 3) ->
 def sink_restart_metrics(spark: SparkSession, data_dir: str, restart: datetime = SINK_RESTART) -> DataFrame:
     """What the lake sink reports for three runs: up to a restart, after it, and once more on an idle log."""
     sink = _new_sink(spark)
-    log = sink.folder / "log"
+    log = FolderLog(sink.folder / "log")
     messages = Capture(spark, data_dir).messages()
     is_early = F.col("appended_at") < utc.instant(restart)
     runs = []
     for arrivals in (messages.where(is_early), messages.where(~is_early)):
-        deliver(arrivals, log)
-        runs.append(sink.drain(stream_log(log)))
-    runs.append(sink.drain(stream_log(log)))
+        deliver(arrivals, log.folder)
+        runs.append(sink.drain(log.stream()))
+    runs.append(sink.drain(log.stream()))
     figures = (
         (number, run.messages_read, run.records_written, run.records_rejected, len(run.hours), run.files_created)
         for number, run in enumerate(runs, start=1)
