@@ -88,8 +88,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _refile(spark: SparkSession, args: Namespace) -> DataFrame:
     """compact the lake into a new one, with every row under its own hour"""
-    target = Lake(Folder(spark, args.target))
-    refile(_deployment(spark, args).lake.scan(), target, DayTable(target.bucket / "quarantine", "folder_date"))
+    source, target = _deployment(spark, args).lake, Lake(Folder(spark, args.target))
+    if target.bucket.uri() == source.bucket.uri():
+        sys.exit("the target must be another folder than the lake itself")
+    refile(source.scan(), target, DayTable(target.bucket / "quarantine", "folder_date"))
     return describe_refiled(target)
 
 

@@ -1,46 +1,71 @@
-"""Strict JSON parsing, and lenient typing of the values found in it.
+"""Strict JSON parsing, and lenient typing of the values found in it."""
 
-Documents are parsed with every value as text, so that one value of the wrong type costs that value alone.
-"""
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+from glidepath.functions.numbers import finite
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "fault"}
 
 # Decimal notation only: a cast alone would also take NaN, Infinity, 0x1p3 and 12d.
 _NUMBER = r"\A\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,4})?\s*+\z"
 
+# The usual spellings, which are quick to match and too short to overflow.
+_PLAIN_DECIMAL = r"\A-?\d{1,18}+\.?\d*+\z"
+_PLAIN_INTEGER = r"\A-?\d{1,18}+\z"
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with a costly value evaluated once however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-def json_object(text: Column, members: str) -> Column:
-    """A struct of the given members (in DDL) if the text is one complete JSON object; else null.
 
-    `from_json` stops after the first value and overlooks whatever follows it. The text is therefore parsed
-    as the first element of an array whose second element, a checksum, must be reached.
+def json_object(text: Column, members: Mapping[str, DataType]) -> Column:
+    """A struct with these members if the text is one complete JSON object whose values fit them; else null.
+
+    Any value fits a string member, as its JSON text. `from_json` stops after the first value and overlooks
+    whatever follows it, so the text is parsed as the start of an array whose next element is its checksum.
     """
+    fields = "".join(f"{name} {data_type.simpleString()}, " for name, data_type in members.items())
     checksum = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(',{"_checksum":'), checksum, F.lit("}]"))
-    parsed = F.from_json(framed, f"array<struct<{members}, _checksum string>>", _STRICT_JSON)
+    framed = F.concat(F.lit('{"frame":['), text, F.lit(',{"_checksum":"'), checksum, F.lit('"}]}'))
+
+    def first_if_sound(parsed: Column) -> Column:
+        is_complete = F.get(parsed["frame"], 1)["_checksum"] == checksum
+        return F.when(parsed["fault"].isNull() & is_complete, F.get(parsed["frame"], 0))
+
+    schema = f"frame array<struct<{fields}_checksum string>>, fault string"
+    return let(F.from_json(framed, schema, _STRICT_JSON), first_if_sound)
+
+
+def coerced_object(text: Column, members: Mapping[str, DataType]) -> Column:
+    """Like `json_object`, but a value of the wrong type costs that value alone. NaN and infinities may remain.
+
+    Nearly every document fits and is parsed once. Only the others are read again, as text to `coerce`.
+    """
 
-    def first_if_complete(elements: Column) -> Column:
-        return F.when(F.get(elements, 1)["_checksum"] == checksum, F.get(elements, 0))
+    def coerce_members(texts: Column) -> Column:
+        values = (coerce(texts[name], data_type).alias(name) for name, data_type in members.items())
+        return F.when(texts.isNotNull(), F.struct(*values, texts["_checksum"].alias("_checksum")))
 
-    # Passing the parse through `transform` binds it to a name, so it is evaluated once.
-    return F.get(F.transform(F.array(parsed), first_if_complete), 0)
+    texts = json_object(text, dict.fromkeys(members, StringType()))
+    return F.coalesce(json_object(text, members), let(texts, coerce_members))
 
 
 def to_double(text: Column) -> Column:
     """The finite number that the text spells; else null."""
     number = text.try_cast("double")
-    return F.when((F.abs(number) < float("inf")) & text.rlike(_NUMBER), number)
+    return F.when(text.rlike(_PLAIN_DECIMAL), number).when(text.rlike(_NUMBER), finite(number))
 
 
 def to_bigint(text: Column) -> Column:
     """The whole number that the text spells, such as 17, 17.0 or 1.7e1; else null."""
     exact = text.try_cast("decimal(38, 19)")
     is_whole = text.rlike(_NUMBER) & (exact % 1 == 0) & (text.try_cast("double") % 1 == 0)
-    return F.when(text.rlike(r"\A-?\d++\z"), text.try_cast("bigint")).when(is_whole, exact.try_cast("bigint"))
+    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint")).when(is_whole, exact.try_cast("bigint"))
 
 
 def to_boolean(text: Column) -> Column:

@@ -23,6 +23,11 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def finite(value: Column) -> Column:
+    """Null in place of NaN and the infinities."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     """The nearest value within the limits. Null stays null."""
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)

@@ -65,7 +65,9 @@ def periods_between(start: Column | str, end: Column | str, seconds: int) -> Col
 def parse_iso(text: Column) -> Column:
     """The instant that ISO-8601 text with seconds and a zone stands for; null for any other text."""
     parsed = text.try_cast("timestamp")
-    return F.when(text.rlike(_ISO_INSTANT) & F.unix_seconds(parsed).between(*_CALENDAR_RANGE), parsed)
+    # Only in the first and the last year can a zone push the instant off the calendar.
+    is_on_calendar = text.between("0002", "9999") | F.unix_seconds(parsed).between(*_CALENDAR_RANGE)
+    return F.when(text.rlike(_ISO_INSTANT) & is_on_calendar, parsed)
 
 
 def format_iso(timestamp: Column | str) -> Column:

@@ -30,7 +30,8 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     Spark applies the limit of one row before the shuffle as well, so a key sends one row per map task,
     however many copies it has.
     """
-    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    # A sort compares whole rows only where its first column ties, which a hash of the key rarely does.
+    newest_first = Window.partitionBy(F.hash(*key), *key).orderBy(*map(F.desc, order))
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 

@@ -4,10 +4,11 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType
 
 from glidepath.functions import utc
-from glidepath.functions.coercion import coerce, json_object
+from glidepath.functions.coercion import coerce, coerced_object, json_object
+from glidepath.functions.numbers import finite
 from glidepath.functions.text import empty_to_null
 from glidepath.operators.balance import spread_for_parsing
 from glidepath.operators.rows import evaluate_once
@@ -32,14 +33,18 @@ def encode_messages(reports: DataFrame) -> DataFrame:
     )
 
 
-def _with_members(messages: DataFrame) -> DataFrame:
-    members = ", ".join(f"{name} string" for name in (*REPORT_FIELDS, "ingested_at"))
-    return evaluate_once(spread_for_parsing(messages), "members", json_object(F.col("msg_value"), members))
+@cache
+def _report() -> Column:
+    return coerced_object(F.col("msg_value"), REPORT_FIELDS | {"ingested_at": StringType()})
 
 
 @cache
-def _typed_member(name: str) -> Column:
-    return coerce(F.col(f"members.{name}"), REPORT_FIELDS[name]).alias(name)
+def _decoded_columns() -> tuple[Column, ...]:
+    status = F.when(F.isnull("report"), "bad_json").when(F.isnull("stamp"), "bad_time").otherwise("ok")
+    fields = {name: F.col(f"report.{name}") for name in REPORT_FIELDS}
+    fields |= {name: finite(fields[name]) for name, data_type in REPORT_FIELDS.items() if data_type == DoubleType()}
+    times = {"ingested_at": F.col("stamp"), "ingested_text": F.col("report.ingested_at")}
+    return tuple(column.alias(name) for name, column in {"status": status, **fields, **times}.items())
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -48,15 +53,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The status is 'bad_json' unless the value is one complete JSON object, 'bad_time' if that object has no
     readable `ingested_at`, and otherwise 'ok'. No message is dropped.
     """
-    text = F.col("members.ingested_at")
-    status = F.when(F.isnull("members"), "bad_json").when(F.isnull("stamp"), "bad_time").otherwise("ok")
-    return evaluate_once(_with_members(messages), "stamp", utc.parse_iso(text)).select(
-        *messages.columns,
-        status.alias("status"),
-        *map(_typed_member, REPORT_FIELDS),
-        F.col("stamp").alias("ingested_at"),
-        text.alias("ingested_text"),
-    )
+    parsed = evaluate_once(spread_for_parsing(messages), "report", _report())
+    stamped = evaluate_once(parsed, "stamp", utc.parse_iso(F.col("report.ingested_at")))
+    return stamped.select(*messages.columns, *_decoded_columns())
 
 
 def source_position(rows: DataFrame) -> list[str]:
@@ -86,7 +85,8 @@ def count_coercion_losses(messages: DataFrame) -> DataFrame:
     tallies = []
     for name, data_type in REPORT_FIELDS.items():
         if data_type != StringType():
-            sent, kept = F.count(f"members.{name}"), F.count(_typed_member(name))
+            text = F.col(f"texts.{name}")
+            sent, kept = F.count(text), F.count(coerce(text, data_type))
             tallies.append(
                 F.struct(
                     F.lit(name).alias("field"),
@@ -96,5 +96,6 @@ def count_coercion_losses(messages: DataFrame) -> DataFrame:
                     (sent - kept).alias("lost_count"),
                 )
             )
-    readable = _with_members(messages).where("members IS NOT NULL")
+    texts = json_object(F.col("msg_value"), dict.fromkeys(REPORT_FIELDS, StringType()))
+    readable = evaluate_once(spread_for_parsing(messages), "texts", texts).where("texts IS NOT NULL")
     return readable.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))

@@ -1,14 +1,15 @@
 """Poll responses: JSON documents whose `states` member lists one positional array per aircraft.
 
-Nothing here shuffles, and everything works on a stream of responses as well.
+Each response is handled on its own, so everything works on a stream of responses as well.
 """
 
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-from glidepath.functions.coercion import coerce, json_object
+from glidepath.functions.coercion import coerce, json_object, let
 from glidepath.functions.numbers import sum_or_zero
 from glidepath.functions.text import trim_white_space
 from glidepath.operators.balance import spread_for_parsing
@@ -23,42 +24,56 @@ _QUOTED_BRACKET = r'"(\[|\\u005[bB])'
 _UP_TO_SEPARATOR = r'\G(?:[^",:]++|"(?:[^"\\]++|\\.)*+")*+[,:]'
 
 
+def _states(body: Column, data_type: ArrayType) -> Column:
+    """The `states` in that type, empty if there are none; null if the body is unreadable or they don't fit."""
+    document = json_object(body, {"states": data_type})
+    return let(document, lambda parsed: F.when(parsed.isNotNull(), F.coalesce(parsed["states"], F.array())))
+
+
+def _unpack(text: Column, element: Column) -> Column:
+    """The values of an element of `states`, given as text and as a variant; null unless it is an array."""
+
+    def is_array(path: str) -> Column:
+        return F.to_json(F.try_variant_get(element, path, "variant")).startswith("[")
+
+    def unless_false_list(value: Column, position: Column) -> Column:
+        return F.when((position != _POSITION_OF["sensors"]) | is_array(f"$[{_POSITION_OF['sensors']}]"), value)
+
+    return F.when(is_array("$"), F.transform(F.from_json(text, "array<string>"), unless_false_list))
+
+
 @cache
 def _vectors() -> Column:
-    """The elements of `states`, each as its JSON text and its values; null for those that aren't arrays."""
-    body, states = F.col("body"), F.col("document.states")
+    """The values of each element of `states`, as text. Null for an unreadable body.
 
-    # Read as text, an array and a string that spells one look alike. Typed parsing tells them apart.
-    typed = F.from_json(body, "states array<variant>")["states"]
-    unquoted = F.zip_with(states, typed, lambda text, value: F.when(F.to_json(value).startswith("["), text))
-    elements = F.coalesce(F.when(body.rlike(_QUOTED_BRACKET), unquoted), states)
+    Nearly every body holds a plain table and is parsed once. Read as text, though, an array and a string that
+    spells one look alike, so a body with such a string or with a stray element is taken apart step by step.
+    """
+    body, texts = F.col("body"), ArrayType(StringType())
+    plain_table = F.when(~body.rlike(_QUOTED_BRACKET), _states(body, ArrayType(texts)))
+    mixed_elements = F.zip_with(_states(body, texts), F.from_json(body, "states array<variant>")["states"], _unpack)
+    no_array = F.when(json_object(body, {"states": StringType()}).isNotNull(), F.array())
+    return F.coalesce(plain_table, mixed_elements, no_array)
 
-    def unpack(text: Column) -> Column:
-        values = F.from_json(text, "array<string>")
-        return F.when(text.startswith("["), F.struct(text.alias("text"), values.alias("values")))
 
-    return F.transform(F.coalesce(elements, F.array()), unpack)
+def _with_vectors(snapshots: DataFrame) -> DataFrame:
+    return evaluate_once(spread_for_parsing(snapshots), "vectors", _vectors())
 
 
-def _with_vectors(snapshots: DataFrame) -> DataFrame:
-    """Add `document`, which is null for an unreadable body, and `vectors`, which is never null."""
-    document = json_object(F.col("body"), "states array<string>")
-    parsed = evaluate_once(spread_for_parsing(snapshots), "document", document)
-    return evaluate_once(parsed, "vectors", _vectors())
+def _count(vectors: Column) -> Column:
+    return F.coalesce(F.array_size(vectors), F.lit(0)).cast("bigint")
 
 
 def _is_report(vector: Column) -> Column:
-    return F.array_size(vector["values"]) >= len(VECTOR_FIELDS)
+    return F.array_size(vector) >= len(VECTOR_FIELDS)
 
 
 def _field(vector: Column, name: str) -> Column:
     """One named, typed value of a state vector."""
-    position = _POSITION_OF[name]
-    text = F.get(vector["values"], position)
+    text = F.get(vector, _POSITION_OF[name])
     if name != "sensors":
         return coerce(text, VECTOR_FIELDS[name])
-    has_elements = text.startswith("[") & F.get_json_object(vector["text"], f"$[{position}][0]").isNotNull()
-    return F.when(has_elements, F.regexp_replace(text, _UP_TO_SEPARATOR, "$0 "))
+    return F.when(text.startswith("[") & (text != "[]"), F.regexp_replace(text, _UP_TO_SEPARATOR, "$0 "))
 
 
 @cache
@@ -75,7 +90,7 @@ def parse_snapshots(snapshots: DataFrame, received: Observation | str | None = N
     """
     responses = _with_vectors(snapshots)
     if received:
-        responses = responses.observe(received, sum_or_zero(F.size("vectors")).alias("vectors"))
+        responses = responses.observe(received, sum_or_zero(F.array_size("vectors")).alias("vectors"))
     return (
         responses.select("*", F.posexplode("vectors").alias("state_index", "vector"))
         .where(_is_report(F.col("vector")))
@@ -93,8 +108,8 @@ def account_for_vectors(snapshots: DataFrame) -> DataFrame:
     """Per response: the vectors received and dropped, the reports made, and those without an address."""
     reports = F.filter("vectors", _is_report)
     unaddressed = F.filter(reports, lambda vector: F.coalesce(_field(vector, "icao24"), F.lit("")) == "")
-    received, produced = F.size("vectors").cast("bigint"), F.size(reports).cast("bigint")
-    status = F.when(F.isnull("document"), "unreadable").when(produced == 0, "empty").otherwise("produced")
+    received, produced = _count(F.col("vectors")), _count(reports)
+    status = F.when(F.isnull("vectors"), "unreadable").when(produced == 0, "empty").otherwise("produced")
     return _with_vectors(snapshots).select(
         "snapshot_id",
         "poll_timestamp",
@@ -102,7 +117,7 @@ def account_for_vectors(snapshots: DataFrame) -> DataFrame:
         received.alias("vector_count"),
         (received - produced).alias("dropped_count"),
         produced.alias("total_records"),
-        F.size(unaddressed).cast("bigint").alias("unknown_keys"),
+        _count(unaddressed).alias("unknown_keys"),
         F.when(produced > 0, F.col("received_at")).alias("ingested_at"),
     )
 
@@ -127,7 +142,7 @@ def probe_coverage(snapshots: DataFrame, box: Box = PROBE_BOX, sample_size: int
         .select(
             "snapshot_id",
             F.coalesce(F.col("position") + 1, F.lit(0)).cast("bigint").alias("sample_rank"),
-            F.size("found").cast("bigint").alias("aircraft_found"),
+            _count(F.col("found")).alias("aircraft_found"),
             *(_field(F.col("vector"), name).alias(name) for name in shown),
         )
         .withColumn(

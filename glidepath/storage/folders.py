@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTERS = frozenset("*?[]{}")
+
 
 @lru_cache(maxsize=8)
 def _hadoop(spark: SparkSession) -> tuple[Any, Any]:
@@ -20,17 +22,30 @@ class Folder:
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        if set(self.path) & _GLOB_CHARACTERS:
+            raise ValueError(f"Spark would read {self.path} as a pattern")
+
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, self.below(name))
+
+    def below(self, pattern: str) -> str:
+        """The path of a name or a glob pattern in the folder."""
+        return f"{self.path.rstrip('/')}/{pattern}"
 
-    def locate(self) -> tuple[Any, Any]:
-        """Hadoop's file system for the folder, and its path there."""
+    def locate(self, pattern: str = "") -> tuple[Any, Any]:
+        """Hadoop's file system for the folder, and there the path of the folder or of something in it."""
         path_class, configuration = _hadoop(self.spark)
-        path = path_class(self.path)
+        path = path_class(self.below(pattern))
         return path.getFileSystem(configuration), path
 
+    def uri(self) -> str:
+        """The full path with its scheme, the same however the folder was spelled."""
+        file_system, path = self.locate()
+        return file_system.makeQualified(path).toString().rstrip("/")
+
     def _glob(self, pattern: str) -> Any:
-        file_system, path = (self / pattern).locate()
+        file_system, path = self.locate(pattern)
         return file_system.globStatus(path) or []
 
     def create(self) -> "Folder":
@@ -51,7 +66,7 @@ class Folder:
 
     def write_note(self, name: str, content: Any) -> None:
         """Keep a small JSON document in the folder."""
-        file_system, path = (self / name).locate()
+        file_system, path = self.locate(name)
         stream = file_system.create(path, True)
         try:
             stream.write(json.dumps(content, default=str).encode())
@@ -60,7 +75,7 @@ class Folder:
 
     def read_note(self, name: str) -> Any:
         """The content of a note; None if there is none, or if a stop cut it short."""
-        file_system, path = (self / name).locate()
+        file_system, path = self.locate(name)
         if not file_system.exists(path):
             return None
         stream = file_system.open(path)

@@ -71,7 +71,7 @@ class DayTable:
         pattern = self._pattern(days)
         if not self.folder.count(pattern):
             return self._read([])
-        return self._read([self.folder / pattern if days else self.folder])
+        return self._read([self.folder.below(pattern) if days else self.folder.path])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
@@ -110,7 +110,7 @@ class DayTable:
         self.declare(rows.schema)
         self.recover()
         if partitions:
-            stored = self._read([self._folder_of(partition) for partition in self._existing(partitions)])
+            stored = self._read([self._path_of(partition) for partition in self._existing(partitions)])
             merged = not_matching(stored, rows, key).unionByName(rows, allowMissingColumns=True)
             self.rewrite(merged, partitions)
 
@@ -120,9 +120,9 @@ class DayTable:
         choices = {name: "{" + ",".join(sorted(map(_format_day, set(days[name])))) + "}" for name in days}
         return "/".join(f"{name}={choices.get(name, '*')}" for name in self.partition_by)
 
-    def _folder_of(self, partition: Partition) -> Folder:
+    def _path_of(self, partition: Partition) -> str:
         parts = zip(self.partition_by, map(_format_day, partition))
-        return self.folder / "/".join(f"{name}={day}" for name, day in parts)
+        return self.folder.below("/".join(f"{name}={day}" for name, day in parts))
 
     def _existing(self, scope: Collection[Partition]) -> set[Partition]:
         if () in scope:
@@ -130,15 +130,14 @@ class DayTable:
         found = self.partitions(**{self.partition_by[0]: {days[0] for days in scope}})
         return {days for days in found if any(days[: end + 1] in scope for end in range(len(days)))}
 
-    def _read(self, folders: Sequence[Folder]) -> DataFrame:
+    def _read(self, paths: Sequence[str]) -> DataFrame:
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        if not folders:
+        if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*(folder.path for folder in folders))
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather the rows of each partition, and cluster each file by the first column."""
@@ -160,5 +159,5 @@ class DayTable:
         # A dynamic overwrite passes over the partitions that receive no rows.
         if previous and (vacated := previous - set(map(tuple, written.get["partitions"]))):
             nothing = no_rows(self.spark, rows.schema).drop(*self.partition_by)
-            paths = [self._folder_of(partition).path for partition in vacated]
+            paths = map(self._path_of, vacated)
             concurrently(self.spark, *(partial(nothing.write.parquet, path, "overwrite") for path in paths))

@@ -7,10 +7,21 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from glidepath.storage.folders import Folder
+
 TABLES = ("aircraft_states", "lake_states", "lake_objects", "state_messages", "api_snapshots")
 
 
+def run_sql_on(statement: str, **tables: DataFrame) -> pa.Table:
+    """Run a statement in DuckDB on these frames."""
+    with duckdb.connect() as connection:
+        for name, rows in tables.items():
+            connection.register(name, _plain(rows))
+        return connection.sql(statement).to_arrow_table()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """Run a statement in DuckDB on the tables of a capture."""
     with duckdb.connect() as connection:
         for table in TABLES:
             connection.read_parquet(str(Path(data_dir) / f"{table}.parquet")).create_view(table)
@@ -59,3 +70,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(tuples(actual), tuples(expected)):
         assert found == wanted or all(map(_is_same, found, wanted)), f"{found} != {wanted}"
+
+
+def values(result: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or tuples of several. Nulls come first."""
+    rows = [tuple(row.values()) for row in records(result.select(*columns))]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return rows if len(columns) > 1 else [value for (value,) in rows]
+
+
+def data_files(folder: Folder) -> set[Path]:
+    """The Parquet files below a local folder. Spark names each write's files anew."""
+    return set(Path(folder.path).rglob("[!.]*.parquet"))

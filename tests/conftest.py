@@ -1,9 +1,12 @@
 """One Spark session for all tests, and the captures they run on."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from glidepath.session import start_session
 from glidepath.storage.folders import Folder
@@ -36,3 +39,34 @@ def data_dir(captures) -> str:
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep Spark from merging a small shuffle into one task, so that rows are spread as on a cluster."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+@pytest.fixture
+def stopped_at():
+    """A block whose job is killed when it reaches a method, or with `after`, when the method has returned."""
+
+    @contextmanager
+    def block(owner: object, name: str, after: bool = False):
+        method = getattr(owner, name)
+
+        def stop(*args, **kwargs):
+            if after:
+                method(*args, **kwargs)
+            raise Stopped(f"stopped at {name}")
+
+        with patch.object(owner, name, stop), pytest.raises((Stopped, StreamingQueryException), match="stopped at"):
+            yield
+
+    return block
