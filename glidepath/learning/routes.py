@@ -112,7 +112,8 @@ def _learn_kind(shapes: DataFrame, kind: str) -> list[Route]:
     if tracks.isEmpty():
         return []
     vectors = tracks.select(array_to_vector("shape").alias("features"))
-    model = KMeans(k=_CLUSTERS, maxIter=10, tol=0.01, seed=1).fit(vectors)
+    # The block solver fails when there are fewer distinct shapes than clusters.
+    model = KMeans(k=_CLUSTERS, maxIter=10, tol=0.01, seed=1, solver="row").fit(vectors)
     clusters = sorted(zip(model.summary.clusterSizes, model.clusterCenters()), key=lambda cluster: -cluster[0])
 
     least_agreement = len(RINGS_KM) * math.cos(math.radians(ROUTE_WIDTH_DEGREES))

@@ -24,7 +24,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB on the tables of a capture."""
     with duckdb.connect() as connection:
         for table in TABLES:
-            connection.read_parquet(str(Path(data_dir) / f"{table}.parquet")).create_view(table)
+            if (path := Path(data_dir, f"{table}.parquet")).exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -4,12 +4,15 @@ import json
 
 import pytest
 
+from glidepath.definitions import definition
+from glidepath.plans.queries import poll_to_messages
 from glidepath.schemas import REPORT_FIELDS
+from glidepath.sources.capture import Capture
 from glidepath.sources.logs import from_records, to_records
 from glidepath.sources.messages import count_coercion_losses, decode_messages, encode_messages, usable_reports
 from glidepath.sources.snapshots import parse_snapshots
 from tests.builders import NOON, frame, message_frame, response, response_frame, text_message, vector
-from tests.compare import assert_same_rows, records, values
+from tests.compare import assert_same_rows, records, run_sql, values
 
 STAMP = '"ingested_at": "2025-03-01T12:00:00Z"'
 
@@ -109,3 +112,15 @@ def test_kafka_records_map_to_messages_and_back(spark):
     messages = from_records(frame(spark, [(b"abc123", '{"x": "é"}'.encode(), 2, 40, NOON)], columns))
     assert_same_rows(messages, message_frame(spark, [(40, 2, "abc123", '{"x": "é"}', NOON)]))
     assert records(to_records(messages)) == [{"key": "abc123", "value": '{"x": "é"}'}]
+
+
+def test_every_published_message_holds_its_report(spark, data_dir):
+    reports = run_sql(definition("snapshot_parse"), data_dir).to_pylist()
+    expected = {(row.pop("snapshot_id"), row.pop("state_index")): row for row in reports}
+    received = dict(values(Capture(spark, data_dir).snapshots(), "snapshot_id", "received_at"))
+    for row in records(poll_to_messages(spark, data_dir)):
+        fields = expected.pop((row["snapshot_id"], row["state_index"]))
+        stamp = received[row["snapshot_id"]].isoformat() + "+00:00"
+        assert (row["msg_key"], row["ingested_at"]) == (fields["icao24"] or "unknown", stamp)
+        assert json.loads(row["msg_value"]) == fields | {"ingested_at": stamp}
+    assert not expected
