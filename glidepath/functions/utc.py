@@ -82,6 +82,12 @@ def format_iso(timestamp: Column | str) -> Column:
     )
 
 
+def is_among(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of these dates. `isin` fails on dates before the year 1000."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({literals})" if literals else "false")
+
+
 def date_range(first: date, last: date) -> list[date]:
     """All dates from the first to the last, both included."""
     return [date.fromordinal(day) for day in range(first.toordinal(), last.toordinal() + 1)]

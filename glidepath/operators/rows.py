@@ -40,6 +40,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def with_optional(rows: DataFrame, name: str, data_type: str) -> DataFrame:
+    """The rows with a column that only some files have, null if none of theirs does."""
+    return rows if name in rows.columns else rows.withColumn(name, F.lit(None).cast(data_type))
+
+
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs among the others. Null matches null."""
     return _join_keys(rows, others, key, "left_semi")

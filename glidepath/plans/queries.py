@@ -11,7 +11,7 @@ from glidepath.functions import utc
 from glidepath.models import COUNTRIES, HOLDING, HOURLY
 from glidepath.models.daily import daily_totals
 from glidepath.models.staging import stage
-from glidepath.operators.rows import literal_rows
+from glidepath.operators.rows import literal_rows, with_optional
 from glidepath.plans.deployment import Deployment
 from glidepath.plans.load import load_days
 from glidepath.plans.produce import produce
@@ -19,7 +19,7 @@ from glidepath.plans.refile import describe_refiled, refile
 from glidepath.plans.refresh import DailyTables, apply_increment
 from glidepath.plans.retention import LakeCopy, judge_objects
 from glidepath.plans.upsert import StagedTable
-from glidepath.schemas import LAKE_EXPORT_SCHEMA, RAW_SCHEMA, widen
+from glidepath.schemas import RAW_SCHEMA
 from glidepath.session import concurrently
 from glidepath.sources.capture import CLOCK, FIRST_DAY, LAST_DAY, RELOAD_DAY, Capture
 from glidepath.sources.lake import Lake, LakeExport
@@ -72,9 +72,8 @@ def lake_day_load(spark: SparkSession, data_dir: str, day: date = RELOAD_DAY, at
     deployment = _restore(Capture(spark, data_dir))
     for _ in range(attempts):
         deployment.load(day, day)
-    stored = deployment.raw.read()
-    with_category = stored.to(widen(stored.schema, [LAKE_EXPORT_SCHEMA["category"]]))
-    return with_category.select(*RAW_SCHEMA.names, "category", "ingested_date")
+    stored = with_optional(deployment.raw.read(), "category", "bigint")
+    return stored.select(*RAW_SCHEMA.names, "category", "ingested_date")
 
 
 def load_metrics(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.functions import utc
+from glidepath.operators.rows import with_optional
 from glidepath.session import concurrently
 from glidepath.sources.lake import Lake, folder_start, with_folders
 from glidepath.storage.scratch import spill
@@ -42,7 +43,7 @@ def describe_refiled(lake: Lake) -> DataFrame:
     lake_hour = F.timestamp_seconds((F.unix_date("folder_date") * 24 + F.col("folder_hour")) * utc.HOUR)
     rows = F.col("count")
     return (
-        lake.scan()
+        with_optional(lake.scan(), "source_object", "string")
         .groupBy(lake_hour.alias("lake_hour"), "source_object", "object_name")
         .count()
         .groupBy("lake_hour")

@@ -142,7 +142,7 @@ class LakeExport:
         first = f"{LAKE_PREFIX}/{_day_folder(min(days, default=date.max))}"
         last = f"{LAKE_PREFIX}/{_day_folder(max(days, default=date.min))}~"
         in_range = self.rows.where(F.col("object_name").between(first, last))
-        return normalise(in_range).where(F.col("folder_date").isin(*days))
+        return normalise(in_range).where(utc.is_among("folder_date", days))
 
     def restore(self, lake: Lake) -> None:
         """Write the rows of the data files into a lake, under the hour folders they came from."""

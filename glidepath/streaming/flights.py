@@ -49,7 +49,7 @@ class HoldingStream(HorizonJob):
         sessions = (
             sessions_from_pieces(self._pieces.read(poll_date=self._within_reach(start_days)), self.settings)
             .withColumn("start_date", utc.date_of("session_start"))
-            .where(F.col("start_date").isin(*start_days))
+            .where(utc.is_among("start_date", start_days))
         )
         self._sessions.replace_days(sessions, start_days)
 
