@@ -18,9 +18,8 @@ from glidepath.operators.rows import literal_rows
 from glidepath.operators.sequences import Runs, first_known, last_known, previous_known
 from glidepath.settings import DEFAULTS, Settings
 
-# The staged columns that sessions are made from, beside `icao24` and `polled_at_ts`.
+# The staged columns that sessions are made from, beside the address and the poll.
 HOLD_INPUTS = (
-    "poll_timestamp",
     "latitude",
     "longitude",
     "distance_km",
@@ -32,18 +31,19 @@ HOLD_INPUTS = (
     "true_track",
 )
 
+_AIRCRAFT = ("icao24",)
 _AVERAGED = {"latitude": "centre_latitude", "longitude": "centre_longitude", "baro_altitude": "avg_altitude_m"}
 _CLASS_COUNTS = dict(zip(HOLD_CLASSES, ("brief_holds", "standard_holds", "extended_holds", "significant_delays")))
 
 
-def hold_runs(settings: Settings = DEFAULTS) -> Runs:
-    """How an aircraft's holding reports are cut into sessions."""
-    return Runs(("icao24",), "poll_timestamp", settings.hold_gap_seconds)
+def hold_runs(settings: Settings = DEFAULTS, key: tuple[str, ...] = _AIRCRAFT) -> Runs:
+    """How the holding reports of each aircraft, or of each of its tracks, are cut into sessions."""
+    return Runs(key, "poll_timestamp", settings.hold_gap_seconds)
 
 
-def hold_pieces(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def hold_pieces(staged: DataFrame, settings: Settings = DEFAULTS, key: tuple[str, ...] = _AIRCRAFT) -> DataFrame:
     """The parts of holds that lie within one day of polling. Each day's depend on its own reports only."""
-    runs = hold_runs(settings)
+    runs = hold_runs(settings, key)
     heading = F.pmod(round_half_away(F.col("true_track")), 360).try_cast("bigint")
     reports = runs.cut(polled(staged).where(is_holding(settings)).withColumn("heading", heading))
     return runs.pieces(
@@ -56,9 +56,9 @@ def hold_pieces(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def sessions_from_pieces(pieces: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def join_pieces(pieces: DataFrame, settings: Settings = DEFAULTS, key: tuple[str, ...] = _AIRCRAFT) -> DataFrame:
     """Join the result of `hold_pieces` across midnights, and keep the sessions with enough reports."""
-    runs = hold_runs(settings)
+    runs = hold_runs(settings, key)
     turn_between = turn_degrees(previous_known("last_heading", runs.in_run), F.col("first_heading"))
     minutes = F.floor((F.max("piece_end") - F.col("run_start")) / utc.MINUTE)
     net_turn = F.sum("turn") + sum_or_zero("turn_between")
@@ -77,17 +77,14 @@ def sessions_from_pieces(pieces: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 def holding_sessions(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per unbroken hold, with its centre and the orbits flown. Midnight doesn't end a session."""
-    return sessions_from_pieces(hold_pieces(staged, settings), settings)
+    return join_pieces(hold_pieces(staged, settings), settings)
 
 
 def holds_by_track(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The `hold_minutes` and `longest_hold` of each track that held, from `track_points` of `HOLD_INPUTS`."""
-    sessions = holding_sessions(points, settings).withColumnRenamed("session_start", "polled_at_ts")
-    return (
-        points.where(is_holding(settings))
-        .join(sessions, ["icao24", "polled_at_ts"])
-        .groupBy(*TRACK_KEY)
-        .agg(F.sum("duration_minutes").alias("hold_minutes"), F.max("duration_minutes").alias("longest_hold"))
+    sessions = join_pieces(hold_pieces(points, settings, TRACK_KEY), settings, TRACK_KEY)
+    return sessions.groupBy(*TRACK_KEY).agg(
+        F.sum("duration_minutes").alias("hold_minutes"), F.max("duration_minutes").alias("longest_hold")
     )
 
 

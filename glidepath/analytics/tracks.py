@@ -127,23 +127,15 @@ def summarise_tracks(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def track_points(staged: DataFrame, columns: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
-    """These columns of every report, with its `track_start`, `point_index` and the track's `point_count`."""
-    runs = _track_runs(settings)
-    in_order = F.sort_array(F.collect_list(F.struct("polled_at_ts", *columns)))
-    linked = runs.link(runs.pieces(runs.cut(polled(staged)), in_order.alias("points")))
-    size = F.size("points")
-    return (
-        linked.withColumns(
-            {"before": F.sum(size).over(runs.in_run) - size, "point_count": F.sum(size).over(runs.whole_run)}
-        )
-        .select("*", F.posexplode("points").alias("in_piece", "point"))
-        .select(
-            "icao24",
-            F.timestamp_seconds("run_start").alias("track_start"),
-            (F.col("before") + F.col("in_piece")).alias("point_index"),
-            "point_count",
-            "point.*",
-        )
+    """The poll and these columns of every report, with its `track_start` and its `point_index` in the track."""
+    points = _track_runs(settings).label(polled(staged).select("icao24", "poll_timestamp", *columns))
+    return points.select(
+        "icao24",
+        F.timestamp_seconds("run_start").alias("track_start"),
+        F.col("run_index").alias("point_index"),
+        "poll_timestamp",
+        F.timestamp_seconds("poll_timestamp").alias("polled_at_ts"),
+        *columns,
     )
 
 
@@ -151,6 +143,6 @@ def simplify_tracks(
     staged: DataFrame, tolerance: float = MAP_TOLERANCE_DEGREES, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The points that a map needs to draw every track within a tolerance, in degrees on a plane."""
-    points = track_points(staged, ["latitude", "longitude"], settings)
+    points = track_points(staged, ["latitude", "longitude"], settings).drop("poll_timestamp")
     kept = simplify(points, TRACK_KEY, "longitude", "latitude", tolerance)
     return kept.select("icao24", "polled_at_ts", "track_start", "point_index", "latitude", "longitude")

@@ -35,7 +35,8 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
 
 def dot(values: Column, weights: Sequence[float]) -> Column:
     """The weighted sum of an array's elements."""
-    return sum(values[index] * weight for index, weight in enumerate(weights))
+    products = F.zip_with(values, F.lit(list(weights)), lambda value, weight: value * weight)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def sum_millionths(column: str) -> Column:

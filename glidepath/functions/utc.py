@@ -72,14 +72,10 @@ def parse_iso(text: Column) -> Column:
 
 def format_iso(timestamp: Column | str) -> Column:
     """Text like 2025-01-02T03:04:05.000060+00:00, without the fraction at a whole second."""
-    second = F.pmod(F.unix_seconds(timestamp), HOUR)
-    micros = F.pmod(F.unix_micros(timestamp), MICROS)
-    return F.concat(
-        date_of(timestamp).cast("string"),
-        F.format_string("T%02d:%02d:%02d", hour_of(timestamp), F.floor(second / MINUTE), second % MINUTE),
-        F.when(micros > 0, F.format_string(".%06d", micros)).otherwise(""),
-        F.lit("+00:00"),
-    )
+    micros = F.unix_micros(timestamp)
+    wall_clock = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz")).cast("string")
+    padded = F.rpad(wall_clock, F.when(micros % MICROS == 0, 19).otherwise(26), "0")
+    return F.concat(F.replace(padded, F.lit(" "), F.lit("T")), F.lit("+00:00"))
 
 
 def is_among(column: str, days: Iterable[date]) -> Column:

@@ -13,6 +13,7 @@ from glidepath.storage.scratch import checkpoint
 
 _PLAUSIBLE_M = (-1_000.0, 40_000.0)
 _LAYER_M = 250
+_MEDIAN_ACCURACY = 1000
 
 
 def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
@@ -31,9 +32,8 @@ class AltitudeModel:
     def fit(cls, reports: DataFrame) -> "AltitudeModel | None":
         """Fit a Theil-Sen line to the median of each layer: one pass, unmoved by spikes. None without rows."""
         geometric, barometric = (clamp(F.col(name), *_PLAUSIBLE_M) for name in ("geo_altitude", "baro_altitude"))
-        layers = reports.groupBy(F.floor(geometric / _LAYER_M)).agg(
-            F.percentile_approx(geometric, 0.5), F.percentile_approx(barometric - geometric, 0.5), F.count("*")
-        )
+        middles = (F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY) for value in (geometric, barometric - geometric))
+        layers = reports.groupBy(F.floor(geometric / _LAYER_M)).agg(*middles, F.count("*"))
         if not (medians := layers.collect()):
             return None
 

@@ -54,7 +54,7 @@ def hold_examples(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     The traffic situation is that of the last ten-minute period that ended before the track began, so no
     feature looks ahead.
     """
-    points = checkpoint(track_points(staged, HOLD_INPUTS, settings))
+    points = track_points(staged, HOLD_INPUTS, settings)
     period = F.floor(F.col("poll_timestamp") / _SITUATION_SECONDS)
     situations = (
         points.where(is_near_airport(settings))

@@ -77,7 +77,7 @@ def track_shapes(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     A ring in which a track has no report takes the direction of the nearest that has one. The shape is null
     for a track that was seen in none.
     """
-    points = checkpoint(track_points(staged, HOLD_INPUTS, settings))
+    points = track_points(staged, HOLD_INPUTS, settings)
     bearing = F.col("bearing")
 
     def mean_bearing(inner: float, outer: float) -> Column:

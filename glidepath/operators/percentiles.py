@@ -42,7 +42,7 @@ def exact_percentiles(
     needed = extents.where(F.exists(wanted, lambda index: holds(F.col("_offset"), F.col("_length"), index)))
 
     in_range = Window.partitionBy(*key, "_range").orderBy(value)
-    ranked = ranges.join(needed, [*key, "_range"]).withColumn(
+    ranked = ranges.join(spill(needed), [*key, "_range"]).withColumn(
         "_first", F.col("_offset") + F.sum("count").over(in_range) - F.col("count")
     )
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glidepath.operators.rows import stack
+from glidepath.operators.rows import not_matching, stack
 from glidepath.operators.workers import ship_with_tasks
 from glidepath.storage.scratch import spill
 
@@ -77,24 +77,37 @@ def _split_once(spans: DataFrame, line: Sequence[str], x: str, y: str, tolerance
     return spans.join(splits, span, "left").select(*payload, F.inline(F.array_compact(parts)))
 
 
+def _in_spans(
+    points: DataFrame, line: Sequence[str], x: str, y: str, tolerance: float, points_per_task: int
+) -> DataFrame:
+    """The points that may be kept, in spans that fit a task, each under the index of its `_first` point."""
+    whole = points.withColumn("_first", F.lit(0).cast("bigint"))
+    surplus = points.where(F.col("point_index") >= points_per_task)
+    if surplus.isEmpty():
+        return whole
+
+    long_lines = spill(surplus.groupBy(*line).agg(F.max("point_index").alias("_last")))
+    ready = [not_matching(whole, long_lines, line)]
+    too_long = whole.join(long_lines, list(line))
+    fits = F.col("_size") <= points_per_task
+    while not too_long.isEmpty():
+        spans = spill(_split_once(too_long, line, x, y, tolerance))
+        ready.append(spans.where(fits))
+        too_long = spans.where(~fits)
+    return stack(ready)
+
+
 def simplify(
     points: DataFrame, line: Sequence[str], x: str, y: str, tolerance: float, points_per_task: int = POINTS_PER_TASK
 ) -> DataFrame:
     """The points to keep so that no dropped one lies farther than the tolerance from its line.
 
-    Points carry their `point_index` from 0 and their line's `point_count`. Of equally far points the
-    earliest is kept. A line too long for one task is split across the cluster until its parts fit, which
-    gives the same result.
+    Points carry their `point_index` from 0 and are read more than once. Of equally far points the earliest
+    is kept. A line too long for one task is split across the cluster until its parts fit, which gives the
+    same result.
     """
     if points_per_task < 2:
         raise ValueError("a task must take both ends of a span")
-    count = F.col("point_count")
-    spans = spill(points.withColumns({"_first": F.lit(0).cast("bigint"), "_last": count - 1, "_size": count}))
-    fits = F.col("_size") <= points_per_task
-    ready = [spans.where(fits)]
-    while not spans.where(~fits).isEmpty():
-        spans = spill(_split_once(spans.where(~fits), line, x, y, tolerance))
-        ready.append(spans.where(fits))
 
     @F.arrow_udf("array<boolean>")
     def kept(xs: pa.Array, ys: pa.Array) -> pa.Array:
@@ -104,7 +117,7 @@ def simplify(
 
     details = points.drop(*line, "point_index").columns
     return (
-        stack(ready)
+        _in_spans(points, line, x, y, tolerance, points_per_task)
         .groupBy(*line, "_first")
         .agg(F.sort_array(F.collect_list(F.struct("point_index", *details))).alias("_points"))
         .withColumn("_kept", kept(f"_points.{x}", f"_points.{y}"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from glidepath.functions.utc import DAY
+from glidepath.storage.scratch import spill
 
 
 def first_known(column: str, order: str) -> Column:
@@ -135,6 +136,24 @@ class Runs:
         """One row per run: its key and the aggregates, which may use `run_start`."""
         return linked.groupBy(*self.key, "_lane", "run_start").agg(*aggregates).drop("_lane", "run_start")
 
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `run_start` and its `run_index` from 0. The result is stored and cheap to read again.
+
+        Only the sizes of the pieces are linked, never their rows, so even an endless run stays spread by day.
+        Only the rows of pieces that begin at midnight are joined with the outcome.
+        """
+        index, size, may_continue = F.col("run_index").cast("bigint"), F.col("_size"), self.near_slab_start()
+        cut = spill(self.cut(rows).withColumn("run_index", F.row_number().over(self.in_piece) - 1))
+        linked = self.link(self.pieces(cut, F.count("*").alias("_size")))
+        placed = linked.withColumn("_earlier", F.sum(size).over(self.in_run) - size).where(may_continue)
+        piece = [*self.key, "piece_start"]
+        continuing = cut.where(may_continue).join(spill(placed.select(*piece, "run_start", "_earlier")), piece)
+        return (
+            cut.where(~may_continue)
+            .select(*rows.columns, F.col("piece_start").alias("run_start"), index)
+            .union(continuing.select(*rows.columns, "run_start", index + F.col("_earlier")))
+        )
+
     def _with_start(self, rows: DataFrame, name: str, start: str, end: str, order: WindowSpec) -> DataFrame:
         continues = F.col(start) - F.lag(end).over(order) <= self.max_gap
         so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glidepath.analytics.holds import hold_pieces, hold_runs, sessions_from_pieces
+from glidepath.analytics.holds import hold_pieces, hold_runs, join_pieces
 from glidepath.functions import utc
 from glidepath.models.staging import stage
 from glidepath.operators.rows import stack
@@ -47,7 +47,7 @@ class HoldingStream(HorizonJob):
 
         start_days = self._within_reach(days)
         sessions = (
-            sessions_from_pieces(self._pieces.read(poll_date=self._within_reach(start_days)), self.settings)
+            join_pieces(self._pieces.read(poll_date=self._within_reach(start_days)), self.settings)
             .withColumn("start_date", utc.date_of("session_start"))
             .where(utc.is_among("start_date", start_days))
         )

@@ -101,6 +101,11 @@ def test_refiling_puts_each_row_under_its_own_hour_in_few_files(spark, folder, l
     assert values(quarantine.read(), "icao24") == ["untimed"]
 
 
+def test_a_lake_without_rows_can_be_refiled(spark, folder, lake):
+    refile(export(spark, []).scan(), lake, DayTable(folder / "quarantine", "folder_date"))
+    assert describe_refiled(lake).isEmpty()
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_a_busy_hour_is_refiled_by_several_tasks(spark, folder, lake):
     rows = [lake_row(report(second), file=f"batch_{second % 6}.parquet") for second in range(200)]

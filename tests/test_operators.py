@@ -77,8 +77,8 @@ def test_lines_are_thinned_alike_within_a_task_and_across_the_cluster(spark, poi
         "point": [(3.0, 4.0)],
         "walk": [tuple(point) for point in np.cumsum([[chance.gauss(0, 0.1) for _ in "xy"] for _ in range(400)], 0)],
     }
-    points = ((name, index, len(line), *point) for name, line in lines.items() for index, point in enumerate(line))
-    rows = frame(spark, points, "name string, point_index bigint, point_count bigint, x double, y double")
+    points = ((name, index, *point) for name, line in lines.items() for index, point in enumerate(line))
+    rows = frame(spark, points, "name string, point_index bigint, x double, y double")
     kept = simplify(rows, ["name"], "x", "y", 0.1, points_per_task)
     expected = [(name, index) for name, line in lines.items() for index in thinned(line, 0.1)]
     assert values(kept, "name", "point_index") == expected

@@ -78,5 +78,5 @@ def test_a_filter_on_parsed_values_does_not_parse_again(plan):
 def test_the_points_of_one_address_stay_spread_over_tasks(spark, seconds_apart):
     polls = F.explode(F.sequence(F.lit(0), F.lit(99_999 * seconds_apart), F.lit(seconds_apart)).cast("array<bigint>"))
     points = track_points(stage(raw_frame(spark, [report()]).withColumn("poll_timestamp", polls)), ["latitude"])
-    shares = [count for _, count in points.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
-    assert sum(shares) == 100_000 and max(shares) < 30_000
+    tasks = points.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert len(tasks) == 100_000 and tasks.value_counts().max() < 30_000

@@ -1,5 +1,7 @@
 """Incremental updates equal a full rebuild, write only what changes, and can be repeated after a stop."""
 
+from datetime import datetime
+
 import pytest
 
 from glidepath.models import COUNTRIES, HOLDING, HOURLY
@@ -66,6 +68,12 @@ def test_an_increment_can_be_stopped_and_repeated(folder, results, apply, stoppe
     assert raw_table(folder / "raw").read().count() == len(rows)
 
 
+def test_reports_from_a_clock_that_was_never_set_get_a_day_of_their_own(results, apply):
+    clocks = [datetime.min, datetime.max]
+    apply([report(icao24=str(clock), ingested_at=clock) for clock in clocks])
+    assert values(results.read(HOURLY), "ingested_date") == [clock.date() for clock in clocks]
+
+
 def test_a_stored_row_wins_a_tie_with_a_new_one(results, apply):
     stored = report()
     apply([stored])
