@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.operators.workers import ship_with_tasks
-from glidepath.storage.scratch import checkpoint
+from glidepath.storage.scratch import checkpoint, spill
 
 ship_with_tasks(__name__)
 
@@ -40,12 +40,13 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     centre's own centre. Chains shrink by half or more per pass. Edges are shared out by their outer end,
     so the centre of a huge component overloads no task.
     """
+    least = F.min("target")
+    has_several = (least < F.max("target")).alias("_has_several")
     edges = edges.select("source", "target").mapInArrow(_contract, EDGE_COLUMNS)
     while True:
         stars = checkpoint(edges.repartition("source").mapInArrow(_contract, EDGE_COLUMNS))
-        centres = stars.groupBy(F.col("source").alias("_node")).agg(
-            F.min("target").alias("component"), (F.min("target") < F.max("target")).alias("_has_several")
-        )
+        # Adaptive execution can split a hot centre in the join only if neither side is a running aggregate.
+        centres = spill(stars.groupBy(F.col("source").alias("_node")).agg(least.alias("component"), has_several))
         lifted = stars.join(centres, F.col("target") == F.col("_node"), "left")
         unsettled = lifted.where("_node IS NOT NULL").select("_node")
         if unsettled.union(centres.where("_has_several").select("_node")).isEmpty():

@@ -1,9 +1,10 @@
 """Which stays meet: they overlap in time, ends included, and lie within a radius of each other.
 
 A stay has a unique `id`, a `start` and an `end` in whole seconds, a `latitude`, a `longitude` and a `height`.
-In a crowd nearly every pair meets, so pairs are never listed. Spark cuts the stays into tiles of bounded
-size: by the hour, and a crowded hour into blocks. Within a tile, groups that lie wholly within the radius of
-each other are settled from their sorted times, and only those across the rim are compared one by one.
+In a crowd nearly every pair meets, so pairs are never listed. Spark cuts the stays by the hour, sorts a crowded
+hour into compact blocks of bounded size, and makes a tile of every two blocks within reach of each other.
+In a tile, a stay is settled at once against any group that lies wholly within its radius, from sorted times.
+Only the stays near the rim of its circle are compared with it one by one.
 """
 
 import math
@@ -11,56 +12,94 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from glidepath.functions.geo import EARTH_RADIUS_KM
 from glidepath.functions.utc import HOUR
 from glidepath.operators.components import EDGE_COLUMNS, as_stars
 from glidepath.operators.workers import ship_with_tasks
+from glidepath.storage.scratch import spill
 
 ship_with_tasks(__name__)
 
 BLOCK_SIZE = 25_000
 
-_PAIRS_COMPARED_AT_ONCE = 20_000
+_AXES = ("x", "y", "z")
+_SMALLEST_GROUP = 256
 
 
-def _tiles(stays: DataFrame, block_size: int) -> DataFrame:
-    """Each stay once per hour it touches and block of that hour, under the `tile` it shares with the block."""
+def _squared_chord(radius_km: float) -> float:
+    """A distance on the ground, as the square of the straight line through a globe of radius 1."""
+    return (2 * math.sin(radius_km / EARTH_RADIUS_KM / 2)) ** 2
+
+
+def _z_order() -> Column:
+    """A number that is close for close positions. Reading binary digits in base 4 lets them interleave."""
+    steps = (F.floor((F.col(name) + 180) * 2**20) for name in ("latitude", "longitude"))
+    north, east = (F.conv(F.bin(step), 4, 10).cast("bigint") for step in steps)
+    return 2 * north + east
+
+
+def _by_hour(stays: DataFrame) -> DataFrame:
+    """Each stay once for every `hour` it touches, with its place on the globe."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    hourly = stays.select(
+    place = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
+    return stays.select(
         "id",
         "start",
         "end",
         "height",
-        (F.cos(latitude) * F.cos(longitude)).alias("x"),
-        (F.cos(latitude) * F.sin(longitude)).alias("y"),
-        F.sin(latitude).alias("z"),
+        *(coordinate.alias(axis) for axis, coordinate in zip(_AXES, place)),
+        _z_order().alias("z_order"),
         F.explode(F.sequence(F.floor(F.col("start") / HOUR), F.floor(F.col("end") / HOUR))).alias("hour"),
     )
-    crowded = hourly.groupBy("hour").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
+
+
+def _within_reach(blocks: DataFrame, radius_km: float) -> DataFrame:
+    """Each block's tiles: one to itself, and one with each block of its hour whose box comes within the radius."""
+
+    def gap(axis: str) -> Column:
+        own, other = F.col(f"own.{axis}"), F.col(f"other.{axis}")
+        return F.greatest(own["low"] - other["high"], other["low"] - own["high"], F.lit(0))
+
+    sides = (F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")).alias(axis) for axis in _AXES)
+    boxes = blocks.groupBy("hour", "block").agg(*sides)
     return (
-        hourly.join(crowded, "hour", "left")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("tile", F.least("block", "partner") * blocks + F.greatest("block", "partner"))
+        boxes.alias("own")
+        .join(boxes.alias("other"), "hour")
+        .where(sum(gap(axis) ** 2 for axis in _AXES) <= _squared_chord(radius_km))
+        .select("hour", "own.block", F.sort_array(F.array("own.block", "other.block")).alias("tile"))
     )
 
 
+def _tiles(stays: DataFrame, radius_km: float, block_size: int) -> GroupedData:
+    """The stays in groups of one `block` or two, all of one hour."""
+    hourly = _by_hour(stays)
+    if hourly.groupBy("hour").count().where(F.col("count") > block_size).isEmpty():
+        return hourly.drop("z_order").withColumn("block", F.lit(0)).groupBy("hour")
+
+    order = ("hour", "z_order", "id")
+    in_order = hourly.repartitionByRange(*order).sortWithinPartitions(*order).drop("z_order")
+    blocks = spill(in_order.withColumn("block", F.expr(f"monotonically_increasing_id() div {block_size}")))
+    return blocks.join(_within_reach(blocks, radius_km), ["hour", "block"]).groupBy("hour", "tile")
+
+
 def _count_below(values: np.ndarray, prefixes: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """For each prefix length and limit, how many of the first so many values are below the limit."""
-    ordered = np.sort(values)
-    ranks, limit_ranks = np.searchsorted(ordered, values), np.searchsorted(ordered, limits)
-    stride = len(values) + 1
-    counts = np.zeros(np.broadcast(prefixes, limits).shape, np.int64)
-    # A prefix is made of one aligned block per set bit of its length. Each level sorts all its blocks at once.
-    for level in range(len(values).bit_length()):
-        keys = np.sort((np.arange(len(values)) >> level) * stride + ranks)
-        block = (prefixes >> level) - 1
-        in_block = np.searchsorted(keys, block * stride + limit_ranks) - (block << level)
-        counts += np.where((prefixes >> level) & 1, in_block, 0)
+    """For each prefix length and limit, how many of the first so many values are below the limit.
+
+    This is a wavelet matrix: the values' ranks are split by one bit after another, and every range follows
+    the side that its limit takes.
+    """
+    distinct, ranks = np.unique(values, return_inverse=True)
+    limits = np.searchsorted(distinct, limits)
+    first, last, counts = np.zeros_like(limits), prefixes, np.zeros_like(prefixes)
+    for bit in reversed(range(len(distinct).bit_length())):
+        is_low, goes_high = (ranks >> bit) & 1 == 0, (limits >> bit) & 1 == 1
+        lows = np.append(0, np.cumsum(is_low))
+        counts += goes_high * (lows[last] - lows[first])
+        first, last = (np.where(goes_high, lows[-1] + end - lows[end], lows[end]) for end in (first, last))
+        ranks = np.append(ranks[is_low], ranks[~is_low])
     return counts
 
 
@@ -71,9 +110,9 @@ class _Tile:
         self.id, self.start, self.end, self.height, self.block = (
             table[name].to_numpy() for name in ("id", "start", "end", "height", "block")
         )
-        self.place = np.column_stack([table[axis].to_numpy() for axis in "xyz"])
+        self.place = np.stack([table[axis].to_numpy() for axis in _AXES])
         self.starts_here = self.start // HOUR == table["hour"][0].as_py()
-        self.squared_chord = (2 * math.sin(radius_km / EARTH_RADIUS_KM / 2)) ** 2
+        self.reach = _squared_chord(radius_km)
 
     def nearby_groups(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
         """Pairs of groups with the matrix of who meets whom, or with None if distance rules out no one.
@@ -81,29 +120,9 @@ class _Tile:
         Two stays that meet come up once in each order, in the hour in which the later of them starts.
         """
         blocks = [self.block == block for block in np.unique(self.block)]
-        pending = [
-            (np.flatnonzero(ours), np.flatnonzero(theirs))
-            for own, other in zip(blocks, reversed(blocks))
-            for ours, theirs in ((own & self.starts_here, other), (own & ~self.starts_here, other & self.starts_here))
-        ]
-        while pending:
-            ours, theirs = pending.pop()
-            if not len(ours) or not len(theirs):
-                continue
-            here, there = self.place[ours], self.place[theirs]
-            least, most = here.min(axis=0) - there.max(axis=0), here.max(axis=0) - there.min(axis=0)
-            if np.sum(np.clip(0, least, most) ** 2) > self.squared_chord:
-                continue
-            if len(ours) * len(theirs) <= _PAIRS_COMPARED_AT_ONCE:
-                is_near = np.sum((here[:, None] - there) ** 2, axis=2) <= self.squared_chord
-                overlaps = (self.start[ours, None] <= self.end[theirs]) & (self.start[theirs] <= self.end[ours, None])
-                yield ours, theirs, is_near & overlaps
-            elif np.sum(np.maximum(-least, most) ** 2) <= self.squared_chord:
-                yield ours, theirs, None
-            elif np.ptp(here, axis=0).max() >= np.ptp(there, axis=0).max():
-                pending += [(half, theirs) for half in self._halves(ours)]
-            else:
-                pending += [(ours, half) for half in self._halves(theirs)]
+        for own, other in zip(blocks, reversed(blocks)):
+            yield from self._narrow(np.flatnonzero(own & self.starts_here), np.flatnonzero(other))
+            yield from self._narrow(np.flatnonzero(own & ~self.starts_here), np.flatnonzero(other & self.starts_here))
 
     def counts(self, height_limit: float) -> pa.Table:
         """For each stay: those it meets, the earlier ones, and those at its height, itself included."""
@@ -131,24 +150,51 @@ class _Tile:
         """At most one edge per stay, which connect the stays exactly as all meeting pairs would."""
         edges = [np.empty((2, 0), np.int64)]
         for ours, theirs, meets in self.nearby_groups():
-            if meets is not None:
-                rows, columns = np.nonzero(meets)
-                edges.append(as_stars(np.stack([ours[rows], theirs[columns]])))
-                continue
-            # Those who start during a stay are consecutive: link it to the first, and each to the next.
-            ours = ours[np.argsort(self.start[ours])]
-            first = np.searchsorted(self.start[ours], self.start[theirs], "left")
-            last = np.searchsorted(self.start[ours], self.end[theirs], "right") - 1
-            sees_any = first <= last
-            reach = np.zeros(len(ours), np.int64)
-            np.maximum.at(reach, first[sees_any], last[sees_any])
-            chained = np.flatnonzero(np.maximum.accumulate(reach) > np.arange(len(ours)))
-            edges += [np.stack([theirs[sees_any], ours[first[sees_any]]]), ours[np.stack([chained, chained + 1])]]
-        return pa.table(list(as_stars(self.id[np.hstack(edges)])), ["source", "target"])
-
-    def _halves(self, group: np.ndarray) -> list[np.ndarray]:
-        widest_axis = np.ptp(self.place[group], axis=0).argmax()
-        return np.array_split(group[np.argsort(self.place[group, widest_axis])], 2)
+            edges += self._link_by_time(ours, theirs) if meets is None else _link_by_matrix(ours, theirs, meets)
+        return pa.table(list(self.id[as_stars(np.hstack(edges))]), ["source", "target"])
+
+    def _narrow(self, ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple]:
+        """Halve their group for as long as the rim of some of our circles runs through its box."""
+        if not len(ours) or not len(theirs):
+            return
+        there = self.place[:, theirs]
+        half_size = np.ptp(there, axis=1, keepdims=True) / 2
+        centre = there.min(axis=1, keepdims=True) + half_size
+        here, there = self.place[:, ours] - centre, there - centre
+        if len(theirs) <= _SMALLEST_GROUP:
+            is_near = (here**2).sum(axis=0)[:, None] - self.reach <= 2 * here.T @ there - (there**2).sum(axis=0)
+            overlaps = (self.start[ours, None] <= self.end[theirs]) & (self.start[theirs] <= self.end[ours, None])
+            yield ours, theirs, is_near & overlaps
+            return
+
+        reaches_all = ((abs(here) + half_size) ** 2).sum(axis=0) <= self.reach
+        reaches_some = (np.maximum(abs(here) - half_size, 0) ** 2).sum(axis=0) <= self.reach
+        if reaches_all.any():
+            yield ours[reaches_all], theirs, None
+        for half in np.array_split(theirs[np.argsort(there[half_size.argmax()])], 2):
+            yield from self._narrow(ours[reaches_some & ~reaches_all], half)
+
+    def _link_by_time(self, ours: np.ndarray, theirs: np.ndarray) -> list[np.ndarray]:
+        """Those who start during a stay are consecutive: link it to the first, and each to the next."""
+        ours = ours[np.argsort(self.start[ours])]
+        first = np.searchsorted(self.start[ours], self.start[theirs], "left")
+        last = np.searchsorted(self.start[ours], self.end[theirs], "right") - 1
+        sees_any = first <= last
+        reach = np.zeros(len(ours), np.int64)
+        np.maximum.at(reach, first[sees_any], last[sees_any])
+        chained = np.flatnonzero(np.maximum.accumulate(reach) > np.arange(len(ours)))
+        return [np.stack([theirs[sees_any], ours[first[sees_any]]]), ours[np.stack([chained, chained + 1])]]
+
+
+def _link_by_matrix(ours: np.ndarray, theirs: np.ndarray, meets: np.ndarray) -> list[np.ndarray]:
+    """Link each of ours to the first that it meets, and that one to all the others."""
+    rows = np.flatnonzero(meets.any(axis=1))
+    first = meets.argmax(axis=1)
+    rows = rows[np.argsort(first[rows])]
+    hubs, begins = np.unique(first[rows], return_index=True)
+    met_via_hub = np.bitwise_or.reduceat(np.packbits(meets, axis=1)[rows], begins)
+    hub, other = np.nonzero(np.unpackbits(met_via_hub, axis=1))
+    return [np.stack([ours[rows], theirs[first[rows]]]), theirs[as_stars(np.stack([hubs[hub], other]))]]
 
 
 def count_encounters(
@@ -156,11 +202,11 @@ def count_encounters(
 ) -> DataFrame:
     """Per `id`, the other stays it `met`, those of them that started `ahead` of it, and those at its `level`.
 
-    Two stays are at one level if their heights differ by less than the limit, which must be positive.
+    Two stays are at one level if their heights differ by less than the limit, which must be positive. The
+    stays are read more than once.
     """
     return (
-        _tiles(stays, block_size)
-        .groupBy("hour", "tile")
+        _tiles(stays, radius_km, block_size)
         .applyInArrow(
             lambda table: _Tile(table, radius_km).counts(height_limit),
             "id bigint, met bigint, ahead bigint, level bigint",
@@ -172,5 +218,5 @@ def count_encounters(
 
 def link_encounters(stays: DataFrame, radius_km: float, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Edges between ids, far fewer than the pairs that meet, but with the same connected components."""
-    tiles = _tiles(stays, block_size).groupBy("hour", "tile")
+    tiles = _tiles(stays, radius_km, block_size)
     return tiles.applyInArrow(lambda table: _Tile(table, radius_km).links(), EDGE_COLUMNS)

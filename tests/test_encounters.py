@@ -1,6 +1,7 @@
 """Counting and linking stays that meet, against a comparison of every pair."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -19,7 +20,7 @@ def stays() -> list[tuple]:
     """Two tight crowds with their rims overlapping, loners around them, and ties in time and height."""
     chance = random.Random(3)
     stays = []
-    for number in range(1200):
+    for number in range(2500):
         north, spread = chance.choice([(0, 0.01), (0, 0.01), (0.135, 0.01), (0, 2.0)])
         start = 10 * chance.randrange(400) + chance.choice([0] * 9 + [9 * HOUR])
         end = start + chance.choice([0, 0, 0, 10, 20, 2 * HOUR if number % 50 == 0 else 0])
@@ -40,7 +41,7 @@ def meetings(stays) -> list[tuple]:
     return [(a, b) for a, b in overlapping if great_circle_km(*a[3:5], *b[3:5]) <= RADIUS_KM]
 
 
-@pytest.mark.parametrize("block_size", [10_000, 400, 90])
+@pytest.mark.parametrize("block_size", [10_000, 900, 90])
 def test_counts_equal_those_of_all_pairs(rows, stays, meetings, block_size):
     met, ahead, level = Counter(), Counter(), Counter()
     for own, other in meetings + [pair[::-1] for pair in meetings]:
@@ -52,9 +53,17 @@ def test_counts_equal_those_of_all_pairs(rows, stays, meetings, block_size):
     assert values(counted, "id", "met", "ahead", "level") == expected
 
 
-@pytest.mark.parametrize("block_size", [10_000, 400])
+@pytest.mark.parametrize("block_size", [10_000, 900, 90])
 def test_few_links_connect_what_all_pairs_would(rows, stays, meetings, block_size):
     links = values(link_encounters(rows, RADIUS_KM, block_size), "source", "target")
     nodes = range(len(stays))
     assert component_labels(nodes, links) == component_labels(nodes, [(a[0], b[0]) for a, b in meetings])
     assert len(links) < len(meetings)
+
+
+def test_a_crowd_on_one_spot_is_spread_over_tasks_by_tile(spark, capsys):
+    crowd = spark.range(3000).selectExpr("id", "0L start", "60L end", "1D latitude", "2D longitude", "900D height")
+    counted = count_encounters(crowd, RADIUS_KM, HEIGHT_LIMIT, block_size=500)
+    assert values(counted, "met", "ahead", "level") == [(2999, 0, 2999)] * 3000
+    counted.explain()
+    assert re.search(r"Exchange hashpartitioning\(hour#\w+, tile#", capsys.readouterr().out)
