@@ -8,26 +8,37 @@ from glidepath.functions import utc
 from glidepath.functions.aviation import traffic_period
 from glidepath.operators.sequences import with_next, with_previous
 
+# A change of the ground flag is a movement if its two reports lie this close in time, and the one on the
+# ground this close to the airport.
+MAX_GAP_SECONDS = 300
+AIRFIELD_KM = 10
 
-def detect_movements(staged: DataFrame, max_gap_seconds: int = 300, airfield_km: float = 10) -> DataFrame:
-    """Each change of an aircraft's ground flag whose report on the ground lies on the airfield."""
+
+def with_movement(staged: DataFrame) -> DataFrame:
+    """The reports with a poll and a ground flag, each with the `previous` one and the `movement` between them.
+
+    That is 'landing', 'takeoff' or null. `callsign` is the clean one, taken from the previous report if missing.
+    """
     flagged = polled(staged).where("on_ground IS NOT NULL")
     carried = ("on_ground", "distance_km", "callsign_clean")
     has_landed = F.col("on_ground")
     ground_km = F.when(has_landed, F.col("distance_km")).otherwise(F.col("previous.distance_km"))
-    return (
-        with_previous(flagged, ["icao24"], "poll_timestamp", max_gap_seconds, carried)
-        .where((has_landed != F.col("previous.on_ground")) & (ground_km <= airfield_km))
-        .select(
-            "icao24",
-            F.col("polled_at_ts").alias("movement_at"),
-            F.when(has_landed, "landing").otherwise("takeoff").alias("movement"),
-            F.coalesce("callsign_clean", "previous.callsign_clean").alias("callsign"),
-            traffic_period(utc.hour_of("polled_at_ts")).alias("traffic_period"),
-        )
+    is_movement = (has_landed != F.col("previous.on_ground")) & (ground_km <= AIRFIELD_KM)
+    return with_previous(flagged, ["icao24"], "poll_timestamp", MAX_GAP_SECONDS, carried).withColumns(
+        {
+            "movement": F.when(is_movement, F.when(has_landed, "landing").otherwise("takeoff")),
+            "callsign": F.coalesce("callsign_clean", "previous.callsign_clean"),
+        }
     )
 
 
+def detect_movements(staged: DataFrame) -> DataFrame:
+    """Each change of an aircraft's ground flag whose report on the ground lies on the airfield."""
+    period = traffic_period(utc.hour_of("polled_at_ts")).alias("traffic_period")
+    movements = with_movement(staged).where("movement IS NOT NULL")
+    return movements.select("icao24", F.col("polled_at_ts").alias("movement_at"), "movement", "callsign", period)
+
+
 def pair_turnarounds(movements: DataFrame, max_seconds: int = utc.DAY) -> DataFrame:
     """Each landing with the aircraft's next movement, if that is a take-off and comes soon enough."""
     timed = movements.withColumn("second", F.unix_seconds("movement_at"))

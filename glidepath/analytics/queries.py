@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glidepath.analytics import aircraft, airspace, congestion, countries, estimates, holds, movements, tracks, traffic
+from glidepath.analytics import (
+    aircraft,
+    airspace,
+    arrivals,
+    congestion,
+    countries,
+    estimates,
+    holds,
+    movements,
+    tracks,
+    traffic,
+)
 from glidepath.models.queries import country_distribution, hourly_traffic, staged_states
 from glidepath.sources.capture import Capture
 from glidepath.storage.scratch import new_folder
@@ -84,6 +95,11 @@ def ground_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.pair_turnarounds(runway_movements(spark, data_dir))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer each arrival took over its last 40 nautical miles than an unimpeded one."""
+    return arrivals.with_extra_time(arrivals.time_arrivals(staged_states(spark, data_dir)))
+
+
 def holding_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken holds, with the orbits flown in each."""
     return holds.holding_sessions(staged_states(spark, data_dir))

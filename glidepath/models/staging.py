@@ -67,9 +67,9 @@ def enrich(raw: DataFrame, settings: Settings = DEFAULTS, keep: tuple[str, ...]
     return raw.select(*_staged_columns(settings), *keep)
 
 
-def stage(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def stage(raw: DataFrame, settings: Settings = DEFAULTS, keep: tuple[str, ...] = ()) -> DataFrame:
     """The latest valid sending of each report, enriched. An invalid resending never hides a valid one."""
-    return enrich(latest(raw.where(is_valid()), REPORT_KEY, sending_order(raw)), settings)
+    return enrich(latest(raw.where(is_valid()), REPORT_KEY, sending_order(raw)), settings, keep)
 
 
 def is_near_airport(settings: Settings = DEFAULTS) -> Column:

@@ -37,6 +37,11 @@ def staging_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_audit.trace_losses(Capture(spark, data_dir).raw())
 
 
+def receiver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each ground receiver contributes, what only it hears, and when it was last heard from."""
+    return raw_audit.rate_receivers(Capture(spark, data_dir).raw())
+
+
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages of the feed, so that they aren't mistaken for quiet skies."""
     return raw_audit.find_feed_gaps(Capture(spark, data_dir).raw())

@@ -1,4 +1,4 @@
-"""Audits of the raw table: repeats, values outside their domain, losses in staging, outages and delay."""
+"""Audits of the raw table: repeats, values outside their domain, losses in staging, receivers, outages and delay."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from glidepath.functions.geo import lacks_position
 from glidepath.functions.numbers import sum_or_zero
 from glidepath.models.staging import is_near_airport, is_valid, stage
 from glidepath.operators.percentiles import exact_percentiles
-from glidepath.operators.rows import stack
+from glidepath.operators.rows import evaluate_once, stack
 from glidepath.operators.sequences import before_silences
 from glidepath.schemas import REPORT_KEY
 from glidepath.settings import DEFAULTS, WORLD, Settings
@@ -111,6 +111,26 @@ def trace_losses(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def rate_receivers(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per ground receiver, the staged reports that name it. The `sole_reports` would be lost without it."""
+    receivers = F.array_distinct(F.array_compact(F.from_json("sensors", "array<bigint>")))
+    heard = stage(raw, settings, keep=("sensors",)).where("sensors IS NOT NULL")
+    return (
+        evaluate_once(heard, "receivers", receivers)
+        .withColumn("is_sole", F.size("receivers") == 1)
+        .withColumn("receiver", F.explode("receivers"))
+        .groupBy("receiver")
+        .agg(
+            F.count("*").alias("report_count"),
+            F.count_if("is_sole").alias("sole_reports"),
+            F.count_distinct("icao24").alias("unique_aircraft"),
+            F.count_if(is_near_airport(settings)).alias("within_radius"),
+            F.min("ingested_at").alias("first_heard_at"),
+            F.max("ingested_at").alias("last_heard_at"),
+        )
+    )
+
+
 def find_feed_gaps(raw: DataFrame, longer_than_seconds: int = 600) -> DataFrame:
     """The stretches between two polls in which the feed gave nothing, with the aircraft seen at both ends.
 

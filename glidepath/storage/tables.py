@@ -73,10 +73,9 @@ class DayTable:
             return self._read([])
         return self._read([self.folder.below(pattern) if days else self.folder.path])
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in new files."""
-        self.declare(rows.schema)
-        self._arrange(rows).write.mode("append").partitionBy(*self.partition_by).parquet(self.folder.path)
+    def append(self, rows: DataFrame) -> set[Partition]:
+        """Add rows in new files, and return the partitions that grew."""
+        return self._write(rows, "append")
 
     def replace_days(self, rows: DataFrame, days: Iterable[Day]) -> None:
         """Make the rows the whole content of these days. They must not be read from this table."""
@@ -139,25 +138,25 @@ class DayTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather the rows of each partition, and cluster each file by the first column."""
-        grouped = group_for_writing(rows, *self.partition_by)
-        return grouped.sortWithinPartitions(*self.partition_by, rows.columns[0])
-
-    def _replace(self, rows: DataFrame, scope: Collection[Partition]) -> None:
+    def _write(self, rows: DataFrame, mode: str) -> set[Partition]:
+        """Write few files per partition, each clustered by the first column. Returns the partitions written."""
         self.declare(rows.schema)
-        previous = self._existing(scope)
         written = Observation()
         (
-            self._arrange(rows)
+            group_for_writing(rows, *self.partition_by)
+            .sortWithinPartitions(*self.partition_by, rows.columns[0])
             .observe(written, F.collect_set(F.struct(*self.partition_by)).alias("partitions"))
-            .write.mode("overwrite")
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by)
             .parquet(self.folder.path)
         )
+        return set(map(tuple, written.get["partitions"]))
+
+    def _replace(self, rows: DataFrame, scope: Collection[Partition]) -> None:
+        previous = self._existing(scope)
         # A dynamic overwrite passes over the partitions that receive no rows.
-        if previous and (vacated := previous - set(map(tuple, written.get["partitions"]))):
+        if vacated := previous - self._write(rows, "overwrite"):
             nothing = no_rows(self.spark, rows.schema).drop(*self.partition_by)
             paths = map(self._path_of, vacated)
             concurrently(self.spark, *(partial(nothing.write.parquet, path, "overwrite") for path in paths))

@@ -22,9 +22,7 @@ ALERT_RADIUS_KM = 60
 
 def _store_by_poll(table: DayTable, reports: DataFrame) -> set[date]:
     """Append the reports that have a poll, and return their days. Staging absorbs a repeated append."""
-    polled = with_dates(reports).where("poll_date IS NOT NULL")
-    table.append(polled)
-    return days_in(polled, "poll_date")
+    return {day for (day,) in table.append(with_dates(reports).where("poll_date IS NOT NULL"))}
 
 
 class HoldingStream(HorizonJob):

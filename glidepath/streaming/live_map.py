@@ -74,9 +74,9 @@ class ActiveCountStream(MessageJob):
         earliest_window = F.timestamp_seconds(F.unix_seconds("minute") - (length - utc.MINUTE))
         window_dates = F.array_distinct(F.array(utc.date_of(earliest_window), utc.date_of("minute")))
         dated = rows.withColumn("window_date", F.explode(window_dates))
-        days = days_in(dated, "window_date")
         airborne = F.max("airborne").alias("airborne")
-        self._sightings.append(dated.groupBy("icao24", "minute", "window_date").agg(airborne))
+        sightings = dated.groupBy("icao24", "minute", "window_date").agg(airborne)
+        days = {day for (day,) in self._sightings.append(sightings)}
 
         counts = (
             self._sightings.read(window_date=days)

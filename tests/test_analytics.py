@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from glidepath.analytics import airspace, congestion, estimates, holds, movements, queries, tracks, traffic
+from glidepath.analytics import airspace, arrivals, congestion, estimates, holds, movements, queries, tracks, traffic
 from glidepath.definitions import definition
 from glidepath.models.hourly import hourly_traffic
 from tests.brute_force import thinned
@@ -50,6 +50,23 @@ def test_a_landing_is_paired_with_the_very_next_movement_only(spark):
     ]
 
 
+def test_arrivals_are_timed_against_the_quick_ones_from_their_sector(spark):
+    def arrival(icao24: str, minutes: int, side: int = 1, from_km: int = 80) -> list[dict]:
+        landing = MIDNIGHT + minutes * MINUTE
+        path = [(MIDNIGHT - 60, from_km), (MIDNIGHT, 70), (landing - 60, 3), (landing, 0)]
+        return [report(second, icao24=icao24, on_ground=km == 0, **place(side * km)) for second, km in path]
+
+    flights = [arrival("a", 10), arrival("b", 10), arrival("held", 35), arrival("south", 20, side=-1)]
+    untimed = [arrival("local", 10, from_km=74), arrival("lost", 181)]
+    timed = arrivals.time_arrivals(staged_frame(spark, [row for flight in flights + untimed for row in flight]))
+    assert values(arrivals.with_extra_time(timed), "icao24", "entry_sector", "extra_seconds") == [
+        ("a", "N", 0),
+        ("b", "N", 0),
+        ("held", "N", 25 * MINUTE),
+        ("south", "S", 0),
+    ]
+
+
 def test_orbits_are_counted_across_midnight_and_missing_headings(spark):
     headings = [None if minute == 5 else float(-80 * minute % 360) for minute in range(11)]
     rows = [report(MIDNIGHT + (minute - 5) * MINUTE, true_track=heading) for minute, heading in enumerate(headings)]

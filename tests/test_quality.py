@@ -114,6 +114,13 @@ def test_the_funnel_counts_every_row_once_on_its_own_day(spark):
     assert values(funnel, *funnel.columns) == [(day(0), 6, 1, 1, 2, 1, 1, 0), (day(1), 1, 0, 0, 0, 0, 1, 1)]
 
 
+def test_receivers_are_credited_with_each_staged_report_once(spark):
+    lists = ["[1, 2]", "[1, 1, null]", "[]", "7", "[1", None]
+    rows = [report(sensors="[3]"), *(report(second, sensors=sensors) for second, sensors in enumerate(lists))]
+    rated = raw_audit.rate_receivers(raw_frame(spark, rows))
+    assert values(rated, "receiver", "report_count", "sole_reports") == [(1, 2, 1), (2, 1, 0)]
+
+
 def test_gaps_reach_across_days_without_polls(spark):
     polls = [(0, "a"), (600, "a"), (600, "a"), (600, "A"), (1201, None), (9 * DAY, "a")]
     gaps = raw_audit.find_feed_gaps(raw_frame(spark, [report(second, icao24=name) for second, name in polls]))
