@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.analytics.movements import with_movement
+from glidepath.analytics.tracks import TOP_SPEED
 from glidepath.functions.utc import HOUR
 from glidepath.models.staging import bearing_from_airport
 from glidepath.operators.sequences import with_previous
@@ -21,6 +22,13 @@ def _sector(settings: Settings) -> Column:
     return F.get(F.lit(list(SECTORS)), F.pmod(steps, len(SECTORS)).cast("int"))
 
 
+def _has_entered(ring_km: float) -> Column:
+    """Whether the aircraft has just flown into the ring. Jumping back from a bad position doesn't count."""
+    before, now = F.col("previous.distance_km"), F.col("distance_km")
+    seconds = F.col("poll_timestamp") - F.col("previous.poll_timestamp")
+    return ~F.col("on_ground") & (before > ring_km) & (now <= ring_km) & ((before - now) * 1000 <= seconds * TOP_SPEED)
+
+
 def time_arrivals(
     staged: DataFrame, ring_km: float = ENTRY_RING_KM, max_seconds: int = 3 * HOUR, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -28,12 +36,8 @@ def time_arrivals(
 
     Landings without a recent entry are left out, such as those of local flights that never left the ring.
     """
-    has_entered = ~F.col("on_ground") & (F.col("previous.distance_km") > ring_km) & (F.col("distance_km") <= ring_km)
-    events = (
-        with_movement(staged)
-        .withColumns({"event": F.coalesce("movement", F.when(has_entered, "entry")), "sector": _sector(settings)})
-        .where("event IS NOT NULL")
-    )
+    event = F.coalesce("movement", F.when(_has_entered(ring_km), "entry"))
+    events = with_movement(staged).withColumns({"event": event, "sector": _sector(settings)}).where("event IS NOT NULL")
     return (
         with_previous(events, ["icao24"], "poll_timestamp", max_seconds, ("event", "sector", "poll_timestamp"))
         .where("event = 'landing' AND previous.event = 'entry'")

@@ -20,7 +20,7 @@ def with_movement(staged: DataFrame) -> DataFrame:
     That is 'landing', 'takeoff' or null. `callsign` is the clean one, taken from the previous report if missing.
     """
     flagged = polled(staged).where("on_ground IS NOT NULL")
-    carried = ("on_ground", "distance_km", "callsign_clean")
+    carried = ("poll_timestamp", "on_ground", "distance_km", "callsign_clean")
     has_landed = F.col("on_ground")
     ground_km = F.when(has_landed, F.col("distance_km")).otherwise(F.col("previous.distance_km"))
     is_movement = (has_landed != F.col("previous.on_ground")) & (ground_km <= AIRFIELD_KM)

@@ -8,6 +8,8 @@ WITH entries AS (
     WINDOW flight AS (PARTITION BY icao24 ORDER BY poll_timestamp)
     QUALIFY NOT on_ground AND distance_km <= 74.08 AND lag(distance_km) OVER flight > 74.08
         AND poll_timestamp - lag(poll_timestamp) OVER flight <= 300
+        AND (lag(distance_km) OVER flight - distance_km) * 1000
+            <= (poll_timestamp - lag(poll_timestamp) OVER flight) * 400
 ), timed AS (
     SELECT icao24, movement_at AS landed_at, callsign, lag(movement_at) OVER flight AS entered_at,
         ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][1 + floor(lag(bearing) OVER flight / 45 + 8.5)::INT % 8]

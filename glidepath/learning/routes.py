@@ -25,7 +25,6 @@ from glidepath.operators.rows import literal_rows
 from glidepath.operators.sequences import first_known, last_known
 from glidepath.session import concurrently
 from glidepath.settings import DEFAULTS, Settings
-from glidepath.storage.scratch import checkpoint
 
 KINDS = ("arrival", "departure")
 RINGS_KM = tuple(pairwise((12, 25, 45, 75, 120)))

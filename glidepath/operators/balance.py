@@ -1,6 +1,7 @@
 """Sharing work evenly among tasks, from a minute's batch to all of history."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Input of this size fits one task, whatever its skew.
 SMALL_INPUT_BYTES = 32 * 2**20
@@ -29,5 +30,6 @@ def group_for_writing(rows: DataFrame, *folders: str) -> DataFrame:
     every file in turn, so a small input gets a fixed number of tasks instead.
     """
     if _input_bytes(rows) <= SMALL_INPUT_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+        # By the plain columns, Spark would skip this step after a window over them, and merge the tasks anyway.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*folders))
     return rows.hint("rebalance", *folders)

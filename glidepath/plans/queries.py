@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from glidepath.functions import utc
 from glidepath.models import COUNTRIES, HOLDING, HOURLY
-from glidepath.models.daily import daily_totals
+from glidepath.models.daily import daily_models, daily_totals
 from glidepath.models.staging import stage
 from glidepath.operators.rows import literal_rows, with_optional
 from glidepath.plans.deployment import Deployment
@@ -129,7 +129,7 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     concurrently(
         spark,
         lambda: raw.append(with_dates(capture.raw())),
-        lambda: results.rebuild(spill(daily_totals(stage(capture.raw())))),
+        lambda: results.rebuild(daily_models(spill(daily_totals(stage(capture.raw()))))),
     )
     with cached(usable_reports(decode_messages(capture.messages()))) as reports:
         apply_increment(reports, raw, results)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.functions import utc
+from glidepath.functions.numbers import sum_or_zero
 from glidepath.operators.rows import with_optional
 from glidepath.session import concurrently
 from glidepath.sources.lake import Lake, folder_start, with_folders
@@ -14,6 +15,15 @@ from glidepath.storage.tables import DayTable
 
 ROWS_PER_FILE = 5_000_000
 
+_REFILED = "_refiled.json"
+
+
+def _claim(target: Lake) -> None:
+    """Mark a new lake as refiled. Any other lake is refused, the one that is being read included."""
+    if target.folder.count("*") and not target.folder.count(_REFILED):
+        raise FileExistsError(f"{target.folder.path} holds a lake that was not made by refiling")
+    target.folder.write_note(_REFILED, True)
+
 
 def refile(scanned: DataFrame, target: Lake, quarantine: DayTable, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the rows of a lake scan to another lake, each under its own hour, noting its `source_object`.
@@ -21,6 +31,7 @@ def refile(scanned: DataFrame, target: Lake, quarantine: DayTable, rows_per_file
     An hour gets as many files as its rows need, but never more than they came from. Rows without a readable
     time go to the quarantine. The old lake is only read, and a second run gives the same contents.
     """
+    _claim(target)
     timed = scanned.where("status != 'bad_time'").withColumn("lake_hour", utc.floor_to("ingested_at", utc.HOUR))
     files = F.least(F.ceil(F.count("*") / rows_per_file), F.count_distinct("object_name"))
     busy_hours = spill(timed.groupBy("lake_hour").agg(files.alias("files")).where("files > 1"))
@@ -41,18 +52,17 @@ def describe_refiled(lake: Lake) -> DataFrame:
     """Per hour folder of a refiled lake: its rows, how many came from other folders, and its files."""
     origin = folder_start(F.col("source_object"))
     lake_hour = F.timestamp_seconds((F.unix_date("folder_date") * 24 + F.col("folder_hour")) * utc.HOUR)
-    rows = F.col("count")
+    has_moved = origin != F.col("lake_hour")
+    has_changed_day = utc.date_of(origin) != utc.date_of("lake_hour")
     return (
         with_optional(lake.scan(), "source_object", "string")
         .groupBy(lake_hour.alias("lake_hour"), "source_object", "object_name")
         .count()
         .groupBy("lake_hour")
         .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(origin != F.col("lake_hour"), rows).otherwise(0)).alias("moved_in"),
-            F.sum(F.when(utc.date_of(origin) != utc.date_of("lake_hour"), rows).otherwise(0)).alias(
-                "moved_across_days"
-            ),
+            F.sum("count").alias("row_count"),
+            sum_or_zero(F.when(has_moved, F.col("count"))).alias("moved_in"),
+            sum_or_zero(F.when(has_changed_day, F.col("count"))).alias("moved_across_days"),
             F.count_distinct("source_object").alias("source_files"),
             F.count_distinct("object_name").alias("files_written"),
         )

@@ -20,6 +20,7 @@ Day = date | None
 Partition = tuple[Day, ...]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_SCHEMAS = "_schemas"
 
 
 def days_in(rows: DataFrame, column: str) -> set[Day]:
@@ -46,7 +47,7 @@ class DayTable:
         self.folder = folder
         self.spark = folder.spark
         self.partition_by = partition_by
-        self._schemas = folder / "_schemas"
+        self._schemas = folder / _SCHEMAS
         self._pending = folder / "_pending"
 
     def schema(self) -> StructType | None:
@@ -55,8 +56,13 @@ class DayTable:
         return next((StructType.fromJson(note) for note in notes if note), None)
 
     def declare(self, schema: StructType) -> None:
-        """Create the table with these columns, or add those that it lacks."""
+        """Create the table with these columns, or add those that it lacks.
+
+        A folder that holds anything else is refused, so a replacement can only ever hit the table's own files.
+        """
         known = self.schema()
+        if known is None and set(self.folder.find("*")) - {_SCHEMAS}:
+            raise FileExistsError(f"{self.folder.path} holds files that were not written as this table")
         widened = widen(known or StructType(), schema)
         if widened != known:
             self._schemas.write_note(f"{self._schemas.count('*.json'):06d}.json", widened.jsonValue())

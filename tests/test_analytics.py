@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import chain
 
 import pytest
 
@@ -58,7 +59,8 @@ def test_arrivals_are_timed_against_the_quick_ones_from_their_sector(spark):
 
     flights = [arrival("a", 10), arrival("b", 10), arrival("held", 35), arrival("south", 20, side=-1)]
     untimed = [arrival("local", 10, from_km=74), arrival("lost", 181)]
-    timed = arrivals.time_arrivals(staged_frame(spark, [row for flight in flights + untimed for row in flight]))
+    glitch = [report(MIDNIGHT + 60, icao24="held", **place(4000)), report(MIDNIGHT + 120, icao24="held")]
+    timed = arrivals.time_arrivals(staged_frame(spark, chain(*flights, *untimed, glitch)))
     assert values(arrivals.with_extra_time(timed), "icao24", "entry_sector", "extra_seconds") == [
         ("a", "N", 0),
         ("b", "N", 0),

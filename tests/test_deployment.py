@@ -106,7 +106,7 @@ def test_a_lake_is_backfilled_checked_refiled_and_listed_for_expiry(spark, comma
     assert command("refile", folder.path, refiled)[0] == 0
     assert command("expired", folder.path, "--keep-days=0", "--output", due)[0] == 0
     assert Lake(folder / "refiled").read().count() == 3 and spark.read.parquet(due).count() == 2
-    with pytest.raises(SystemExit, match="another"):
+    with pytest.raises(FileExistsError):
         command("refile", folder.path, f"{lake.bucket.path}/")
     assert data_files(lake.bucket) == files
 

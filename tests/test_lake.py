@@ -13,7 +13,7 @@ from glidepath.sources.lake import Lake, LakeExport
 from glidepath.sources.raw import raw_table, with_dates
 from glidepath.storage.tables import DayTable
 from tests.builders import DAY, HOUR, MIDNIGHT, at, day, frame, lake_frame, lake_row, raw_frame, report
-from tests.compare import assert_same_rows, data_files, records, values
+from tests.compare import assert_same_rows, records, values
 
 FOLDER = "raw/aircraft_states/year=2025/month=03/day=01/hour=12"
 
@@ -59,7 +59,8 @@ def test_rows_are_normalised_and_checked_against_their_folders_day(spark):
 
 
 def test_a_stored_lake_scans_like_its_export_and_opens_only_the_wanted_days(spark, lake):
-    exported = export(spark, [lake_row(report(second), filed=second + 60) for second in (0, MIDNIGHT - 1, DAY, 9 * DAY)])
+    seconds = (0, MIDNIGHT - 1, DAY, 9 * DAY)
+    exported = export(spark, [lake_row(report(second), filed=second + 60) for second in seconds])
     exported.restore(lake)
     Path(lake.bucket.path, FOLDER, "upload.parquet.tmp").write_text("unfinished")
     for days in (None, [day(0), day(1), day(5)], [day(5)]):
@@ -115,9 +116,9 @@ def test_a_busy_hour_is_refiled_by_several_tasks(spark, folder, lake):
 
 
 def test_retention_goes_by_creation_and_only_lists_until_told_otherwise(spark):
-    ages = {"ancient": 200 * DAY, "due": 90 * DAY, "nearly_due": 90 * DAY - 0.000001, "marker": 95 * DAY, "future": -DAY}
+    ages = {"ancient": 200 * DAY, "due": 90 * DAY, "not_yet": 90 * DAY - 0.000001, "marker": 95 * DAY, "future": -DAY}
     listing = frame(spark, [(name, at(-age), 10) for name, age in ages.items()], LISTING_SCHEMA)
-    names = ["ancient", "due", "due", "future", "nearly_due", "unlisted"]
+    names = ["ancient", "due", "due", "future", "not_yet", "unlisted"]
     copy = LakeCopy(lake_frame(spark, [lake_row(report(), object_name=name) for name in names]), listing)
 
     assert values(judge_objects(listing, at(0)), "age_days") == [0, 89, 90, 95, 200]

@@ -22,7 +22,7 @@ def failures(results) -> list[tuple]:
 
 def test_each_kind_of_check_counts_its_own_way(spark):
     rows = frame(spark, [(text,) for text in (None, None, "", "a", "a", "b", "b", "b", "c")], "text string")
-    checks = [Check("t", "text", "not_null"), Check("t", "text", "unique"), Check("t", "text", "accepted_values", ("a",))]
+    checks = [Check("t", "text", kind, accepted=("a",)) for kind in ("not_null", "unique", "accepted_values")]
     assert count_failures({"t": rows}, checks) == dict(zip(checks, [2, 2, 3]))
     assert count_failures({"t": rows.limit(0)}, checks) == dict.fromkeys(checks, 0)
 
@@ -124,7 +124,10 @@ def test_receivers_are_credited_with_each_staged_report_once(spark):
 def test_gaps_reach_across_days_without_polls(spark):
     polls = [(0, "a"), (600, "a"), (600, "a"), (600, "A"), (1201, None), (9 * DAY, "a")]
     gaps = raw_audit.find_feed_gaps(raw_frame(spark, [report(second, icao24=name) for second, name in polls]))
-    assert values(gaps, *gaps.columns) == [(at(600), at(1201), 601, 2, 0), (at(1201), at(9 * DAY), 9 * DAY - 1201, 0, 1)]
+    assert values(gaps, *gaps.columns) == [
+        (at(600), at(1201), 601, 2, 0),
+        (at(1201), at(9 * DAY), 9 * DAY - 1201, 0, 1),
+    ]
 
 
 def test_lag_counts_each_message_once(spark):

@@ -80,6 +80,14 @@ def test_a_missing_table_and_an_unknown_partition_column_are_errors(folder, tabl
         table.read(month=[day(0)])
 
 
+def test_a_folder_with_other_data_is_never_taken_over(spark, folder):
+    frame(spark, ROWS, COLUMNS).write.partitionBy("day").parquet((folder / "theirs").path)
+    files = data_files(folder)
+    with pytest.raises(FileExistsError):
+        DayTable(folder / "theirs", "day").replace_all(frame(spark, ROWS[:1], COLUMNS))
+    assert data_files(folder) == files
+
+
 def test_a_folder_that_spark_would_read_as_a_pattern_is_refused(folder):
     with pytest.raises(ValueError, match="pattern"):
         DayTable(folder / "with [brackets]", "day")
