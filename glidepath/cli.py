@@ -158,8 +158,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("glidepath").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or start_session(options={"spark.sql.session.timeZone": "UTC"})
     try:
-        result = args.run(start_session(), args)
+        result = args.run(spark, args)
     except DataQualityError as failure:
         print(failure, file=sys.stderr)
         result = RunReport(checks=failure.results)
