@@ -43,10 +43,13 @@ def folder(spark, tmp_path) -> Folder:
 
 @pytest.fixture
 def many_tasks(spark):
-    """Keep Spark from merging a small shuffle into one task, so that rows are spread as on a cluster."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    """Keep Spark from merging small shuffles and broadcasting small tables, so that it plans as on a cluster."""
+    options = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in options.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name in options:
+        spark.conf.unset(name)
 
 
 class Stopped(Exception):
