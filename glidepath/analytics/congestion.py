@@ -3,29 +3,34 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glidepath.functions.utc import HOUR
+from glidepath.analytics.holds import hold_spans
+from glidepath.functions.aviation import traffic_period
+from glidepath.functions.utc import HOUR, floor_to, hour_of
+from glidepath.models.holding import is_holding
+from glidepath.models.staging import is_near_airport
 from glidepath.operators.components import with_components
 from glidepath.operators.encounters import count_encounters, link_encounters
-from glidepath.storage.scratch import checkpoint
+from glidepath.settings import DEFAULTS, Settings
+from glidepath.storage.scratch import checkpoint, spill
 
 # Sessions at the same time share a stack if their centres are this close, and a level within this height.
 STACK_RADIUS_KM = 15
 LEVEL_HEIGHT_M = 150
 
 
-def holding_by_hour(hourly: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each traffic hour with the sessions in it, their seconds of holding, and the most at one instant.
+def _queues_by_hour(spans: DataFrame) -> DataFrame:
+    """Per hour, the spans that overlap it, their seconds within it, and the most at one instant.
 
-    A session is shared out among its hours. The queue is a running sum over the seconds of one hour, after
-    the arrivals and departures of each second have been added up.
+    The queue is a running sum over the seconds of one hour, after the arrivals and departures of each second
+    have been added up.
     """
-    start, end, hour = F.unix_seconds("session_start"), F.unix_seconds("session_end"), F.col("hour")
+    start, end, hour = F.col("start"), F.col("end"), F.col("hour")
     changes = F.array(
         F.struct(F.greatest(start - hour * HOUR, F.lit(0)).alias("second"), F.lit(1).alias("change")),
         F.struct(F.least(end - hour * HOUR, F.lit(HOUR)).alias("second"), F.lit(-1).alias("change")),
     )
-    queues = (
-        sessions.where(start < end)
+    return (
+        spans.where(start < end)
         .withColumn("hour", F.explode(F.sequence(F.floor(start / HOUR), F.floor((end - 1) / HOUR))))
         .select(hour, F.inline(changes))
         .groupBy(hour, "second")
@@ -38,9 +43,24 @@ def holding_by_hour(hourly: DataFrame, sessions: DataFrame) -> DataFrame:
             F.sum(-F.col("net") * F.col("second")).alias("hold_seconds"),
             F.max("queue").alias("max_concurrent"),
         )
+        .drop("hour")
+    )
+
+
+def holding_by_hour(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each traffic hour with the sessions in it, their seconds of holding, and the most at one instant.
+
+    Staging is read once, into one row per aircraft and hour plus one for each poll in which it held.
+    """
+    hour = floor_to("ingested_at", HOUR).alias("traffic_hour")
+    holding_poll = F.when(is_holding(settings), F.unix_seconds("polled_at_ts")).alias("poll_timestamp")
+    seen = spill(staged.where(is_near_airport(settings)).select(hour, "icao24", holding_poll).distinct())
+    traffic = seen.groupBy("traffic_hour").agg(
+        traffic_period(hour_of("traffic_hour")).alias("traffic_period"),
+        F.count_distinct("icao24").alias("unique_aircraft_count"),
     )
-    traffic = hourly.select("traffic_hour", "traffic_period", "unique_aircraft_count")
-    return traffic.join(queues.drop("hour"), "traffic_hour", "left").fillna(0)
+    queues = _queues_by_hour(hold_spans(seen.where("poll_timestamp IS NOT NULL"), settings))
+    return traffic.join(queues, "traffic_hour", "left").fillna(0)
 
 
 def _as_stays(sessions: DataFrame) -> DataFrame:

@@ -80,6 +80,18 @@ def holding_sessions(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return join_pieces(hold_pieces(staged, settings), settings)
 
 
+def hold_spans(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The `start` and `end` of each session in epoch seconds, from the keys of the holding reports alone."""
+    runs = hold_runs(settings)
+    spans = runs.merge(
+        runs.link(runs.pieces(runs.cut(polls), F.count("*").alias("reports"))),
+        F.min("piece_start").alias("start"),
+        F.max("piece_end").alias("end"),
+        F.sum("reports").alias("reports"),
+    )
+    return spans.where(F.col("reports") >= settings.min_holding_reports)
+
+
 def holds_by_track(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The `hold_minutes` and `longest_hold` of each track that held, from `track_points` of `HOLD_INPUTS`."""
     sessions = join_pieces(hold_pieces(points, settings, TRACK_KEY), settings, TRACK_KEY)

@@ -117,7 +117,7 @@ def daily_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holding_by_traffic_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's holding time and deepest queue, beside its traffic."""
-    return congestion.holding_by_hour(hourly_traffic(spark, data_dir), holding_sessions(spark, data_dir))
+    return congestion.holding_by_hour(staged_states(spark, data_dir))
 
 
 def holding_stacks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ class Runs:
 
     A piece is the part of a run within one slab. Use the four steps in order: `cut` rows into pieces,
     aggregate the `pieces`, `link` them into runs and `merge` those. Expressions over `in_piece` fit after
-    the first step and over `in_run` after the third. All of it takes two shuffles.
+    the first step and over `in_run` after the third. All of it takes two shuffles. To keep the rows
+    themselves, use `label` instead.
     """
 
     key: tuple[str, ...]
@@ -97,15 +98,10 @@ class Runs:
         """The rows of a piece in time order."""
         return Window.partitionBy(*self.key, "slab", "piece_start").orderBy(self.time)
 
-    @property
-    def whole_run(self) -> WindowSpec:
-        """All pieces of a run."""
-        return Window.partitionBy(*self.key, "_lane", "run_start")
-
     @property
     def in_run(self) -> WindowSpec:
         """The pieces of a run in time order."""
-        return self.whole_run.orderBy("piece_start")
+        return Window.partitionBy(*self.key, "_lane", "run_start").orderBy("piece_start")
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add each row's `slab`, counted in days since 1970, and its `piece_start`."""

@@ -36,10 +36,11 @@ def _unpack(text: Column, element: Column) -> Column:
     def is_array(path: str) -> Column:
         return F.to_json(F.try_variant_get(element, path, "variant")).startswith("[")
 
-    def unless_false_list(value: Column, position: Column) -> Column:
-        return F.when((position != _POSITION_OF["sensors"]) | is_array(f"$[{_POSITION_OF['sensors']}]"), value)
+    def drop_sensors_unless_array(value: Column, position: Column) -> Column:
+        sensors = _POSITION_OF["sensors"]
+        return F.when((position != sensors) | is_array(f"$[{sensors}]"), value)
 
-    return F.when(is_array("$"), F.transform(F.from_json(text, "array<string>"), unless_false_list))
+    return F.when(is_array("$"), F.transform(F.from_json(text, "array<string>"), drop_sensors_unless_array))
 
 
 @cache

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glidepath.operators.balance import group_for_writing
-from glidepath.operators.rows import no_rows, not_matching
+from glidepath.operators.rows import no_rows, not_matching, stack
 from glidepath.schemas import widen
 from glidepath.session import concurrently
 from glidepath.storage.folders import Folder
@@ -114,10 +114,11 @@ class DayTable:
         """Put rows in place of stored rows with their key, given all partitions that gain or lose one."""
         self.declare(rows.schema)
         self.recover()
-        if partitions:
-            stored = self._read([self._path_of(partition) for partition in self._existing(partitions)])
-            merged = not_matching(stored, rows, key).unionByName(rows, allowMissingColumns=True)
-            self.rewrite(merged, partitions)
+        if existing := self._existing(partitions):
+            stored = self._read([self._path_of(partition) for partition in existing])
+            self.rewrite(stack([not_matching(stored, rows, key), rows]), partitions)
+        elif partitions:
+            self._write(rows, "overwrite")
 
     def _pattern(self, days: dict[str, Collection[Day]]) -> str:
         if unknown := days.keys() - set(self.partition_by):

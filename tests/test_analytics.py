@@ -88,7 +88,7 @@ def test_holds_that_touch_share_a_stack_and_chain_into_an_episode(spark):
     stacks = values(congestion.measure_stacks(sessions), "icao24", "neighbour_count", "ahead_count", "same_level_count")
     assert stacks == [("a", 1, 0, 1), ("b", 2, 1, 1), ("c", 1, 1, 0), ("far", 0, 0, 0)]
     assert values(congestion.find_episodes(sessions), "first_icao24", "total_hold_minutes") == [("a", 40), ("far", 5)]
-    by_hour = congestion.holding_by_hour(hourly_traffic(staged), sessions)
+    by_hour = congestion.holding_by_hour(staged)
     assert values(by_hour, "session_count", "hold_seconds", "max_concurrent") == [(1, 600, 1), (4, 2100, 2)]
 
 
