@@ -38,18 +38,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _through_table(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(folder.path)
+def _through_table(rows: DataFrame, folder: Folder, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder.path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def spill(rows: DataFrame) -> DataFrame:
+def spill(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `checkpoint`, but through a Parquet table.
 
     Readers of the result scan only the columns they need, and Spark knows its true size: a join broadcasts
     it when it is under the session's threshold and shuffles it otherwise.
     """
-    return _through_table(rows, new_folder(rows.sparkSession, "spill"))
+    return _through_table(rows, new_folder(rows.sparkSession, "spill"), compression)
 
 
 @contextmanager
