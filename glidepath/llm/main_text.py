@@ -39,7 +39,7 @@ _PRIOR_SHARES = {
     markup.INSET: 0.9,
     markup.FURNITURE: 0.1,
     _INLINE: 0.97,
-    "a": 0.85,
+    "a": 0.7,
     "section": 0.8,
     "article": 0.001,
     "main": 0.001,

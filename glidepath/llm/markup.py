@@ -97,7 +97,15 @@ class _Page:
     def add_text(self, source: str) -> None:
         if source:
             text = unescape(_LONG_NUMBER.sub(r"&#\1", source)) if "&" in source else source
-            self.tokens.append(Token(LINK_WORDS if self._open_names["a"] else WORDS, _count_words(text), text))
+            is_link = self._open_names["a"] and not self._in_prose()
+            self.tokens.append(Token(LINK_WORDS if is_link else WORDS, _count_words(text), text))
+
+    def _in_prose(self) -> bool:
+        """A link in a paragraph of the article is part of a sentence, and counts as any inline element does."""
+        return bool(self._open_names["p"] and (self._open_names["article"] or self._open_names["main"]))
+
+    def _add_tag(self, name: str) -> None:
+        self.tokens.append(Token("span" if name == "a" and self._in_prose() else name, text=" " * (name == "br")))
 
     def start(self, name: str, attributes: str) -> None:
         enclosing = self._open[self._open[-1].block]
@@ -111,14 +119,14 @@ class _Page:
             block = len(self._open) if name in BLOCKS else self._open[-1].block
             self._open.append(_Element(name, len(self.tokens), _is_furniture(name, attributes, in_article), block))
             self._open_names[name] += 1
-        self.tokens.append(Token(name, text=" " if name == "br" else ""))
+        self._add_tag(name)
 
     def end(self, name: str) -> None:
         depth = len(self._open)
         if self._open_names[name]:
             depth = next(depth for depth in reversed(range(depth)) if self._open[depth].name == name)
         self.close_from(depth + 1)
-        self.tokens.append(Token(name))
+        self._add_tag(name)
         self.close_from(depth)
 
     def close_from(self, depth: int) -> None:
