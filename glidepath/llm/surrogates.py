@@ -4,7 +4,7 @@
 2. Mentions are reduced to entities, so that every spelling of one, in any document, gets the same surrogate.
 3. Each entity draws a surrogate by an HMAC of itself. A draw is rejected if it is a real entity of the corpus or
    another entity's surrogate, and the losers draw again. So different entities stay different.
-4. Each mention is written anew in its own format.
+4. Each mention is written anew in its own format. Only the documents that have one are shuffled for that.
 
 This is pseudonymisation. Whoever holds the key can test guesses, and the intermediate tables in the shared folder
 hold the entities, so protect both like the input.
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.llm import names
-from glidepath.llm.columns import column_of, columns_of, fingerprint
 from glidepath.llm.identifiers import IDENTIFIERS, Identifier, weave
 from glidepath.llm.names import SCRIPTS, Script
 from glidepath.operators.rows import evaluate_once, latest
@@ -50,16 +49,18 @@ def _mention_pattern(people: Column) -> Column:
     return F.concat(F.lit(r"(?:(?<![\p{L}\p{N}])|(?=[+(]))(?:"), choices, F.lit(r")(?![\p{L}\p{N}])"))
 
 
-def find_mentions(documents: DataFrame, scripts: Sequence[Script] = SCRIPTS) -> DataFrame:
-    """For rows of `key` and `text`, each distinct key's mentions: `place`, `kind`, `lead`, `body` and `value`.
+def _scan(rows: DataFrame, text: str, scripts: Sequence[Script]) -> DataFrame:
+    """Add the `people` and the `mentions` of each text, and a `key` that is unique where there are any."""
+    with_people = evaluate_once(rows, "people", names.name_words(F.col(text), scripts))
+    found = evaluate_once(with_people, "mentions", F.regexp_extract_all(text, _mention_pattern(F.col("people")), 0))
+    return found.withColumn("key", F.when(F.size("mentions") > 0, F.monotonically_increasing_id()))
 
-    A mention is its lead and its body. The value is null if the body fails its checksum. Words of names have a
-    `role`, and a document's first mention holds the `people` that its pattern was made from.
-    """
-    with_people = evaluate_once(documents, "people", names.name_words(F.col("text"), scripts))
-    found = evaluate_once(with_people, "mentions", F.regexp_extract_all("text", _mention_pattern(F.col("people")), 0))
-    found = found.where("size(mentions) > 0").select("key", "people", "mentions").distinct()
 
+def _parse_mentions(found: DataFrame) -> DataFrame:
+    """One row per mention: its `key`, `place`, `kind`, `lead`, `body`, `value` and, in a name, `role`.
+
+    A mention is its lead followed by its body. The value is null if the body fails its checksum.
+    """
     mention, kind = F.col("mention"), F.col("kind")
     kinds = [F.when(mention.rlike(f"^(?:{identifier.pattern})$"), identifier.name) for identifier in IDENTIFIERS]
     lead = _by_kind(kind, lambda identifier: F.regexp_extract(mention, f"^{identifier.lead}", 0), F.lit(""))
@@ -71,8 +72,7 @@ def find_mentions(documents: DataFrame, scripts: Sequence[Script] = SCRIPTS) ->
         .withColumn("lead", lead)
         .withColumn("body", F.substr(mention, F.length("lead") + 1))
         .withColumns({"value": value, "role": F.when(kind == _NAME, F.array_min(roles))})
-        .withColumn("people", F.when(F.col("place") == 0, F.col("people")))
-        .drop("mention")
+        .drop("mention", "people")
     )
 
 
@@ -117,7 +117,6 @@ def replace_personal_data(
     documents: DataFrame,
     key: bytes | None = None,
     scripts: Sequence[Script] = SCRIPTS,
-    doc_id: str = "doc_id",
     text: str = "text",
     count_as: str | None = None,
 ) -> DataFrame:
@@ -130,10 +129,10 @@ def replace_personal_data(
     Texts are read whole, however long. One that is null, empty or without mentions stays as it is. Rows without an
     id and repeated rows are treated like any other. Only `count_as` replaces a column of its name.
     """
-    original = column_of(documents, text)
-    # With the id in the key, the copies of one text spread over all tasks.
-    row_key = fingerprint(column_of(documents, doc_id), original)
-    mentions = spill(find_mentions(documents.select(row_key, original).toDF("key", "text"), scripts))
+    # Under names of their own, the given columns cannot clash with those that are added on the way.
+    stored = {name: f"given_{index}" for index, name in enumerate(documents.columns)}
+    scanned = spill(_scan(documents.toDF(*stored.values()), stored[text], scripts))
+    mentions = spill(_parse_mentions(scanned))
     real = mentions.where("value IS NOT NULL")
     entities = spill(real.groupBy(*_ENTITY).agg(F.min("role").alias("role")))
     key = key or documents.sparkSession.conf.get(KEY_SETTING, "").encode() or _key_from(entities)
@@ -144,16 +143,12 @@ def replace_personal_data(
     body, surrogate = F.col("body"), F.col("surrogate")
     rendered = _by_kind(F.col("kind"), methodcaller("render", body, surrogate), names.cased_like(body, surrogate))
     written = F.concat("lead", F.when(surrogate.isNull(), body).otherwise(rendered))
-    changes = spill(
-        resolved.groupBy("key").agg(
-            F.sort_array(F.collect_list(F.struct("place", written.alias("text"))))["text"].alias("mentions"),
-            F.first("people", ignorenulls=True).alias("people"),
-            F.count(surrogate).alias("replaced"),
-        )
-    )
-    rewritten = weave(F.split(original, _mention_pattern(changes["people"])), changes["mentions"])
-    columns = columns_of(documents, {text: F.when(changes["replaced"] > 0, rewritten).otherwise(original)})
-    if count_as:
-        columns = [column for name, column in zip(documents.columns, columns) if name.lower() != count_as.lower()]
-        columns.append(F.coalesce(changes["replaced"], F.lit(0)).alias(count_as))
-    return documents.join(changes, row_key == changes["key"], "left").select(*columns)
+    in_order = F.sort_array(F.collect_list(F.struct("place", written.alias("text"))))["text"]
+    changes = resolved.groupBy("key").agg(in_order.alias("written"), F.count(surrogate).alias("replaced"))
+    rewritten = weave(F.split(stored[text], _mention_pattern(F.col("people"))), F.col("written"))
+    changed = scanned.join(changes, "key").withColumn(stored[text], rewritten)
+    unchanged = scanned.where("key IS NULL").withColumn("replaced", F.lit(0).cast("bigint"))
+
+    result = {name: column for name, column in stored.items() if name.lower() != (count_as or "").lower()}
+    result |= {count_as: "replaced"} if count_as else {}
+    return unchanged.select(*result.values()).union(changed.select(*result.values())).toDF(*result)
