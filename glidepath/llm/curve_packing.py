@@ -25,6 +25,8 @@ SEQUENCE_LENGTH = 1024
 _KEY_BITS = 36
 _TIE_BITS = 16
 
+_TOKENS_PER_WEIGHT = 1024
+
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """The distance along the Hilbert curve of each row of grid coordinates below `2 ** bits`.
@@ -82,7 +84,9 @@ def _along_curve(encoded: DataFrame) -> DataFrame:
     count = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.shiftleft("hilbert_key", _TIE_BITS) + F.pmod(F.xxhash64("doc_id"), F.lit(2**_TIE_BITS))
     placed = encoded.withColumn("place", place.cast("double"))
-    cuts = set(placed.approxQuantile("place", [(index + 1) / count for index in range(count)], 0.1 / count)[:-1])
+    # Long documents lie close together on the curve, so the ranges are balanced by tokens and not by documents.
+    weighted = placed.select(F.explode(F.expr(f"array_repeat(place, int(doc_tokens div {_TOKENS_PER_WEIGHT}) + 1)")))
+    cuts = set(weighted.approxQuantile("col", [(index + 1) / count for index in range(count)], 0.1 / count)[:-1])
     splits = [-math.inf, *sorted(cuts or {0.0}), math.inf]
     ranged = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(placed)
     ranged = ranged.withColumn("range", F.col("range").cast("int"))
