@@ -19,6 +19,8 @@ def start_session(master: str | None = None, options: Mapping[str, str] | None =
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A refresh compiles more than the default 100 classes, and would compile them anew for every batch.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Opening a file costs more than filling it with a quiet hour, so small writes should use all cores too.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
         .config(map=dict(options or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -10,7 +10,6 @@ from glidepath.functions import utc
 from glidepath.functions.coercion import coerce, coerced_object, json_object
 from glidepath.functions.numbers import finite
 from glidepath.functions.text import empty_to_null
-from glidepath.operators.balance import spread_for_parsing
 from glidepath.operators.rows import evaluate_once
 from glidepath.schemas import REPORT_FIELDS, SOURCE_POSITION
 
@@ -53,7 +52,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The status is 'bad_json' unless the value is one complete JSON object, 'bad_time' if that object has no
     readable `ingested_at`, and otherwise 'ok'. No message is dropped.
     """
-    parsed = evaluate_once(spread_for_parsing(messages), "report", _report())
+    parsed = evaluate_once(messages, "report", _report())
     stamped = evaluate_once(parsed, "stamp", utc.parse_iso(F.col("report.ingested_at")))
     return stamped.select(*messages.columns, *_decoded_columns())
 
@@ -97,5 +96,5 @@ def count_coercion_losses(messages: DataFrame) -> DataFrame:
                 )
             )
     texts = json_object(F.col("msg_value"), dict.fromkeys(REPORT_FIELDS, StringType()))
-    readable = evaluate_once(spread_for_parsing(messages), "texts", texts).where("texts IS NOT NULL")
+    readable = evaluate_once(messages, "texts", texts).where("texts IS NOT NULL")
     return readable.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))

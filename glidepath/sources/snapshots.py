@@ -12,7 +12,6 @@ from pyspark.sql.types import ArrayType, StringType
 from glidepath.functions.coercion import coerce, json_object, let
 from glidepath.functions.numbers import sum_or_zero
 from glidepath.functions.text import trim_white_space
-from glidepath.operators.balance import spread_for_parsing
 from glidepath.operators.rows import evaluate_once
 from glidepath.schemas import VECTOR_FIELDS
 from glidepath.settings import PROBE_BOX, Box
@@ -58,7 +57,7 @@ def _vectors() -> Column:
 
 
 def _with_vectors(snapshots: DataFrame) -> DataFrame:
-    return evaluate_once(spread_for_parsing(snapshots), "vectors", _vectors())
+    return evaluate_once(snapshots, "vectors", _vectors())
 
 
 def _count(vectors: Column) -> Column:

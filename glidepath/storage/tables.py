@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from glidepath.operators.balance import group_for_writing
 from glidepath.operators.rows import no_rows, not_matching, stack
 from glidepath.schemas import widen
 from glidepath.session import concurrently
@@ -150,7 +149,7 @@ class DayTable:
         self.declare(rows.schema)
         written = Observation()
         (
-            group_for_writing(rows, *self.partition_by)
+            rows.hint("rebalance", *self.partition_by)
             .sortWithinPartitions(*self.partition_by, rows.columns[0])
             .observe(written, F.collect_set(F.struct(*self.partition_by)).alias("partitions"))
             .write.mode(mode)
