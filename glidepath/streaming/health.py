@@ -12,19 +12,17 @@ from glidepath.streaming.job import MessageJob
 
 LATE_AFTER_SECONDS = 600
 
-# The log stamps `appended_at` itself, so only a lagging partition can be behind, and none can lag longer
-# than the log keeps its messages.
-LOG_RETENTION = "7 days"
-
 
 class FeedHealthStream(MessageJob):
-    """Keeps one row of counts per hour of arrival. Spark's state holds the hours that can still change."""
+    """Keeps one row of counts per hour of arrival, in whatever order the messages are read.
+
+    There is no watermark, so no message is ever too late. The state grows by 24 rows a day.
+    """
 
     output_mode = "update"
 
-    def __init__(self, folder: Folder, settings: Settings = DEFAULTS, log_retention: str = LOG_RETENTION):
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
-        self.log_retention = log_retention
         self._hours = DayTable(folder / "hours", "arrival_date")
 
     def transform(self, decoded: DataFrame) -> DataFrame:
@@ -32,8 +30,7 @@ class FeedHealthStream(MessageJob):
         delay = utc.micros_between("ingested_at", "appended_at")
         return (
             decoded.select("appended_at", "ingested_at", "status", "icao24", "latitude", "longitude")
-            .withWatermark("appended_at", self.log_retention)
-            .groupBy(F.window("appended_at", "1 hour"))
+            .groupBy(utc.floor_to("appended_at", utc.HOUR).alias("arrival_hour"))
             .agg(
                 F.count("*").alias("message_count"),
                 F.count_if(status == "bad_json").alias("bad_json"),
@@ -43,8 +40,6 @@ class FeedHealthStream(MessageJob):
                 F.count_if(delay > LATE_AFTER_SECONDS * utc.MICROS).alias("late_count"),
                 F.floor(F.max(delay).cast("decimal(20)") / 1000).cast("bigint").alias("max_delay_ms"),
             )
-            .select(F.col("window.start").alias("arrival_hour"), "*")
-            .drop("window")
         )
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
