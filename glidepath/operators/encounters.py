@@ -103,6 +103,19 @@ def _count_below(values: np.ndarray, prefixes: np.ndarray, limits: np.ndarray) -
     return counts
 
 
+def _level_bounds(ascending: np.ndarray, heights: np.ndarray, limit: float) -> np.ndarray:
+    """For each height, where the ascending ones that differ from it by less than the limit begin and end.
+
+    This bisects on the differences themselves. Searching for the height plus the limit would round differently.
+    """
+    bounds = np.zeros((2, len(heights)), np.int64)
+    for bit in reversed(range(len(ascending).bit_length())):
+        further = np.minimum(bounds + (1 << bit), len(ascending))
+        above = ascending[further - 1] - heights
+        bounds = np.where([above[0] <= -limit, above[1] < limit], further, bounds)
+    return bounds
+
+
 class _Tile:
     """The stays of one tile as arrays. Groups of them are arrays of row numbers."""
 
@@ -139,9 +152,7 @@ class _Tile:
             met[ours] += np.searchsorted(starts, end + 1) - gone
             ahead[ours] += np.searchsorted(starts, start) - gone
             upwards = theirs[np.argsort(self.height[theirs])]
-            floor = np.searchsorted(self.height[upwards], height - height_limit, "right")
-            ceiling = np.searchsorted(self.height[upwards], height + height_limit, "left")
-            bounds = np.stack([floor, ceiling])
+            bounds = _level_bounds(self.height[upwards], height, height_limit)
             below = _count_below(self.start[upwards], bounds, end + 1) - _count_below(self.end[upwards], bounds, start)
             level[ours] += below[1] - below[0]
         return pa.table({"id": self.id, "met": met, "ahead": ahead, "level": level})

@@ -68,3 +68,10 @@ def test_a_crowd_on_one_spot_is_spread_over_tasks_by_tile(spark, capsys):
     assert values(counted, "met", "ahead", "level") == [(2999, 0, 2999)] * 3000
     counted.explain()
     assert re.search(r"Exchange hashpartitioning\(hour#\w+, tile#", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("others", [10, 300])
+def test_heights_at_the_limit_count_alike_in_a_small_group_and_in_a_crowd(spark, others):
+    height = "CASE id WHEN 0 THEN 1900.2D WHEN 1 THEN 2050.2D ELSE 2900D END height"
+    stays = spark.range(2 + others).selectExpr("id", "0L start", "60L end", "1D latitude", "2D longitude", height)
+    assert values(count_encounters(stays, RADIUS_KM, HEIGHT_LIMIT).where("id < 2"), "level") == [1, 1]
