@@ -4,18 +4,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.analytics.movements import with_movement
-from glidepath.analytics.tracks import TOP_SPEED
-from glidepath.functions.utc import HOUR
+from glidepath.analytics.tracks import TOP_SPEED, polled, with_legs
+from glidepath.functions.utc import periods_between
 from glidepath.models.staging import bearing_from_airport
-from glidepath.operators.sequences import with_previous
+from glidepath.operators.rows import stack
+from glidepath.operators.sequences import with_previous_ever
 from glidepath.settings import DEFAULTS, Settings
-from glidepath.storage.scratch import checkpoint
+from glidepath.storage.scratch import checkpoint, spill
 
 # Arrivals are timed from 40 nautical miles out. The quickest fifth from each direction count as unimpeded.
 ENTRY_RING_KM = 74.08
 UNIMPEDED_SHARE = 0.2
 SECTORS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
+_INPUTS = (
+    "icao24",
+    "poll_timestamp",
+    "polled_at_ts",
+    "callsign_clean",
+    "latitude",
+    "longitude",
+    "baro_altitude",
+    "distance_km",
+    "on_ground",
+)
+
 
 def _sector(settings: Settings) -> Column:
     steps = F.floor(F.degrees(bearing_from_airport(settings)) / (360 / len(SECTORS)) + 0.5)
@@ -25,29 +38,40 @@ def _sector(settings: Settings) -> Column:
 def _has_entered(ring_km: float) -> Column:
     """Whether the aircraft has just flown into the ring. Jumping back from a bad position doesn't count."""
     before, now = F.col("previous.distance_km"), F.col("distance_km")
-    seconds = F.col("poll_timestamp") - F.col("previous.poll_timestamp")
-    return ~F.col("on_ground") & (before > ring_km) & (now <= ring_km) & ((before - now) * 1000 <= seconds * TOP_SPEED)
+    is_possible = (before - now) * 1000 <= F.col("leg_seconds") * TOP_SPEED
+    return ~F.col("on_ground").eqNullSafe(True) & (before > ring_km) & (now <= ring_km) & is_possible
 
 
-def time_arrivals(
-    staged: DataFrame, ring_km: float = ENTRY_RING_KM, max_seconds: int = 3 * HOUR, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Each landing with when and where the aircraft last flew into the ring, and the seconds in between.
+def time_arrivals(staged: DataFrame, ring_km: float = ENTRY_RING_KM, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every landing, with when and where its track last flew into the ring, however long before.
 
-    Landings without a recent entry are left out, such as those of local flights that never left the ring.
+    Without such an entry the times are null, and `untimed_reason` says why: 'local_flight' if the aircraft has not
+    left the ring since its last movement, or 'first_seen_inside' if its track starts within the ring.
     """
-    event = F.coalesce("movement", F.when(_has_entered(ring_km), "entry"))
-    events = with_movement(staged).withColumns({"event": event, "sector": _sector(settings)}).where("event IS NOT NULL")
+    points = spill(polled(staged).select(*_INPUTS))
+    mark = F.when(F.isnull("previous"), "track_start").when(_has_entered(ring_km), "entry").alias("event")
+    # Time counts in half seconds, so that a movement comes after a mark on the same report.
+    marks = with_legs(points, ["distance_km"], settings).select(
+        "icao24", "polled_at_ts", mark, _sector(settings).alias("sector"), (F.col("poll_timestamp") * 2).alias("tick")
+    )
+    movements = with_movement(points).selectExpr(
+        "icao24", "polled_at_ts", "movement AS event", "callsign", "poll_timestamp * 2 + 1 AS tick"
+    )
+    events = stack([marks, movements]).where("event IS NOT NULL")
+    before = F.col("previous.event")
+    entry = F.when(before == "entry", F.col("previous"))
+    reason = F.when(before == "track_start", "first_seen_inside").when(before != "entry", "local_flight")
     return (
-        with_previous(events, ["icao24"], "poll_timestamp", max_seconds, ("event", "sector", "poll_timestamp"))
-        .where("event = 'landing' AND previous.event = 'entry'")
+        with_previous_ever(events, ["icao24"], "tick", ("event", "sector", "polled_at_ts"))
+        .where("event = 'landing'")
         .select(
             "icao24",
             F.col("polled_at_ts").alias("landed_at"),
             "callsign",
-            F.timestamp_seconds("previous.poll_timestamp").alias("entered_at"),
-            F.col("previous.sector").alias("entry_sector"),
-            (F.col("poll_timestamp") - F.col("previous.poll_timestamp")).alias("transit_seconds"),
+            entry["polled_at_ts"].alias("entered_at"),
+            entry["sector"].alias("entry_sector"),
+            periods_between(entry["polled_at_ts"], "polled_at_ts", 1).alias("transit_seconds"),
+            reason.alias("untimed_reason"),
         )
     )
 
@@ -55,11 +79,11 @@ def time_arrivals(
 def with_extra_time(arrivals: DataFrame, share: float = UNIMPEDED_SHARE) -> DataFrame:
     """Add to `time_arrivals` the unimpeded time from each one's sector, and how much longer it took.
 
-    Times are whole seconds up to a few hours, so the exact percentile keeps a bounded number of counters.
+    Times are whole seconds, so the exact percentile keeps at most one counter per second of the longest arrival.
     """
     timed = checkpoint(arrivals)
     unimpeded = timed.groupBy("entry_sector").agg(F.percentile("transit_seconds", share).alias("unimpeded_seconds"))
-    extra = F.greatest(F.col("transit_seconds") - F.col("unimpeded_seconds"), F.lit(0.0))
+    extra = F.greatest("transit_seconds", "unimpeded_seconds") - F.col("unimpeded_seconds")
     # There is one row to broadcast for each of the eight sectors.
-    compared = timed.join(F.broadcast(unimpeded), "entry_sector")
+    compared = timed.join(F.broadcast(unimpeded), "entry_sector", "left")
     return compared.select(*timed.columns, "unimpeded_seconds", extra.alias("extra_seconds"))

@@ -58,6 +58,19 @@ def with_next(rows: DataFrame, key: Sequence[str], time: str, reach: int, column
     return _with_neighbour(rows, key, -F.col(time), reach, columns, "next")
 
 
+def with_previous_ever(rows: DataFrame, key: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
+    """Add `previous`: a struct of the preceding row's columns, however long ago; null in a series' first row."""
+    now, row = F.col(time), F.struct(*columns)
+    in_slab = Window.partitionBy(*key, F.floor(now / DAY)).orderBy(time)
+    is_edge = F.isnull("previous") | F.col("_closes_slab")
+    across_slabs = Window.partitionBy(*key, F.when(~is_edge, now)).orderBy(time)
+    return (
+        rows.withColumns({"previous": F.lag(row).over(in_slab), "_closes_slab": F.lead(time).over(in_slab).isNull()})
+        .withColumn("previous", F.coalesce("previous", F.lag(row).over(across_slabs)))
+        .drop("_closes_slab")
+    )
+
+
 def before_silences(rows: DataFrame, key: Sequence[str], time: str, longer_than: int) -> DataFrame:
     """The rows after which their series falls silent, with the time it is `resumed` at, however late.
 
@@ -92,6 +105,7 @@ class Runs:
     key: tuple[str, ...]
     time: str
     max_gap: int
+    slab_seconds: int = DAY
 
     @property
     def in_piece(self) -> WindowSpec:
@@ -104,9 +118,9 @@ class Runs:
         return Window.partitionBy(*self.key, "_lane", "run_start").orderBy("piece_start")
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `slab`, counted in days since 1970, and its `piece_start`."""
+        """Add each row's `slab`, counted from 1970, and its `piece_start`."""
         in_slab = Window.partitionBy(*self.key, "slab").orderBy(self.time)
-        slabbed = rows.withColumn("slab", F.floor(F.col(self.time) / DAY))
+        slabbed = rows.withColumn("slab", F.floor(F.col(self.time) / self.slab_seconds))
         return self._with_start(slabbed, "piece_start", self.time, self.time, in_slab)
 
     def pieces(self, cut: DataFrame, *aggregates: Column) -> DataFrame:
@@ -116,11 +130,11 @@ class Runs:
 
     def near_slab_start(self) -> Column:
         """Whether a piece could continue one of the slab before."""
-        return F.pmod("piece_start", DAY) < self.max_gap
+        return F.pmod("piece_start", self.slab_seconds) < self.max_gap
 
     def near_slab_end(self) -> Column:
         """Whether a piece could go on in the slab after."""
-        return F.pmod("piece_end", DAY) >= DAY - self.max_gap
+        return F.pmod("piece_end", self.slab_seconds) >= self.slab_seconds - self.max_gap
 
     def link(self, pieces: DataFrame) -> DataFrame:
         """Add each piece's `run_start`. Only pieces near midnight meet; any other has a lane to itself."""

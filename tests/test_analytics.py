@@ -51,21 +51,38 @@ def test_a_landing_is_paired_with_the_very_next_movement_only(spark):
     ]
 
 
-def test_arrivals_are_timed_against_the_quick_ones_from_their_sector(spark):
-    def arrival(icao24: str, minutes: int, side: int = 1, from_km: int = 80) -> list[dict]:
-        landing = MIDNIGHT + minutes * MINUTE
-        path = [(MIDNIGHT - 60, from_km), (MIDNIGHT, 70), (landing - 60, 3), (landing, 0)]
-        return [report(second, icao24=icao24, on_ground=km == 0, **place(side * km)) for second, km in path]
+def arrival(icao24: str, minutes: int, side: int = 1, from_km: int = 80, crossing_seconds: int = 60) -> list[dict]:
+    """A track that comes within 70 km at midnight, and lands that many minutes later."""
+    landing = MIDNIGHT + minutes * MINUTE
+    waiting = [(second, 30) for second in range(MIDNIGHT + 300, landing - 60, 300)]
+    path = [(MIDNIGHT - crossing_seconds, from_km), (MIDNIGHT, 70), *waiting, (landing - 60, 3), (landing, 0)]
+    return [report(second, icao24=icao24, on_ground=km == 0, **place(side * km)) for second, km in path]
+
 
+def test_arrivals_are_timed_against_the_quick_ones_from_their_sector(spark):
     flights = [arrival("a", 10), arrival("b", 10), arrival("held", 35), arrival("south", 20, side=-1)]
-    untimed = [arrival("local", 10, from_km=74), arrival("lost", 181)]
     glitch = [report(MIDNIGHT + 60, icao24="held", **place(4000)), report(MIDNIGHT + 120, icao24="held")]
-    timed = arrivals.time_arrivals(staged_frame(spark, chain(*flights, *untimed, glitch)))
+    timed = arrivals.time_arrivals(staged_frame(spark, chain(*flights, arrival("unseen", 10, from_km=74), glitch)))
     assert values(arrivals.with_extra_time(timed), "icao24", "entry_sector", "extra_seconds") == [
         ("a", "N", 0),
         ("b", "N", 0),
         ("held", "N", 25 * MINUTE),
         ("south", "S", 0),
+        ("unseen", None, None),
+    ]
+
+
+def test_every_landing_is_timed_however_late_or_says_why_not(spark):
+    flights = [arrival("long", 190), arrival("days", 3000), arrival("gap", 10, crossing_seconds=360)]
+    lost_on_the_way = [row for row in arrival("lost", 60) if row["ingested_at"] <= at(MIDNIGHT) or row["on_ground"]]
+    lost_on_the_way.append(report(MIDNIGHT + HOUR - 60, icao24="lost"))
+    rows = chain(*flights, arrival("circuit", 10, from_km=0), lost_on_the_way)
+    assert values(arrivals.time_arrivals(staged_frame(spark, rows)), "icao24", "transit_seconds", "untimed_reason") == [
+        ("circuit", None, "local_flight"),
+        ("days", 3000 * MINUTE, None),
+        ("gap", 10 * MINUTE, None),
+        ("long", 190 * MINUTE, None),
+        ("lost", None, "first_seen_inside"),
     ]
 
 
