@@ -11,6 +11,7 @@ from glidepath.analytics import (
     estimates,
     holds,
     movements,
+    separation,
     tracks,
     traffic,
 )
@@ -100,6 +101,11 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.with_extra_time(arrivals.time_arrivals(staged_states(spark, data_dir)))
 
 
+def close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters of two airborne aircraft within three nautical miles and 300 metres of height."""
+    return separation.find_close_approaches(staged_states(spark, data_dir))
+
+
 def holding_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken holds, with the orbits flown in each."""
     return holds.holding_sessions(staged_states(spark, data_dir))
