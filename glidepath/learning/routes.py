@@ -35,8 +35,8 @@ ROUTE_WIDTH_DEGREES = 25
 
 # A route takes at least this many tracks and this share of its kind. K-means looks for more clusters than an
 # airport has routes, and those that lie within one route's width are merged.
-_MIN_TRACKS, _MIN_SHARE = 3, 0.02
-_CLUSTERS = 16
+MIN_TRACKS, MIN_SHARE = 3, 0.02
+MAX_ROUTES = 16
 
 
 @dataclass(frozen=True)
@@ -106,13 +106,13 @@ def _unit_vectors(shape: np.ndarray) -> np.ndarray:
     return (rings / np.maximum(np.linalg.norm(rings, axis=1, keepdims=True), 1e-12)).ravel()
 
 
-def _learn_kind(shapes: DataFrame, kind: str) -> list[Route]:
+def _learn_kind(shapes: DataFrame, kind: str, max_routes: int, min_share: float) -> list[Route]:
     tracks = shapes.where((F.col("kind") == kind) & F.isnotnull("shape"))
     if tracks.isEmpty():
         return []
     vectors = tracks.select(array_to_vector("shape").alias("features"))
     # The block solver fails when there are fewer distinct shapes than clusters.
-    model = KMeans(k=_CLUSTERS, maxIter=10, tol=0.01, seed=1, solver="row").fit(vectors)
+    model = KMeans(k=max_routes, maxIter=10, tol=0.01, seed=1, solver="row").fit(vectors)
     clusters = sorted(zip(model.summary.clusterSizes, model.clusterCenters()), key=lambda cluster: -cluster[0])
 
     least_agreement = len(RINGS_KM) * math.cos(math.radians(ROUTE_WIDTH_DEGREES))
@@ -126,13 +126,18 @@ def _learn_kind(shapes: DataFrame, kind: str) -> list[Route]:
         else:
             sizes.append(size)
             sums.append(size * centre)
-    enough = max(_MIN_TRACKS, _MIN_SHARE * sum(sizes))
+    enough = max(MIN_TRACKS, min_share * sum(sizes))
     return [Route(kind, tuple(_unit_vectors(total).tolist())) for size, total in zip(sizes, sums) if size >= enough]
 
 
-def learn_routes(shapes: DataFrame) -> list[Route]:
-    """Cluster the result of `track_shapes`, which is read many times. The number of routes is found, too."""
-    per_kind = concurrently(shapes.sparkSession, *(partial(_learn_kind, shapes, kind) for kind in KINDS))
+def learn_routes(shapes: DataFrame, max_routes: int = MAX_ROUTES, min_share: float = MIN_SHARE) -> list[Route]:
+    """Cluster the result of `track_shapes`, which is read many times. The number of routes is found, too.
+
+    Each kind gets at most `max_routes`, and each of those has at least `min_share` of its tracks. No track is lost by
+    that: `assign_routes` gives the others a route that is near enough, or `OFF_ROUTE`.
+    """
+    learners = (partial(_learn_kind, shapes, kind, max_routes, min_share) for kind in KINDS)
+    per_kind = concurrently(shapes.sparkSession, *learners)
     return [route for routes in per_kind for route in routes]
 
 
