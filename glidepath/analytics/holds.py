@@ -36,14 +36,13 @@ _AVERAGED = {"latitude": "centre_latitude", "longitude": "centre_longitude", "ba
 _CLASS_COUNTS = dict(zip(HOLD_CLASSES, ("brief_holds", "standard_holds", "extended_holds", "significant_delays")))
 
 
-def hold_runs(settings: Settings = DEFAULTS, key: tuple[str, ...] = _AIRCRAFT) -> Runs:
+def hold_runs(settings: Settings = DEFAULTS, key: tuple[str, ...] = _AIRCRAFT, slab_seconds: int = utc.DAY) -> Runs:
     """How the holding reports of each aircraft, or of each of its tracks, are cut into sessions."""
-    return Runs(key, "poll_timestamp", settings.hold_gap_seconds)
+    return Runs(key, "poll_timestamp", settings.hold_gap_seconds, slab_seconds)
 
 
-def hold_pieces(staged: DataFrame, settings: Settings = DEFAULTS, key: tuple[str, ...] = _AIRCRAFT) -> DataFrame:
-    """The parts of holds that lie within one day of polling. Each day's depend on its own reports only."""
-    runs = hold_runs(settings, key)
+def hold_pieces(staged: DataFrame, runs: Runs, settings: Settings = DEFAULTS) -> DataFrame:
+    """The parts of holds that lie within one slab of the `hold_runs`. Each slab's depend on its own reports only."""
     heading = F.pmod(round_half_away(F.col("true_track")), 360).try_cast("bigint")
     reports = runs.cut(polled(staged).where(is_holding(settings)).withColumn("heading", heading))
     return runs.pieces(
@@ -56,9 +55,8 @@ def hold_pieces(staged: DataFrame, settings: Settings = DEFAULTS, key: tuple[str
     )
 
 
-def join_pieces(pieces: DataFrame, settings: Settings = DEFAULTS, key: tuple[str, ...] = _AIRCRAFT) -> DataFrame:
-    """Join the result of `hold_pieces` across midnights, and keep the sessions with enough reports."""
-    runs = hold_runs(settings, key)
+def join_pieces(pieces: DataFrame, runs: Runs, settings: Settings = DEFAULTS) -> DataFrame:
+    """Join the result of `hold_pieces` across slabs, and keep the sessions with enough reports."""
     turn_between = turn_degrees(previous_known("last_heading", runs.in_run), F.col("first_heading"))
     minutes = F.floor((F.max("piece_end") - F.col("run_start")) / utc.MINUTE)
     net_turn = F.sum("turn") + sum_or_zero("turn_between")
@@ -77,7 +75,8 @@ def join_pieces(pieces: DataFrame, settings: Settings = DEFAULTS, key: tuple[str
 
 def holding_sessions(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per unbroken hold, with its centre and the orbits flown. Midnight doesn't end a session."""
-    return join_pieces(hold_pieces(staged, settings), settings)
+    runs = hold_runs(settings)
+    return join_pieces(hold_pieces(staged, runs, settings), runs, settings)
 
 
 def hold_spans(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -94,7 +93,8 @@ def hold_spans(polls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def holds_by_track(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The `hold_minutes` and `longest_hold` of each track that held, from `track_points` of `HOLD_INPUTS`."""
-    sessions = join_pieces(hold_pieces(points, settings, TRACK_KEY), settings, TRACK_KEY)
+    runs = hold_runs(settings, TRACK_KEY)
+    sessions = join_pieces(hold_pieces(points, runs, settings), runs, settings)
     return sessions.groupBy(*TRACK_KEY).agg(
         F.sum("duration_minutes").alias("hold_minutes"), F.max("duration_minutes").alias("longest_hold")
     )

@@ -99,9 +99,14 @@ def _expired(spark: SparkSession, args: Namespace) -> DataFrame:
     return judge_objects(listing, args.as_of, args.keep_days).where("expired")
 
 
+def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """show what each step of the latest increments wrote, and where"""
+    return _deployment(spark, args).ledger.read().orderBy("run", ascending=False)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """run Spark SQL on the raw table, staging and the published result tables"""
-    _deployment(spark, args).create_views()
+    _deployment(spark, args).create_views(args.as_of)
     return spark.sql(args.statement)
 
 
@@ -146,6 +151,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: drain and stop)")
     command("refile", _refile, deployed, tabular).add_argument("target", help="the bucket or folder of the new lake")
     command("expired", _expired, deployed, tabular).add_argument("--keep-days", type=int, default=RETENTION_DAYS)
+    command("runs", _runs, deployed, tabular)
     command("sql", _sql, deployed, tabular).add_argument("statement")
     query = command("query", _query, tabular)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))

@@ -1,7 +1,7 @@
 """Calendar arithmetic in UTC that gives the same answer in every session time zone."""
 
-from collections.abc import Iterable
-from datetime import UTC, date, datetime
+from collections.abc import Collection, Iterable
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
+_FIRST_DAY = date(1970, 1, 1)
+
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
 _CALENDAR_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -78,10 +80,27 @@ def format_iso(timestamp: Column | str) -> Column:
     return F.concat(F.replace(padded, F.lit(" "), F.lit("T")), F.lit("+00:00"))
 
 
-def is_among(column: str, days: Iterable[date]) -> Column:
-    """Whether a date column holds one of these dates. `isin` fails on dates before the year 1000."""
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"{column} IN ({literals})" if literals else "false")
+def is_among(column: str, periods: Collection[date | int | None]) -> Column:
+    """Whether a column holds one of these dates or numbers, or null. `isin` fails on dates before the year 1000."""
+    known = sorted(period for period in periods if period is not None)
+    literals = ", ".join(f"DATE '{period}'" if isinstance(period, date) else f"{period}L" for period in known)
+    is_listed = F.expr(f"{column} IN ({literals})" if literals else "false")
+    return is_listed | F.isnull(column) if None in periods else is_listed
+
+
+def hour_number(timestamp: Column | str) -> Column:
+    """The hour in which a timestamp lies, counted from 1970."""
+    return F.floor(F.unix_seconds(timestamp) / HOUR)
+
+
+def days_of(hours: Iterable[int | None]) -> set[date | None]:
+    """The dates of numbered hours. None stays None."""
+    return {None if hour is None else _FIRST_DAY + timedelta(days=hour // 24) for hour in hours}
+
+
+def hours_of(days: Iterable[date]) -> set[int]:
+    """The numbers of all hours of these dates."""
+    return {(day - _FIRST_DAY).days * 24 + hour for day in days for hour in range(24)}
 
 
 def date_range(first: date, last: date) -> list[date]:

@@ -7,4 +7,5 @@ COUNTRIES = "country_distribution"
 HOLDING = "holding_events"
 ACTIVE = "active_aircraft"
 
-RESULT_TABLES = (HOURLY, COUNTRIES, HOLDING, ACTIVE)
+DAILY_TABLES = (HOURLY, COUNTRIES, HOLDING)
+RESULT_TABLES = (*DAILY_TABLES, ACTIVE)

@@ -1,27 +1,28 @@
 """The batch jobs, run on a capture. Each works in a new shared folder and returns what it stored there."""
 
 from dataclasses import astuple
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glidepath.functions import utc
-from glidepath.models import COUNTRIES, HOLDING, HOURLY
+from glidepath.functions.numbers import sum_or_zero
+from glidepath.models import ACTIVE, COUNTRIES, HOLDING, HOURLY
 from glidepath.models.daily import daily_models, daily_totals
 from glidepath.models.staging import stage
-from glidepath.operators.rows import literal_rows, with_optional
+from glidepath.operators.rows import literal_rows, matching, no_rows, stack, with_optional
 from glidepath.plans.deployment import Deployment
 from glidepath.plans.load import load_days
 from glidepath.plans.produce import produce
 from glidepath.plans.refile import describe_refiled, refile
 from glidepath.plans.refresh import DailyTables, apply_increment
-from glidepath.plans.retention import LakeCopy, judge_objects
+from glidepath.plans.retention import RETENTION_DAYS, LakeCopy, judge_objects
 from glidepath.plans.upsert import StagedTable
 from glidepath.schemas import RAW_SCHEMA
 from glidepath.session import concurrently
-from glidepath.sources.capture import CLOCK, FIRST_DAY, LAST_DAY, RELOAD_DAY, Capture
+from glidepath.sources.capture import CLOCK, EXPIRY_RUNS, FIRST_DAY, LAST_DAY, LEDGER_SPLIT, RELOAD_DAY, Capture
 from glidepath.sources.lake import Lake, LakeExport
 from glidepath.sources.messages import decode_messages, usable_reports
 from glidepath.sources.raw import raw_table, with_dates
@@ -41,6 +42,11 @@ def _restore(capture: Capture) -> Deployment:
     return deployment
 
 
+def _land_and_run(deployment: Deployment, responses: DataFrame, as_of: datetime) -> None:
+    deliver(responses, deployment.inbox.folder)
+    deployment.run_increment(as_of)
+
+
 def _count_by(rows: DataFrame, column: str, name: str) -> DataFrame:
     return rows.groupBy(column).agg(F.count("*").alias(name))
 
@@ -62,11 +68,71 @@ def live_increment(spark: SparkSession, data_dir: str, runs: int = 3, as_of: dat
     """Land the poll responses over several runs of the minute job, and return the published hourly table."""
     deployment = Deployment(new_folder(spark, "deployment"))
     for responses in in_deliveries(Capture(spark, data_dir).snapshots(), "received_at", runs):
-        deliver(responses, deployment.inbox.folder)
-        deployment.run_increment(as_of)
+        _land_and_run(deployment, responses, as_of)
     return deployment.warehouse.read(HOURLY)
 
 
+def live_map_outage(
+    spark: SparkSession, data_dir: str, start: datetime = CLOCK, minutes: tuple[int, ...] = (0, 5, 10, 11, 15)
+) -> DataFrame:
+    """The published live map at some minutes of a feed outage, at the last of which the feed returns."""
+    deployment = Deployment(new_folder(spark, "deployment"))
+    snapshots, received = Capture(spark, data_dir).snapshots(), F.col("received_at")
+    *during, end = (start + timedelta(minutes=minute) for minute in minutes)
+
+    def map_at(clock: datetime) -> DataFrame:
+        return deployment.warehouse.read(ACTIVE, clock).select(utc.instant(clock).alias("as_of"), "*")
+
+    _land_and_run(deployment, snapshots.where(received <= utc.instant(start)), start)
+    deployment.run_increment(start)
+    maps = list(map(map_at, during))
+    _land_and_run(deployment, snapshots.where((received > utc.instant(start)) & (received <= utc.instant(end))), end)
+    return stack([*maps, map_at(end)])
+
+
+def run_ledger(
+    spark: SparkSession, data_dir: str, split: datetime = LEDGER_SPLIT, as_of: datetime = CLOCK
+) -> DataFrame:
+    """The stored history of three runs of the minute job: up to a moment, after it, and with nothing new."""
+    deployment = Deployment(new_folder(spark, "deployment"))
+    snapshots, is_early = Capture(spark, data_dir).snapshots(), F.col("received_at") < utc.instant(split)
+    for responses in (snapshots.where(is_early), snapshots.where(~is_early)):
+        _land_and_run(deployment, responses, as_of)
+    deployment.run_increment(as_of)
+    return deployment.ledger.read()
+
+
+def live_lake_expiry(spark: SparkSession, data_dir: str, runs: tuple[datetime, datetime] = EXPIRY_RUNS) -> DataFrame:
+    """Expire the files of the first of two runs, and count the addressed rows of each day after each pass.
+
+    The passes are an expiry a second too early, a dry run, the expiry, and the same again after an idle run.
+    """
+    deployment = Deployment(new_folder(spark, "deployment"))
+    deployment.raw.declare(with_dates(no_rows(spark, RAW_SCHEMA)).schema)
+    snapshots, is_early = Capture(spark, data_dir).snapshots(), F.col("received_at") <= utc.instant(runs[0])
+    for responses, clock in zip((snapshots.where(is_early), snapshots.where(~is_early)), runs):
+        _land_and_run(deployment, responses, clock)
+
+    def rows_by_file() -> DataFrame:
+        addressed = deployment.lake.scan().where("icao24 IS NOT NULL")
+        return checkpoint(addressed.groupBy(F.col("folder_date").alias("ingested_date"), "object_name").count())
+
+    due_at = runs[0] + timedelta(days=RETENTION_DAYS)
+    passes = [(due_at - timedelta(seconds=1), False), (due_at, True), (due_at, False), (due_at, False)]
+    files, outcomes = rows_by_file(), []
+    for number, (clock, dry_run) in enumerate(passes, start=1):
+        if number == len(passes):
+            deployment.run_increment(clock)
+        due = checkpoint(matching(files, deployment.due_files(clock), ["object_name"]))
+        deployment.expire_lake(clock, dry_run=dry_run)
+        files = rows_by_file()
+        in_raw = checkpoint(_count_by(deployment.raw.read(), "ingested_date", "raw_rows"))
+        counts = [due.withColumnRenamed("count", "due_rows"), files.withColumnRenamed("count", "lake_rows"), in_raw]
+        outcomes.append(stack(counts).withColumn("expiry_pass", F.lit(number).cast("bigint")))
+    totals = (sum_or_zero(name).alias(name) for name in ("due_rows", "lake_rows", "raw_rows"))
+    return stack(outcomes).groupBy("expiry_pass", "ingested_date").agg(*totals)
+
+
 def lake_day_load(spark: SparkSession, data_dir: str, day: date = RELOAD_DAY, attempts: int = 2) -> DataFrame:
     """Reload one day from the lake, repeatedly as a retrying scheduler would, and return the raw table."""
     deployment = _restore(Capture(spark, data_dir))

@@ -1,7 +1,3 @@
 -- Hourly traffic over the reports of all poll responses.
-WITH polled_reports AS (
-    SELECT row_number() OVER (ORDER BY snapshot_id, state_index) AS source_offset,
-        parsed.* EXCLUDE (snapshot_id, state_index), received_at AS ingested_at
-    FROM {snapshot_parse} AS parsed JOIN api_snapshots USING (snapshot_id)
-)
+WITH polled_reports AS {polled_reports}
 SELECT * FROM {hourly_traffic: aircraft_states = polled_reports}

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.functions import utc
-from glidepath.models.staging import stage
+from glidepath.models.staging import sending_order, stage
+from glidepath.operators.rows import with_optional
 from glidepath.schemas import REPORT_KEY
 from glidepath.settings import DEFAULTS, Settings
 from glidepath.storage.folders import Folder
@@ -13,21 +14,25 @@ from glidepath.storage.tables import DayTable, Partition, days_in
 
 MERGE_COLUMNS = ("merge_action", "previous_date")
 
+BY_DAYS = ("ingested_date", "poll_date")
+BY_POLL_HOUR = ("poll_hour",)
+
 
 class StagedTable:
-    """One row per report, partitioned like the raw table by day of ingestion and day of the poll.
+    """One row per report, partitioned `BY_DAYS` like the raw table, or for frequent small merges `BY_POLL_HOUR`.
 
     `merge_action` says whether a row is 'unchanged', 'updated' or 'inserted' since the last `rebuild`, and
     `previous_date` on which day an updated row lay then.
     """
 
-    def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
-        self.table = DayTable(folder, "ingested_date", "poll_date")
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS, partition_by: tuple[str, ...] = BY_DAYS):
+        self.table = DayTable(folder, *partition_by)
+        self._by_poll = partition_by[-1]
         self.settings = settings
 
     def read(self) -> DataFrame:
         """The staged rows with their `MERGE_COLUMNS`."""
-        return self.table.read().drop("poll_date")
+        return self.table.read().drop("source_index", "poll_date", "poll_hour")
 
     def rebuild(self, raw: DataFrame) -> None:
         """Start over from raw rows."""
@@ -36,7 +41,7 @@ class StagedTable:
     def merge(self, reports: DataFrame) -> set[Partition]:
         """Let each report's latest sending win, and return the partitions that gained or lost a row.
 
-        Only the days of the reports' polls are searched, and only the returned partitions are rewritten.
+        Only the partitions of the reports' polls are searched, and only the returned partitions are rewritten.
         Merging the same reports again, or in pieces in any order, gives the same table.
         """
         incoming = self._stage(reports, "inserted")
@@ -44,27 +49,29 @@ class StagedTable:
         self.table.recover()
         with cached(incoming), cached(self._winners(incoming)) as winners:
             gaining = winners.select(*self.table.partition_by)
-            losing = winners.where("stored IS NOT NULL").select("stored.ingested_date", "poll_date")
+            losing = winners.where("stored IS NOT NULL").select("stored.*").select(*self.table.partition_by)
             changed = set(map(tuple, gaining.union(losing).distinct().collect()))
             self.table.upsert(winners.drop("stored"), REPORT_KEY, changed)
         return changed
 
     def _stage(self, raw: DataFrame, action: str) -> DataFrame:
-        return stage(raw, self.settings).withColumns(
+        return stage(with_optional(raw, "source_index", "bigint"), self.settings, keep=("source_index",)).withColumns(
             {
                 "merge_action": F.lit(action),
                 "previous_date": F.lit(None).cast("date"),
                 "poll_date": utc.date_of("polled_at_ts"),
+                "poll_hour": utc.hour_number("polled_at_ts"),
             }
         )
 
     def _winners(self, incoming: DataFrame) -> DataFrame:
         """The incoming rows that are new or beat their `stored` row, with the history of that row."""
-        stored = self.table.read(poll_date=days_in(incoming, "poll_date")).select(
-            F.struct(*REPORT_KEY, "ingested_at", "source_offset", "ingested_date", *MERGE_COLUMNS).alias("stored")
+        order = sending_order(incoming)
+        stored = self.table.read(**{self._by_poll: days_in(incoming, self._by_poll)}).select(
+            F.struct(*REPORT_KEY, *order, *BY_DAYS, *BY_POLL_HOUR, *MERGE_COLUMNS).alias("stored")
         )
         same_report = [F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in REPORT_KEY]
-        is_later = F.struct("ingested_at", "source_offset") > F.struct("stored.ingested_at", "stored.source_offset")
+        is_later = F.struct(*order) > F.struct(*(f"stored.{name}" for name in order))
         is_first_update = F.col("stored.merge_action") == "unchanged"
         action = F.coalesce(F.when(is_first_update, "updated"), "stored.merge_action", "merge_action")
         previous_date = F.coalesce(F.when(is_first_update, F.col("stored.ingested_date")), "stored.previous_date")

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from glidepath.functions import utc
 from glidepath.functions.numbers import nan_to_null, sum_or_zero
 from glidepath.operators.rows import stack
-from glidepath.sources.lake import folder_start
+from glidepath.sources.lake import folder_start, read_widened
 from glidepath.sources.messages import source_position
+from glidepath.storage.folders import Folder
 
 
 def take_inventory(listing: DataFrame) -> DataFrame:
@@ -56,14 +58,16 @@ def reconcile(scanned: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def compare_layouts(old: DataFrame, new: DataFrame, added: str) -> DataFrame:
-    """Stack scans from before and after a column was added, and show per day where the column is filled."""
+def compare_layouts(old: Folder, new: Folder, added: str) -> DataFrame:
+    """Read stored scans from before and after a column was added as one table, and show per day where it is filled."""
+    old_files = old.locate()[1].toUri().getRawPath()
     return (
-        stack([old.withColumn("is_old", F.lit(True)), new])
+        read_widened([old, new], StructType())
+        .withColumn("is_old", F.col("_metadata.file_path").contains(f"{old_files}/"))
         .groupBy("folder_date", added)
         .agg(
             F.count("*").alias("row_count"),
-            F.count("is_old").alias("old_layout_rows"),
+            F.count_if("is_old").alias("old_layout_rows"),
             F.count_distinct("icao24").alias("unique_aircraft"),
             F.max(nan_to_null("baro_altitude")).alias("max_baro_altitude"),
         )

@@ -14,6 +14,8 @@ FIRST_DAY = date(2025, 1, 1)
 LAST_DAY = CLOCK.date()
 RELOAD_DAY = date(2025, 3, 1)
 SINK_RESTART = datetime(2025, 4, 9, tzinfo=UTC)
+LEDGER_SPLIT = datetime(2025, 4, 10, 0, 5, tzinfo=UTC)
+EXPIRY_RUNS = (datetime(2025, 4, 3, 11, 5, tzinfo=UTC), datetime(2025, 4, 10, 18, tzinfo=UTC))
 HOLD_OUT_FROM = datetime(2025, 4, 4, tzinfo=UTC)
 
 

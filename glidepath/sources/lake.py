@@ -1,6 +1,6 @@
 """The lake: Snappy Parquet files of reports under `year=YYYY/month=MM/day=DD/hour=HH`."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -19,7 +19,7 @@ FOLDER_COLUMNS = ("year", "month", "day", "hour")
 
 _HOUR_FOLDER = LAKE_PREFIX + r"/year=(?!0000)(\d{4})/month=(\d\d)/day=(\d\d)/hour=(\d\d)/"
 _ANY_DAY = "year=*/month=*/day=*"
-_DATA_FILES = "hour=*/[!._]*.parquet"
+_DATA_FILE = "[!._]*.parquet"
 
 
 def folder_start(object_name: Column) -> Column:
@@ -71,6 +71,17 @@ def normalise(rows: DataFrame) -> DataFrame:
     )
 
 
+def read_widened(folders: Sequence[Folder], known: StructType) -> DataFrame:
+    """The Parquet files below some folders in one scan, stacked by column name.
+
+    A column beyond the known ones is kept, and is null in the rows of files that lack it.
+    """
+    spark, paths = folders[0].spark, [folder.path for folder in folders]
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+    found = spark.read.parquet(*paths, mergeSchema=True, **options).schema
+    return spark.read.schema(widen(known, found)).parquet(*paths, **options)
+
+
 def _day_folder(day: date) -> str:
     return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
@@ -92,9 +103,10 @@ class Lake:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 0)
         writer.mode("overwrite").save(self.folder.path)
 
-    def count_files(self, days: Collection[date]) -> int:
-        """How many data files these days have."""
-        return sum(self.folder.count(f"{_day_folder(day)}/{_DATA_FILES}") for day in days)
+    def files(self, hours: Collection[int]) -> set[str]:
+        """The data files of these hours, counted from 1970, by their names in the bucket."""
+        folders = sorted(f"{_day_folder(*utc.days_of([hour]))}/hour={hour % 24:02d}" for hour in hours)
+        return {name for folder in folders for name in self.bucket.find(f"{LAKE_PREFIX}/{folder}/{_DATA_FILE}")}
 
     def read(self) -> DataFrame:
         """The stored rows in the fixed schema, with the numbers of their folders."""
@@ -104,21 +116,13 @@ class Lake:
         return self.spark.read.schema(schema).parquet(self.folder.path, pathGlobFilter="*.parquet")
 
     def scan(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of these days' folders, or of all, as `normalise` gives them.
-
-        Files are stacked by column name. A column beyond the fixed schema is kept, and is null in the rows
-        of files that lack it.
-        """
-        wanted = self.folder.find(_ANY_DAY)
-        if days is not None:
-            wanted = sorted(set(wanted) & set(map(_day_folder, days)))
-        paths = [(self.folder / day).path for day in wanted if self.folder.count(f"{day}/{_DATA_FILES}")]
-        if not paths:
+        """The rows of these days' folders, or of all, read by `read_widened` and as `normalise` gives them."""
+        wanted = self.folder.find(_ANY_DAY) if days is None else sorted(map(_day_folder, set(days)))
+        folders = [self.folder / day for day in wanted if self.folder.count(f"{day}/hour=*/{_DATA_FILE}")]
+        if not folders:
             return normalise(no_rows(self.spark, LAKE_SCHEMA).withColumn("object_name", F.lit("")))
 
-        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
-        found = self.spark.read.parquet(*paths, mergeSchema=True, **options).schema
-        rows = self.spark.read.schema(widen(LAKE_SCHEMA, found)).parquet(*paths, **options)
+        rows = read_widened(folders, LAKE_SCHEMA)
         below_prefix = F.substring_index("_metadata.file_path", f"/{LAKE_PREFIX}/", -1)
         return normalise(rows.withColumn("object_name", F.concat(F.lit(f"{LAKE_PREFIX}/"), below_prefix)))
 

@@ -17,6 +17,10 @@ PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5", "kafka.compressio
 class MessageLog(Protocol):
     """An append-only log of rows in `MESSAGE_SCHEMA`."""
 
+    @property
+    def name(self) -> str:
+        """Where the log is, for the reports of runs."""
+
     def stream(self) -> DataFrame:
         """Follow the log from its earliest message."""
 
@@ -31,6 +35,10 @@ class FolderLog:
     folder: Folder
     files_per_batch: int | None = None
 
+    @property
+    def name(self) -> str:
+        return self.folder.uri()
+
     def stream(self) -> DataFrame:
         options = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         reader = self.folder.spark.readStream.schema(MESSAGE_SCHEMA).options(**options)
@@ -65,6 +73,10 @@ class KafkaLog:
     topic: str
     messages_per_batch: int | None = None
 
+    @property
+    def name(self) -> str:
+        return f"kafka://{self.servers}/{self.topic}"
+
     def stream(self) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": "earliest"}
         if self.messages_per_batch:

@@ -1,5 +1,7 @@
 """The raw table: every sending of every report, repeats included."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,27 @@ def raw_table(folder: Folder) -> DayTable:
     All sendings of a report share their poll. The second level therefore finds them by partition pruning,
     however many days lie between them.
     """
-    return DayTable(folder, "ingested_date", "poll_date")
+    return DayTable(folder, "ingested_date", "poll_date", sort_by="poll_hour")
 
 
 def with_dates(reports: DataFrame) -> DataFrame:
-    """Add the raw table's partition columns."""
+    """Add the raw table's partition columns, and the numbers of the hours, by which Parquet skips within a day."""
+    polled_at = utc.from_epoch(F.col("poll_timestamp"))
     return reports.withColumns(
         {
+            "ingested_hour": utc.hour_number("ingested_at"),
+            "poll_hour": utc.hour_number(polled_at),
             "ingested_date": utc.date_of("ingested_at"),
-            "poll_date": utc.date_of(utc.from_epoch(F.col("poll_timestamp"))),
+            "poll_date": utc.date_of(polled_at),
         }
     )
+
+
+def ingested_in(reports: DayTable, hours: Collection[int]) -> DataFrame:
+    """The stored sendings that were published in these hours."""
+    return reports.read(ingested_date=utc.days_of(hours)).where(utc.is_among("ingested_hour", hours))
+
+
+def polled_in(reports: DayTable, hours: Collection[int | None]) -> DataFrame:
+    """All stored sendings of the reports that were polled in these hours."""
+    return reports.read(poll_date=utc.days_of(hours)).where(utc.is_among("poll_hour", hours))

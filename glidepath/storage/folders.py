@@ -1,6 +1,7 @@
 """A thin handle on a folder of any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import Any
@@ -9,6 +10,9 @@ from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = frozenset("*?[]{}")
 
+# The files and folders that this process has made, which are the only ones that it may remove.
+_made_here: set[str] = set()
+
 
 @lru_cache(maxsize=8)
 def _hadoop(spark: SparkSession) -> tuple[Any, Any]:
@@ -17,7 +21,7 @@ def _hadoop(spark: SparkSession) -> tuple[Any, Any]:
 
 @dataclass(frozen=True)
 class Folder:
-    """A path with the session that gives access to it. It lists and keeps notes, but never deletes."""
+    """A path with the session that gives access to it. It removes nothing that this process has not made."""
 
     spark: SparkSession
     path: str
@@ -51,9 +55,27 @@ class Folder:
     def create(self) -> "Folder":
         """Make the folder if it is missing."""
         file_system, path = self.locate()
-        file_system.mkdirs(path)
+        if not file_system.exists(path) and file_system.mkdirs(path):
+            self.record_made([""])
         return self
 
+    def record_made(self, names: Iterable[str]) -> None:
+        """Remember that this process has just made these files or folders in the folder."""
+        uri = self.uri()
+        _made_here.update(f"{uri}/{name}" for name in names)
+
+    def is_made_here(self, name: str = "") -> bool:
+        """Whether this process made the folder, or that file or folder in it."""
+        return f"{self.uri()}/{name}" in _made_here
+
+    def remove(self, name: str) -> None:
+        """Delete a file or folder in the folder. Anything that this process has not made is refused."""
+        if not name or not self.is_made_here(name):
+            raise PermissionError(f"{self.below(name)} was not made by this process")
+        file_system, path = self.locate(name)
+        file_system.delete(path, True)
+        _made_here.discard(f"{self.uri()}/{name}")
+
     def count(self, pattern: str) -> int:
         """How many paths below the folder match a glob pattern."""
         return len(self._glob(pattern))

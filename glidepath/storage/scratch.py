@@ -2,13 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glidepath.session import concurrently
 from glidepath.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -53,31 +51,16 @@ def spill(rows: DataFrame, compression: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def _passing_folder(spark: SparkSession) -> Iterator[Folder]:
-    """A folder that is made for the length of a block, and removed after it."""
-    folder = new_folder(spark, "spill")
+def spilled(rows: DataFrame) -> Iterator[DataFrame]:
+    """`spill` for the length of a block. The folder that is made for it is removed afterwards."""
+    folder = new_folder(rows.sparkSession, "spill")
     try:
-        yield folder
+        yield _through_table(rows, folder)
     finally:
         file_system, path = folder.locate()
         file_system.delete(path, True)
 
 
-@contextmanager
-def spilled(rows: DataFrame) -> Iterator[DataFrame]:
-    """`spill` for the length of a block."""
-    with _passing_folder(rows.sparkSession) as folder:
-        yield _through_table(rows, folder)
-
-
-@contextmanager
-def spilled_together(spark: SparkSession, frames: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
-    """`spilled` for several frames by name, which are computed side by side."""
-    with _passing_folder(spark) as folder:
-        writes = (partial(_through_table, rows, folder / name) for name, rows in frames.items())
-        yield dict(zip(frames, concurrently(spark, *writes)))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of a block. Lost partitions are computed again from their lineage."""

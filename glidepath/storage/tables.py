@@ -1,51 +1,57 @@
-"""Parquet tables in one folder per day, changed a few days at a time."""
+"""Parquet tables in one folder per day or hour, changed a few folders at a time."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glidepath.operators.rows import no_rows, not_matching, stack
 from glidepath.schemas import widen
-from glidepath.session import concurrently
 from glidepath.storage.folders import Folder
 
-Day = date | None
+# A date, or a number such as that of an hour.
+Day = date | int | None
 
 # The values of a table's partition columns. A shorter tuple stands for all partitions that start with it.
 Partition = tuple[Day, ...]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMAS = "_schemas"
+_DATA_FILES = "part-*.parquet"
+
+# A partition is compacted once this many writes have added files to it.
+MAX_APPENDS = 256
 
 
 def days_in(rows: DataFrame, column: str) -> set[Day]:
-    """The distinct dates in a column. Their number is bounded by the calendar, not by the rows."""
+    """The distinct dates or hours in a column. Their number is bounded by the calendar, not by the rows."""
     return {day for (day,) in rows.select(column).distinct().collect()}
 
 
 def _format_day(day: Day) -> str:
-    return _NULL_FOLDER if day is None else day.isoformat()
+    return _NULL_FOLDER if day is None else str(day)
 
 
 def _parse_day(text: str) -> Day:
-    return None if text == _NULL_FOLDER else date.fromisoformat(text)
+    if text == _NULL_FOLDER:
+        return None
+    return int(text) if text.lstrip("-").isdecimal() else date.fromisoformat(text)
 
 
 class DayTable:
-    """A plain Parquet table that is partitioned by one or more date columns. It takes one writer at a time.
+    """A plain Parquet table that is partitioned by dates or numbers. It takes one writer at a time.
 
     Days are replaced by Spark's dynamic partition overwrite. The schema is noted beside the data, so that
     columns can be added and no read has to open the files of days it doesn't ask for.
     """
 
-    def __init__(self, folder: Folder, *partition_by: str):
+    def __init__(self, folder: Folder, *partition_by: str, sort_by: str | None = None):
         self.folder = folder
         self.spark = folder.spark
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self._schemas = folder / _SCHEMAS
         self._pending = folder / "_pending"
 
@@ -60,15 +66,18 @@ class DayTable:
         A folder that holds anything else is refused, so a replacement can only ever hit the table's own files.
         """
         known = self.schema()
-        if known is None and set(self.folder.find("*")) - {_SCHEMAS}:
+        if known is None and set(self.folder.create().find("*")) - {_SCHEMAS}:
             raise FileExistsError(f"{self.folder.path} holds files that were not written as this table")
         widened = widen(known or StructType(), schema)
         if widened != known:
             self._schemas.write_note(f"{self._schemas.count('*.json'):06d}.json", widened.jsonValue())
 
     def partitions(self, **days: Collection[Day]) -> set[Partition]:
-        """The partitions that exist, optionally only those with the given days in the named columns."""
-        folders = self.folder.find(self._pattern(days))
+        """The partitions that have rows, optionally only those with the given days in the named columns."""
+        pattern = self._pattern(days)
+        cleared = (marker.rpartition("/")[0] for marker in self.folder.find(f"{pattern}/_SUCCESS"))
+        empty = {name for name in cleared if not self.folder.count(f"{name}/{_DATA_FILES}")}
+        folders = set(self.folder.find(pattern)) - empty
         return {tuple(_parse_day(part.partition("=")[2]) for part in name.split("/")) for name in folders}
 
     def read(self, **days: Collection[Day]) -> DataFrame:
@@ -78,6 +87,10 @@ class DayTable:
             return self._read([])
         return self._read([self.folder.below(pattern) if days else self.folder.path])
 
+    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        """Exactly these partitions, which must exist."""
+        return self._read([self.folder.below(self._name_of(partition)) for partition in partitions])
+
     def append(self, rows: DataFrame) -> set[Partition]:
         """Add rows in new files, and return the partitions that grew."""
         return self._write(rows, "append")
@@ -111,12 +124,31 @@ class DayTable:
 
     def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition]) -> None:
         """Put rows in place of stored rows with their key, given all partitions that gain or lose one."""
+        self._merge(rows, partitions, lambda stored: not_matching(stored, rows, key))
+
+    def replace_where(self, rows: DataFrame, days: Iterable[Day], is_replaced: Column) -> None:
+        """Put rows in place of those stored rows of these days that meet a condition."""
+        self._merge(rows, {(day,) for day in days}, lambda stored: stored.where(~is_replaced))
+
+    def compact(self, partitions: Iterable[Partition]) -> None:
+        """Rewrite in few files those of the partitions that have been appended to over `MAX_APPENDS` times."""
+
+        def is_fragmented(partition: Partition) -> bool:
+            pattern = f"{self._name_of(partition)}/{_DATA_FILES}"
+            if self.folder.count(pattern) <= MAX_APPENDS:
+                return False
+            # Spark names a file part-<task>-<id of the write>.
+            return len({name.rpartition("/")[2].split("-")[2] for name in self.folder.find(pattern)}) > MAX_APPENDS
+
+        if fragmented := list(filter(is_fragmented, partitions)):
+            self.rewrite(self.read_partitions(fragmented), fragmented)
+
+    def _merge(self, rows: DataFrame, partitions: Collection[Partition], keep: Callable) -> None:
         self.declare(rows.schema)
         self.recover()
         if existing := self._existing(partitions):
-            stored = self._read([self._path_of(partition) for partition in existing])
-            self.rewrite(stack([not_matching(stored, rows, key), rows]), partitions)
-        elif partitions:
+            self.rewrite(stack([keep(self.read_partitions(existing)), rows]), partitions)
+        else:
             self._write(rows, "overwrite")
 
     def _pattern(self, days: dict[str, Collection[Day]]) -> str:
@@ -125,9 +157,8 @@ class DayTable:
         choices = {name: "{" + ",".join(sorted(map(_format_day, set(days[name])))) + "}" for name in days}
         return "/".join(f"{name}={choices.get(name, '*')}" for name in self.partition_by)
 
-    def _path_of(self, partition: Partition) -> str:
-        parts = zip(self.partition_by, map(_format_day, partition))
-        return self.folder.below("/".join(f"{name}={day}" for name, day in parts))
+    def _name_of(self, partition: Partition) -> str:
+        return "/".join(f"{name}={_format_day(day)}" for name, day in zip(self.partition_by, partition))
 
     def _existing(self, scope: Collection[Partition]) -> set[Partition]:
         if () in scope:
@@ -145,24 +176,36 @@ class DayTable:
         return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _write(self, rows: DataFrame, mode: str) -> set[Partition]:
-        """Write few files per partition, each clustered by the first column. Returns the partitions written."""
+        """Write few files per partition, sorted by `sort_by` or the first column. Returns the partitions."""
         self.declare(rows.schema)
         written = Observation()
         (
             rows.hint("rebalance", *self.partition_by)
-            .sortWithinPartitions(*self.partition_by, rows.columns[0])
+            .sortWithinPartitions(*self.partition_by, self.sort_by or rows.columns[0])
             .observe(written, F.collect_set(F.struct(*self.partition_by)).alias("partitions"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by)
             .parquet(self.folder.path)
         )
-        return set(map(tuple, written.get["partitions"]))
+        partitions = set(map(tuple, written.get["partitions"]))
+        if self.folder.is_made_here():
+            self.folder.record_made(self._name_of(days[: end + 1]) for days in partitions for end in range(len(days)))
+        return partitions
 
     def _replace(self, rows: DataFrame, scope: Collection[Partition]) -> None:
         previous = self._existing(scope)
         # A dynamic overwrite passes over the partitions that receive no rows.
-        if vacated := previous - self._write(rows, "overwrite"):
-            nothing = no_rows(self.spark, rows.schema).drop(*self.partition_by)
-            paths = map(self._path_of, vacated)
-            concurrently(self.spark, *(partial(nothing.write.parquet, path, "overwrite") for path in paths))
+        for vacated in previous - self._write(rows, "overwrite"):
+            self._vacate(vacated)
+
+    def _vacate(self, partition: Partition) -> None:
+        """Remove a partition's folder if this process made it, and otherwise have Spark write nothing over it."""
+        name = self._name_of(partition)
+        if self.folder.is_made_here(name):
+            self.folder.remove(name)
+            if (parent := partition[:-1]) and not self.folder.count(f"{self._name_of(parent)}/*"):
+                self._vacate(parent)
+        else:
+            nothing = no_rows(self.spark, self.schema()).write.partitionBy(*self.partition_by)
+            nothing.option("partitionOverwriteMode", "static").parquet(self.folder.below(name), "overwrite")

@@ -1,9 +1,10 @@
 """Streaming jobs that follow each aircraft in the order of its polls: holds and lost contacts."""
 
+from abc import abstractmethod
 from collections.abc import Set
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glidepath.analytics.holds import hold_pieces, hold_runs, join_pieces
@@ -12,7 +13,7 @@ from glidepath.models.staging import stage
 from glidepath.operators.rows import stack
 from glidepath.operators.sequences import before_silences
 from glidepath.settings import DEFAULTS, Settings
-from glidepath.sources.raw import with_dates
+from glidepath.sources.raw import polled_in, with_dates
 from glidepath.storage.folders import Folder
 from glidepath.storage.tables import DayTable, days_in
 from glidepath.streaming.horizon import HorizonJob
@@ -20,32 +21,49 @@ from glidepath.streaming.horizon import HorizonJob
 ALERT_RADIUS_KM = 60
 
 
-def _store_by_poll(table: DayTable, reports: DataFrame) -> set[date]:
-    """Append the reports that have a poll, and return their days. Staging absorbs a repeated append."""
-    return {day for (day,) in table.append(with_dates(reports).where("poll_date IS NOT NULL"))}
+class _ByPollHour(HorizonJob):
+    """Keeps the reports that have a poll, and per hour of polling a `summary` of them that is far smaller."""
 
-
-class HoldingStream(HorizonJob):
+    def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
+        super().__init__(folder, settings)
+        self._reports = DayTable(folder / "reports", "poll_date", sort_by="poll_hour")
+        self._summaries = DayTable(folder / "summaries", "poll_date")
+
+    @abstractmethod
+    def summary(self, staged: DataFrame) -> DataFrame:
+        """Rows with a `poll_hour`, each of which depends on the staged reports of that hour only."""
+
+    def _summarise_anew(self, reports: DataFrame) -> set[date]:
+        """Store reports, redo the summaries of their hours, and return their days. Staging absorbs a repeat."""
+        polled = with_dates(reports).where("poll_date IS NOT NULL")
+        self._reports.recover()
+        self._reports.compact(self._reports.append(polled))
+        hours = days_in(polled, "poll_hour")
+        summary = self.summary(stage(polled_in(self._reports, hours), self.settings, keep=("poll_hour",)))
+        dated = summary.withColumn("poll_date", utc.date_of(F.timestamp_seconds(F.col("poll_hour") * utc.HOUR)))
+        self._summaries.replace_where(dated, utc.days_of(hours), utc.is_among("poll_hour", hours))
+        return utc.days_of(hours)
+
+
+class HoldingStream(_ByPollHour):
     """Keeps the holding sessions. A late report can extend or join sessions, and a resending can split one.
 
-    The days that a batch touches are cut into pieces of holds again. Sessions are then joined from the
-    stored pieces of those days and the days around them.
+    The hours that a batch touches are cut into pieces of holds again. Sessions are then joined from the
+    stored pieces of their days and the days around them.
     """
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
-        self._reports = DayTable(folder / "reports", "poll_date")
-        self._pieces = DayTable(folder / "pieces", "poll_date")
+        self._runs = hold_runs(settings, slab_seconds=utc.HOUR)
         self._sessions = DayTable(folder / "sessions", "start_date")
 
-    def accept(self, reports: DataFrame) -> None:
-        days = _store_by_poll(self._reports, reports)
-        pieces = hold_pieces(stage(self._reports.read(poll_date=days), self.settings), self.settings)
-        self._pieces.replace_days(pieces.withColumn("poll_date", F.date_from_unix_date("slab")), days)
+    def summary(self, staged: DataFrame) -> DataFrame:
+        return hold_pieces(staged, self._runs, self.settings).withColumnRenamed("slab", "poll_hour")
 
-        start_days = self._within_reach(days)
+    def accept(self, reports: DataFrame) -> None:
+        start_days = self._within_reach(self._summarise_anew(reports))
         sessions = (
-            join_pieces(self._pieces.read(poll_date=self._within_reach(start_days)), self.settings)
+            join_pieces(self._summaries.read(poll_date=self._within_reach(start_days)), self._runs, self.settings)
             .withColumn("start_date", utc.date_of("session_start"))
             .where(utc.is_among("start_date", start_days))
         )
@@ -57,20 +75,22 @@ class HoldingStream(HorizonJob):
 
     def _within_reach(self, days: Set[date]) -> set[date]:
         """The days that can share a session with these: their neighbours, and on across any all-day hold."""
-        runs = hold_runs(self.settings)
-        lasts_all_day = runs.near_slab_start() & runs.near_slab_end()
+        gap = self._runs.max_gap
+        may_last_all_day = F.sum(F.col("piece_end") - F.col("piece_start") + gap) >= utc.DAY - gap
         reached, bridges = set(days), days
         while added := utc.with_adjacent(bridges) - reached:
             reached |= added
-            bridges = days_in(self._pieces.read(poll_date=added).where(lasts_all_day), "poll_date")
+            per_aircraft = self._summaries.read(poll_date=added).groupBy("poll_date", "icao24")
+            bridges = days_in(per_aircraft.agg(may_last_all_day.alias("bridges")).where("bridges"), "poll_date")
         return reached
 
 
-class LostContactStream(HorizonJob):
+class LostContactStream(_ByPollHour):
     """Raises an alert when an airborne aircraft near the airport stays silent until it leaves the map.
 
-    Alerts are stored by the day on which contact resumed. Those that ended before a batch's earliest poll
-    are final. The others are judged again, so a late report that closes a gap withdraws its alert.
+    Of each hour, only the sightings that begin or end a stretch of contact are needed. Alerts are stored by the day
+    on which contact resumed. Those that ended before the day of a batch's earliest poll are final. The others are
+    judged again from those sightings, so a late report that closes a gap withdraws its alert.
     """
 
     _DETAILS = ("callsign_clean", "latitude", "longitude", "baro_altitude", "distance_km")
@@ -78,20 +98,27 @@ class LostContactStream(HorizonJob):
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS, radius_km: float = ALERT_RADIUS_KM):
         super().__init__(folder, settings)
         self.radius_km = radius_km
-        self._reports = DayTable(folder / "reports", "poll_date")
         self._alerts = DayTable(folder / "alerts", "resumed_date")
 
-    def accept(self, reports: DataFrame) -> None:
-        since = min(_store_by_poll(self._reports, reports), default=date.max)
-        days = {day for (day,) in self._reports.partitions() if day >= since}
-        recent = self._reports.read(poll_date=days)
-        sightings = stage(recent, self.settings).select(
-            "icao24",
-            F.col("polled_at_ts").alias("last_polled_at"),
-            *self._DETAILS,
-            (~F.col("on_ground") & (F.col("distance_km") <= self.radius_km)).alias("is_watched"),
+    def summary(self, staged: DataFrame) -> DataFrame:
+        now, in_hour = F.col("poll_timestamp"), Window.partitionBy("icao24", "poll_hour").orderBy("poll_timestamp")
+        begins, ends = (
+            F.coalesce(F.abs(now - neighbour(now).over(in_hour)) > self.settings.active_seconds, F.lit(True))
+            for neighbour in (F.lag, F.lead)
+        )
+        is_near = F.col("distance_km") <= self.radius_km
+        is_watched = (F.col("ends") & ~F.col("on_ground") & is_near).alias("is_watched")
+        return (
+            staged.withColumns({"begins": begins, "ends": ends})
+            .where("begins OR ends")
+            .select("icao24", F.col("polled_at_ts").alias("last_polled_at"), *self._DETAILS, is_watched, "poll_hour")
         )
-        newest_poll = recent.agg(F.max("poll_timestamp")).first()[0]
+
+    def accept(self, reports: DataFrame) -> None:
+        since = min(self._summarise_anew(reports), default=date.max)
+        days = {day for (day,) in self._summaries.partitions() if day >= since}
+        sightings = self._summaries.read(poll_date=days).drop("poll_hour", "poll_date")
+        newest_poll = sightings.agg(F.unix_seconds(F.max("last_polled_at"))).first()[0]
         self._alerts.declare(self._silences(sightings, newest_poll).schema)
         self._alerts.recover()
         if days:

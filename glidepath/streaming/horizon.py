@@ -2,7 +2,7 @@
 
 A later sending can replace a report and take back figures that were already written. Spark's state store
 cannot retract through a second stateful step, and it drops late rows without a trace, so these jobs keep
-their reports in tables instead. The horizon bounds the days that a batch has to read and rewrite.
+their reports in tables instead. A batch reads only the hours of its polls, and redoes only those it changes.
 """
 
 from abc import abstractmethod
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from glidepath.functions import utc
 from glidepath.models.hourly import hourly_figures
 from glidepath.models.staging import is_valid
-from glidepath.plans.refresh import append_reports, stage_days
-from glidepath.plans.upsert import MERGE_COLUMNS, StagedTable
+from glidepath.plans.restage import Restager, replace_hours
+from glidepath.plans.upsert import BY_POLL_HOUR, MERGE_COLUMNS, StagedTable
 from glidepath.session import concurrently
 from glidepath.settings import DEFAULTS, Settings
 from glidepath.sources.messages import usable_reports
@@ -57,7 +57,7 @@ class StagingStream(HorizonJob):
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
-        self._staged = StagedTable(folder / "staged", settings)
+        self._staged = StagedTable(folder / "staged", settings, BY_POLL_HOUR)
 
     def accept(self, reports: DataFrame) -> None:
         self._staged.merge(reports)
@@ -72,13 +72,13 @@ class HourlyStream(HorizonJob):
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
-        self._reports = raw_table(folder / "reports")
+        self._reports = Restager(raw_table(folder / "reports"), folder / "increments", settings)
         self._figures = DayTable(folder / "figures", "ingested_date")
 
     def accept(self, reports: DataFrame) -> None:
-        days = append_reports(self._reports, reports)
-        staged = stage_days(self._reports, days, self.settings)
-        self._figures.replace_days(hourly_figures(staged, self.settings), days)
+        hours = self._reports.append(reports)
+        replace_hours(self._figures, hourly_figures(self._reports.stage(hours), self.settings), hours)
+        self._reports.finish()
 
     def read(self) -> DataFrame:
         """The figures so far, the running hour included."""

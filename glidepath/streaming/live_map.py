@@ -54,12 +54,12 @@ class ActiveCountStream(MessageJob):
     """Keeps the exact number of aircraft, and of airborne ones, in a window that slides by the minute.
 
     Reports are reduced to one sighting per aircraft and minute. A batch adds its sightings and counts again
-    the days whose windows they fall in. Reports that reach the log after the replay horizon are ignored.
+    only the windows around them. Reports that reach the log after the replay horizon are ignored.
     """
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
-        self._sightings = DayTable(folder / "sightings", "window_date")
+        self._sightings = DayTable(folder / "sightings", "window_date", sort_by="slot")
         self._counts = DayTable(folder / "counts", "window_date")
 
     def transform(self, decoded: DataFrame) -> DataFrame:
@@ -75,20 +75,28 @@ class ActiveCountStream(MessageJob):
         window_dates = F.array_distinct(F.array(utc.date_of(earliest_window), utc.date_of("minute")))
         dated = rows.withColumn("window_date", F.explode(window_dates))
         airborne = F.max("airborne").alias("airborne")
-        sightings = dated.groupBy("icao24", "minute", "window_date").agg(airborne)
-        days = {day for (day,) in self._sightings.append(sightings)}
-
+        slot = F.floor(F.unix_seconds("minute") / length).alias("slot")
+        self._sightings.recover()
+        grown = self._sightings.append(dated.groupBy("icao24", "minute", slot, "window_date").agg(airborne))
+        self._sightings.compact(grown)
+
+        # A slot is as long as a window, so a window starts in the slot of its sightings or in the one before.
+        days = {day for (day,) in grown}
+        starts = {number - back for number in days_in(rows.select(slot), "slot") for back in (0, 1)}
+        is_recounted = utc.is_among(f"floor(unix_seconds(window_start) / {length})", starts)
         counts = (
             self._sightings.read(window_date=days)
+            .where(utc.is_among("slot", starts | {number + 1 for number in starts}))
             .withColumn("window", F.window("minute", f"{length} seconds", "1 minute"))
             .where(utc.date_of("window.start") == F.col("window_date"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .where(is_recounted)
             .groupBy("window_start", "window_end", "window_date", "icao24")
             .agg(airborne)
             .groupBy("window_start", "window_end", "window_date")
             .agg(F.count("*").alias("active_count"), F.count_if("airborne").alias("airborne_count"))
         )
-        self._counts.replace_days(counts, days)
+        self._counts.replace_where(counts, days, is_recounted)
 
     def read(self) -> DataFrame:
         """The counts so far, the windows still open included."""

@@ -37,6 +37,11 @@ def epoch(second: int) -> int:
     return int(at(second).replace(tzinfo=UTC).timestamp())
 
 
+def hour(second: int) -> int:
+    """The number since 1970 of the hour in which that second lies."""
+    return epoch(second) // HOUR
+
+
 def day(number: int):
     return TODAY + timedelta(days=number)
 

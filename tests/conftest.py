@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from glidepath.models import staging
 from glidepath.session import start_session
 from glidepath.storage.folders import Folder
 
@@ -54,6 +55,14 @@ def many_tasks(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def staging_inputs(monkeypatch) -> list:
+    """The rows that each call of `stage` deduplicates, in the order of the calls."""
+    inputs, latest = [], staging.latest
+    monkeypatch.setattr(staging, "latest", lambda rows, *rule: inputs.append(rows) or latest(rows, *rule))
+    return inputs
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 

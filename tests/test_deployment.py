@@ -2,15 +2,22 @@
 
 import json
 import os
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from glidepath.cli import main
-from glidepath.models import ACTIVE, HOURLY
+from glidepath.definitions import definition
+from glidepath.models import ACTIVE, HOURLY, RESULT_TABLES
 from glidepath.plans.deployment import Deployment
+from glidepath.plans.queries import run_ledger
+from glidepath.plans.retention import RetentionReport
 from glidepath.plans.warehouse import Warehouse
 from glidepath.sources.lake import Lake, LakeExport
+from glidepath.sources.raw import raw_table, with_dates
+from glidepath.storage import folders
 from glidepath.storage.tables import DayTable
 from glidepath.streaming.replay import deliver
 from tests.builders import (
@@ -19,15 +26,17 @@ from tests.builders import (
     at,
     day,
     epoch,
+    hour,
     lake_frame,
     lake_row,
     place,
+    raw_frame,
     report,
     response,
     response_frame,
     vector,
 )
-from tests.compare import data_files, values
+from tests.compare import assert_same_rows, data_files, run_sql, values
 
 
 @pytest.fixture
@@ -69,6 +78,61 @@ def test_the_minute_job_resumes_after_a_stop_at_any_step(spark, folder, stopped_
     stored = [data_files(folder / name) for name in ("lake", "raw", "warehouse")]
     assert run().loads == []
     assert stored == [data_files(folder / name) for name in ("lake", "raw", "warehouse")]
+    retried = deployment.ledger.read().where("run = 3")
+    assert values(retried, "step", "record_count") == [("load", 2), ("produce", 2), ("sink", 2)]
+    assert deployment.ledger.read().count() == 4 * 3 and deployment.ledger.lake_files().count() == len(stored[0])
+
+
+def test_an_increment_publishes_all_tables_at_once_and_spares_open_readers(spark, folder, stopped_at):
+    warehouse, raw = Warehouse(folder / "warehouse"), raw_table(folder / "raw")
+
+    def sizes(tables) -> list[int]:
+        return [rows.count() for rows in tables]
+
+    raw.append(with_dates(raw_frame(spark, [report(second) for second in (0, 60, 120)])))
+    warehouse.build(raw.read(), at(120))
+    opened_before = list(map(warehouse.read, RESULT_TABLES))
+
+    resent = [report(second, sent=DAY) for second in (0, 60, 120)]
+    others = [report(DAY - second, icao24="def456", origin_country="Uganda") for second in (60, 120, 180)]
+    raw.append(with_dates(raw_frame(spark, resent + others)))
+    refresh = partial(warehouse.refresh, raw, [hour(DAY - 60), hour(DAY)], at(DAY))
+    with stopped_at(DayTable, "append", after=True):
+        refresh()
+    assert sizes(map(warehouse.read, RESULT_TABLES)) == [1, 1, 1, 1]
+    refresh()
+    assert sizes(map(warehouse.read, RESULT_TABLES)) == [2, 2, 2, 2] and sizes(opened_before) == [1, 1, 1, 1]
+    assert warehouse.release().partitions(HOURLY) == {(day(1), 3)}
+    assert warehouse.superseded()[HOURLY] == {(day(0), 1), (day(1), 2)}
+
+
+def test_expiry_removes_only_due_files_and_a_later_load_loses_no_row(spark, folder):
+    deployment = Deployment(folder)
+
+    def land(icao24: str, clock: int) -> None:
+        deliver(response_frame(spark, [response([vector(icao24=icao24)])]), deployment.inbox.folder)
+        deployment.run_increment(at(clock))
+
+    land("old", 0)
+    [old_file] = data_files(deployment.lake.bucket)
+    due = RetentionReport(objects_expired=1, bytes_expired=old_file.stat().st_size)
+    assert deployment.expire_lake(at(90 * DAY)) == due and old_file.exists()
+    with patch.object(folders, "_made_here", set()), pytest.raises(PermissionError):
+        deployment.expire_lake(at(90 * DAY), dry_run=False)
+    assert [deployment.expire_lake(at(90 * DAY), dry_run=False) for _ in range(2)] == [due, RetentionReport(0, 0)]
+
+    land("late", 90 * DAY)
+    deployment.load(day(0), day(0))
+    assert values(deployment.lake.read(), "icao24") == ["late"]
+    assert values(deployment.raw.read(), "icao24") == ["late", "old"]
+    assert values(deployment.warehouse.read(HOURLY), "unique_aircraft_count") == [2]
+
+
+def test_the_ledger_holds_the_figures_of_each_run(spark, captures):
+    capture = str(captures / "sf0.001")
+    ledger = run_ledger(spark, capture)
+    assert_same_rows(ledger.drop("target"), run_sql(definition("run_figures"), capture))
+    assert len(set(values(ledger, "step", "target"))) == len(set(values(ledger, "target"))) == 3
 
 
 def test_landed_json_files_become_tables_that_sql_can_read(command, tmp_path):
@@ -81,10 +145,14 @@ def test_landed_json_files_become_tables_that_sql_can_read(command, tmp_path):
 
     status, output = command("increment", tmp_path, "--inbox-format=json", "--settings", settings, "--as-of", at(60))
     assert status == 0
-    assert json.loads(output)["produced"] == {"success_count": 2, "error_count": 1, "total_count": 3}
+    assert json.loads(output)["produced"].items() >= {"success_count": 2, "error_count": 1, "total_count": 3}.items()
+    targets = [step["target"].partition(f"{tmp_path}/")[2] for step in json.loads(output)["steps"]]
+    assert targets == ["log", "lake/raw/aircraft_states", "raw"]
+    assert "produce" in command("runs", tmp_path)[1]
 
     counts = "SELECT concat((SELECT count(*) FROM active_aircraft), ' seen, ', sum(total_observations), ' near')"
-    assert "2 seen, 1 near" in command("sql", tmp_path, f"{counts} FROM hourly_traffic")[1]
+    assert "2 seen, 1 near" in command("sql", tmp_path, f"{counts} FROM hourly_traffic", "--as-of", at(602))[1]
+    assert "0 seen, 1 near" in command("sql", tmp_path, f"{counts} FROM hourly_traffic", "--as-of", at(603))[1]
     assert command("stream", tmp_path, "health")[0] == 0
     assert list(Path(tmp_path, "streams", "health").rglob(f"arrival_date={day(0)}"))
 
@@ -108,6 +176,8 @@ def test_a_lake_is_backfilled_checked_refiled_and_listed_for_expiry(spark, comma
     assert Lake(folder / "refiled").read().count() == 3 and spark.read.parquet(due).count() == 2
     with pytest.raises(FileExistsError):
         command("refile", folder.path, f"{lake.bucket.path}/")
+    with pytest.raises(PermissionError):
+        Deployment(folder).expire_lake(at(999 * DAY), dry_run=False)
     assert data_files(lake.bucket) == files
 
 

@@ -7,12 +7,12 @@ import pytest
 from glidepath.plans.load import DayLoad, load_days
 from glidepath.plans.refile import describe_refiled, refile
 from glidepath.plans.retention import LakeCopy, RetentionReport, judge_objects, list_objects
-from glidepath.quality.lake_audit import reconcile, take_inventory
+from glidepath.quality.lake_audit import compare_layouts, reconcile, take_inventory
 from glidepath.schemas import LISTING_SCHEMA
 from glidepath.sources.lake import Lake, LakeExport
 from glidepath.sources.raw import raw_table, with_dates
 from glidepath.storage.tables import DayTable
-from tests.builders import DAY, HOUR, MIDNIGHT, at, day, frame, lake_frame, lake_row, raw_frame, report
+from tests.builders import DAY, HOUR, MIDNIGHT, NAN, at, day, frame, lake_frame, lake_row, raw_frame, report
 from tests.compare import assert_same_rows, records, values
 
 FOLDER = "raw/aircraft_states/year=2025/month=03/day=01/hour=12"
@@ -90,6 +90,34 @@ def test_a_load_replaces_its_days_skips_those_without_files_and_can_be_repeated(
     assert values(quarantine.read(), "icao24", "status") == [("misfiled", "wrong_day")]
 
 
+def test_a_load_reads_each_file_once(spark, folder, lake, monkeypatch):
+    export(spark, [lake_row(report()), lake_row(report(), ingested_at=None)]).restore(lake)
+    reads, scan = spark.sparkContext.accumulator(0), lake.scan
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(lake, "scan", lambda days: scan(days).mapInArrow(counted, scan(days).schema))
+    load_days(lake, raw_table(folder / "raw"), DayTable(folder / "quarantine", "folder_date"), [day(0)])
+    assert reads.value == 2
+
+
+def test_files_of_two_layouts_are_read_as_one_table(spark, folder):
+    old, new = folder / "old files", folder / "old files, widened"
+    columns = "folder_date date, icao24 string, baro_altitude double"
+    frame(spark, [(day(0), "a", 5.0)] * 2 + [(day(1), None, NAN)], columns).write.parquet(old.path)
+    widened = frame(spark, [(day(0), "b", 9.0, None), (day(0), "a", None, 3)], f"{columns}, category bigint")
+    widened.select(*reversed(widened.columns)).write.parquet(new.path)
+    compared = compare_layouts(old, new, "category")
+    assert values(compared, *compared.columns) == [
+        (day(0), None, 3, 2, 2, 9.0),
+        (day(0), 3, 1, 0, 1, None),
+        (day(1), None, 1, 1, 0, None),
+    ]
+
+
 def test_refiling_puts_each_row_under_its_own_hour_in_few_files(spark, folder, lake):
     rows = [lake_row(report(second), file=f"batch_{second}.parquet") for second in range(5)]
     rows += [lake_row(report(10), filed=HOUR)] * 2 + [lake_row(report(MIDNIGHT - 1), filed=MIDNIGHT)]

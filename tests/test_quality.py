@@ -9,7 +9,7 @@ from glidepath.quality.checks import DECLARED_CHECKS, Check, DataQualityError, c
 from glidepath.quality.report import check_models
 from glidepath.sources.raw import raw_table, with_dates
 from glidepath.storage.tables import DayTable
-from tests.builders import DAY, HOUR, MIDNIGHT, NAN, at, day, frame, place, raw_frame, report
+from tests.builders import DAY, HOUR, MIDNIGHT, NAN, at, day, frame, hour, place, raw_frame, report
 from tests.compare import data_files, values
 
 ONLY_OFF_PEAK = Check(HOURLY, "traffic_period", "accepted_values", ("off_peak",))
@@ -60,14 +60,15 @@ def test_the_last_good_tables_stay_until_a_good_build_replaces_them_whole(spark,
     raw = raw_table(folder / "raw")
     raw.append(with_dates(raw_frame(spark, [report(0)])))
     warehouse.build(raw.read(), at(0))
-    published = data_files(warehouse.release())
+    published, files = warehouse.release(), data_files(warehouse.folder)
 
     raw.append(with_dates(raw_frame(spark, [report(3 * HOUR)])))
     with pytest.raises(DataQualityError):
         warehouse.build(raw.read(), at(0))
     with pytest.raises(DataQualityError):
-        warehouse.refresh(raw, [day(0)], at(0))
-    assert data_files(warehouse.release()) == published
+        warehouse.refresh(raw, [hour(3 * HOUR)], at(0))
+    assert warehouse.release() == published and files <= data_files(warehouse.folder)
+    assert values(warehouse.read(HOURLY), "traffic_hour") == [at(0)]
     assert values(spark.table(STAGED), "ingested_at") == [at(0)]
 
     warehouse.build(raw_frame(spark, [report(DAY)]), at(0))
@@ -83,6 +84,15 @@ def test_empty_models_pass_and_are_published(spark, folder):
     ]
 
 
+def test_a_build_is_summarised_without_staging_again(spark, folder):
+    raw_frame(spark, [report(), report(), report(DAY, **place(500))]).write.parquet(folder.below("raw"))
+    warehouse = Warehouse(folder / "warehouse")
+    warehouse.build(spark.read.parquet(folder.below("raw")), at(0))
+    summary = warehouse.summarise()
+    assert values(summary.where(f"model = '{STAGED}'"), "row_count", "day_count", "last_date") == [(2, 2, day(1))]
+    assert all("/warehouse/" in name for name in summary.inputFiles())
+
+
 def test_repeats_are_told_apart(spark):
     rows = [report(icao24="a")] * 3 + [report(icao24="b"), report(icao24="b"), report(icao24="c")]
     rows += [report(sent=MIDNIGHT, icao24="c", latitude=None), report(icao24="d"), *[report(icao24=None)] * 2]

@@ -6,11 +6,11 @@ import pytest
 
 from glidepath.models import COUNTRIES, HOLDING, HOURLY
 from glidepath.models.daily import daily_models, daily_totals
-from glidepath.plans.refresh import DailyTables, apply_increment
+from glidepath.plans.refresh import DailyTables, StoredTotals, apply_increment
 from glidepath.plans.upsert import MERGE_COLUMNS, StagedTable
 from glidepath.sources.raw import raw_table
 from glidepath.storage.tables import DayTable
-from tests.builders import DAY, HOUR, day, odd_reports, raw_frame, report, staged_frame
+from tests.builders import DAY, HOUR, at, day, odd_reports, raw_frame, report, staged_frame
 from tests.compare import assert_same_rows, data_files, values
 
 
@@ -40,10 +40,32 @@ def test_a_resending_leaves_its_day_however_long_ago(folder, results, apply):
     assert apply(resent + losers) == {day(0), day(1), day(2), day(60)}
     assert values(results.read(COUNTRIES), "ingested_date") == [day(0), day(3), day(60)]
     assert values(results.read(HOLDING), "ingested_date") == [day(60)]
+    assert (folder / HOLDING).find("ingested_date=*") == [f"ingested_date={day(60)}"]
     assert untouched and untouched <= data_files(folder)
     assert_equals_rebuild(results, [*stored, bystander, *resent, *losers])
 
 
+@pytest.mark.parametrize("days", [5, 50])
+def test_a_small_batch_restages_its_hours_only_however_long_the_history(results, apply, staging_inputs, days):
+    history = [report(-hours * HOUR) for hours in range(24 * days)]
+    history += [report(-number * DAY, poll_timestamp=None) for number in range(days)]
+    apply(history)
+    batch = [report(60), report(61, poll_timestamp=None)]
+    apply(batch)
+    assert values(staging_inputs[-1], "ingested_at") == [at(0), at(60), at(61)]
+    assert len(staging_inputs[-1].inputFiles()) == 3
+    assert_equals_rebuild(results, history + batch)
+
+
+def test_the_hour_that_a_report_without_a_poll_left_is_not_forgotten_in_a_stop(results, apply, stopped_at):
+    first, second = ([report(second, poll_timestamp=None)] for second in (0, 9 * DAY))
+    apply(first)
+    with stopped_at(StoredTotals, "update"):
+        apply(second)
+    assert apply(second) == {day(0), day(9)}
+    assert_equals_rebuild(results, first + second)
+
+
 def test_the_moving_average_is_corrected_in_the_weeks_it_reaches(folder, results, apply):
     saturdays = [report(7 * week * DAY) for week in range(5)]
     apply(saturdays)
@@ -100,6 +122,13 @@ def test_a_merge_says_what_became_of_each_row(spark, folder):
     assert untouched and untouched <= data_files(folder)
 
 
+def test_the_place_within_one_offset_decides_in_whichever_piece_it_comes(spark, folder):
+    table, row = StagedTable(folder), report()
+    for index in (1, 2, 0):
+        table.merge(raw_frame(spark, [row | {"squawk": str(index)}]).selectExpr("*", f"{index}L AS source_index"))
+    assert values(table.read(), "squawk") == ["2"]
+
+
 def test_merging_in_pieces_with_a_stop_equals_staging_everything(spark, folder, stopped_at):
     table, rows = StagedTable(folder), odd_reports(seed=5)
     table.merge(raw_frame(spark, rows[:150]))

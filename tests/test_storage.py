@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from glidepath.storage import folders, tables
 from glidepath.storage.scratch import SHARED_FOLDER_SETTING, new_folder, spilled
 from glidepath.storage.tables import DayTable
 from tests.builders import day, frame
@@ -41,6 +42,28 @@ def test_replacing_days_touches_no_other_and_empties_those_without_rows(spark, t
     assert untouched and untouched <= data_files(table.folder)
 
 
+@pytest.mark.parametrize("is_inherited", [False, True])
+def test_an_emptied_day_vanishes_but_only_a_folder_of_this_process_is_removed(spark, table, monkeypatch, is_inherited):
+    if is_inherited:
+        monkeypatch.setattr(folders, "_made_here", set())
+        with pytest.raises(PermissionError):
+            table.folder.remove(f"day={day(2)}")
+    table.replace_days(frame(spark, [], COLUMNS), [day(2)])
+    assert table.partitions() == {(day(0),), (day(1),), (None,)} and len(content(table)) == 3
+    assert table.folder.count(f"day={day(2)}") == is_inherited and not data_files(table.folder / f"day={day(2)}")
+    table.append(frame(spark, ROWS[2:3], COLUMNS))
+    assert len(table.partitions()) == 4 and content(table) == ROWS
+
+
+def test_a_day_is_compacted_after_many_appends(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_APPENDS", 2)
+    files = []
+    for _ in range(3):
+        table.compact(table.append(frame(spark, ROWS[:1], COLUMNS)))
+        files.append(len(data_files(table.folder / f"day={day(0)}")))
+    assert files == [2, 1, 2] and content(table) == ROWS[:1] * 3 + ROWS
+
+
 def test_a_table_can_be_replaced_by_nothing(spark, table):
     table.replace_all(frame(spark, ROWS, COLUMNS).repartition(2).where(F.rand() > 2))
     assert content(table) == []
