@@ -1,10 +1,10 @@
 """Which stays meet: they overlap in time, ends included, and lie within a radius of each other.
 
 A stay has a unique `id`, a `start` and an `end` in whole seconds, a `latitude`, a `longitude` and a `height`.
-In a crowd nearly every pair meets, so pairs are never listed. Spark cuts the stays by the hour, sorts a crowded
-hour into compact blocks of bounded size, and makes a tile of every two blocks within reach of each other.
-In a tile, a stay is settled at once against any group that lies wholly within its radius, from sorted times.
-Only the stays near the rim of its circle are compared with it one by one.
+In a crowd nearly every pair meets, so pairs are never listed. Spark cuts the stays by the hour, and sorts a crowded
+hour by place and height into blocks of bounded size. Where only time decides between two blocks, they exchange counts
+per second. Only two blocks on the rim of each other's radius or level are copied into a tile. There a stay is settled
+at once against any group that lies wholly within its radius, and compared one by one with the rest.
 """
 
 import math
@@ -12,12 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from glidepath.functions.geo import EARTH_RADIUS_KM
 from glidepath.functions.utc import HOUR
 from glidepath.operators.components import EDGE_COLUMNS, as_stars
+from glidepath.operators.rows import latest, stack
 from glidepath.operators.workers import ship_with_tasks
 from glidepath.storage.scratch import spill
 
@@ -34,14 +35,13 @@ def _squared_chord(radius_km: float) -> float:
     return (2 * math.sin(radius_km / EARTH_RADIUS_KM / 2)) ** 2
 
 
-def _z_order() -> Column:
-    """A number that is close for close positions. Reading binary digits in base 4 lets them interleave."""
-    steps = (F.floor((F.col(name) + 180) * 2**20) for name in ("latitude", "longitude"))
-    north, east = (F.conv(F.bin(step), 4, 10).cast("bigint") for step in steps)
-    return 2 * north + east
+def _cell(radius_km: float) -> Column:
+    """The cell of a grid so fine that two neighbouring cells lie wholly within the radius."""
+    degrees = math.degrees(radius_km / EARTH_RADIUS_KM) / 4
+    return F.array(F.floor(F.col("latitude") / degrees), F.floor(F.col("longitude") / degrees))
 
 
-def _by_hour(stays: DataFrame) -> DataFrame:
+def _by_hour(stays: DataFrame, radius_km: float) -> DataFrame:
     """Each stay once for every `hour` it touches, with its place on the globe."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     place = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
@@ -51,38 +51,88 @@ def _by_hour(stays: DataFrame) -> DataFrame:
         "end",
         "height",
         *(coordinate.alias(axis) for axis, coordinate in zip(_AXES, place)),
-        _z_order().alias("z_order"),
+        _cell(radius_km).alias("cell"),
         F.explode(F.sequence(F.floor(F.col("start") / HOUR), F.floor(F.col("end") / HOUR))).alias("hour"),
     )
 
 
+def _blocks(stays: DataFrame, radius_km: float, block_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The stays with their `hour` and `block`, and the blocks `_within_reach`; None if every hour is one block."""
+    hourly = _by_hour(stays, radius_km)
+    if hourly.groupBy("hour").count().where(F.col("count") > block_size).isEmpty():
+        return hourly.drop("cell").withColumn("block", F.lit(0)), None
+    order = ("hour", "cell", "height", "id")
+    in_order = hourly.repartitionByRange(*order).sortWithinPartitions(*order).drop("cell")
+    blocks = spill(in_order.withColumn("block", F.expr(f"monotonically_increasing_id() div {block_size}")))
+    return blocks, spill(_within_reach(blocks, radius_km))
+
+
 def _within_reach(blocks: DataFrame, radius_km: float) -> DataFrame:
-    """Each block's tiles: one to itself, and one with each block of its hour whose box comes within the radius."""
+    """Each `block` with itself and every `other` of its hour whose box comes within the radius.
+
+    `is_inside` says that two different blocks together fit the radius, and the last columns how their heights differ.
+    """
 
-    def gap(axis: str) -> Column:
-        own, other = F.col(f"own.{axis}"), F.col(f"other.{axis}")
-        return F.greatest(own["low"] - other["high"], other["low"] - own["high"], F.lit(0))
+    def apart(name: str) -> tuple[Column, Column, Column]:
+        """The least and the greatest distance between the two blocks along an axis, and their extent together."""
+        own, other = F.col(f"own.{name}"), F.col(f"other.{name}")
+        return (
+            F.greatest(own["low"] - other["high"], other["low"] - own["high"], F.lit(0)),
+            F.greatest(own["high"] - other["low"], other["high"] - own["low"]),
+            F.greatest(own["high"], other["high"]) - F.least(own["low"], other["low"]),
+        )
 
-    sides = (F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")).alias(axis) for axis in _AXES)
+    sides = (F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in (*_AXES, "height"))
     boxes = blocks.groupBy("hour", "block").agg(*sides)
+    gap, _, extent = (sum(length**2 for length in lengths) for lengths in zip(*map(apart, _AXES)))
+    is_inside = (extent <= _squared_chord(radius_km)) & (F.col("own.block") != F.col("other.block"))
     return (
         boxes.alias("own")
         .join(boxes.alias("other"), "hour")
-        .where(sum(gap(axis) ** 2 for axis in _AXES) <= _squared_chord(radius_km))
-        .select("hour", "own.block", F.sort_array(F.array("own.block", "other.block")).alias("tile"))
+        .where(gap <= _squared_chord(radius_km))
+        .select("hour", "own.block", "other.block", is_inside, *apart("height")[:2])
+        .toDF("hour", "block", "other", "is_inside", "least_climb", "most_climb")
     )
 
 
-def _tiles(stays: DataFrame, radius_km: float, block_size: int) -> GroupedData:
-    """The stays in groups of one `block` or two, all of one hour."""
-    hourly = _by_hour(stays)
-    if hourly.groupBy("hour").count().where(F.col("count") > block_size).isEmpty():
-        return hourly.drop("z_order").withColumn("block", F.lit(0)).groupBy("hour")
+def _into_tiles(stays: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A copy of each stay for every pair that its block is in."""
+    tiles = pairs.select("hour", "block", F.sort_array(F.array("block", "other")).alias("tile"))
+    return stays.join(tiles, ["hour", "block"])
 
-    order = ("hour", "z_order", "id")
-    in_order = hourly.repartitionByRange(*order).sortWithinPartitions(*order).drop("z_order")
-    blocks = spill(in_order.withColumn("block", F.expr(f"monotonically_increasing_id() div {block_size}")))
-    return blocks.join(_within_reach(blocks, radius_km), ["hour", "block"]).groupBy("hour", "tile")
+
+def _second(time: str) -> Column:
+    """A time within the row's hour. Anything earlier is -1, and anything later the last second."""
+    return F.least(F.greatest(F.col(time) - F.col("hour") * HOUR, F.lit(-1)), F.lit(HOUR - 1))
+
+
+def _count_by_time(stays: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What `_Tile.counts` would give for pairs of blocks that lie inside and are wholly level, `is_level`, or not.
+
+    A stay overlaps those that have started by its end, less those that ended before its start. One from an earlier
+    hour has met all that started before this hour already.
+    """
+    marks = F.array(*(F.struct(_second(time).alias("second"), F.lit(time).alias("mark")) for time in ("start", "end")))
+    own = stays.select("hour", "block", "id", F.inline(marks))
+    is_end, is_level, starts_here = F.col("mark") == "end", F.col("is_level"), F.col("starts_here")
+    sums = {"started": ~is_end, "ended": is_end, "level_started": ~is_end & is_level, "level_ended": is_end & is_level}
+    per_second = (
+        own.groupBy("hour", F.col("block").alias("other"), "second", "mark")
+        .count()
+        .join(pairs, ["hour", "other"])
+        .groupBy("hour", "block", "second")
+        .agg(*(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in sums.items()))
+    )
+    asked_at = F.when(is_end, F.col("second")).otherwise(F.greatest(F.col("second") - 1, F.lit(-1)))
+    asking = own.withColumns({"starts_here": F.col("second") >= 0, "second": asked_at})
+    so_far = Window.partitionBy("hour", "block").orderBy("second")
+    totals = stack([per_second, asking]).withColumns({name: F.sum(name).over(so_far) for name in sums})
+    met, level = (
+        F.when(is_end, F.col(started)).when(starts_here, -F.col(ended)).otherwise(-F.col(started))
+        for started, ended in (("started", "ended"), ("level_started", "level_ended"))
+    )
+    ahead = F.when(~is_end & starts_here, F.col("started") - F.col("ended")).otherwise(0)
+    return totals.where("id IS NOT NULL").fillna(0).select("id", met, ahead, level)
 
 
 def _count_below(values: np.ndarray, prefixes: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -216,18 +266,32 @@ def count_encounters(
     Two stays are at one level if their heights differ by less than the limit, which must be positive. The
     stays are read more than once.
     """
-    return (
-        _tiles(stays, radius_km, block_size)
-        .applyInArrow(
-            lambda table: _Tile(table, radius_km).counts(height_limit),
-            "id bigint, met bigint, ahead bigint, level bigint",
-        )
-        .groupBy("id")
-        .agg((F.sum("met") - 1).alias("met"), F.sum("ahead").alias("ahead"), (F.sum("level") - 1).alias("level"))
+
+    def count_in(tiles: GroupedData) -> DataFrame:
+        columns = "id bigint, met bigint, ahead bigint, level bigint"
+        return tiles.applyInArrow(lambda table: _Tile(table, radius_km).counts(height_limit), columns)
+
+    blocks, pairs = _blocks(stays, radius_km, block_size)
+    if pairs is None:
+        counts = count_in(blocks.groupBy("hour"))
+    else:
+        pairs = pairs.withColumn("is_level", F.col("most_climb") < height_limit)
+        by_time = F.col("is_inside") & (F.col("is_level") | (F.col("least_climb") >= height_limit))
+        counts = count_in(_into_tiles(blocks, pairs.where(~by_time)).groupBy("hour", "tile"))
+        counts = counts.union(_count_by_time(blocks, pairs.where(by_time)))
+    return counts.groupBy("id").agg(
+        (F.sum("met") - 1).alias("met"), F.sum("ahead").alias("ahead"), (F.sum("level") - 1).alias("level")
     )
 
 
 def link_encounters(stays: DataFrame, radius_km: float, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Edges between ids, far fewer than the pairs that meet, but with the same connected components."""
-    tiles = _tiles(stays, radius_km, block_size)
+    blocks, pairs = _blocks(stays, radius_km, block_size)
+    if pairs is None:
+        tiles = blocks.groupBy("hour")
+    else:
+        # Where only time decides, the longest of the stays that start together meets all that they meet.
+        longest = latest(blocks.withColumn("second", _second("start")), ["hour", "block", "second"], ["end", "id"])
+        inside = _into_tiles(longest.drop("second"), pairs.where("is_inside"))
+        tiles = stack([inside, _into_tiles(blocks, pairs.where("NOT is_inside"))]).groupBy("hour", "tile")
     return tiles.applyInArrow(lambda table: _Tile(table, radius_km).links(), EDGE_COLUMNS)

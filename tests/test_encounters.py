@@ -5,8 +5,10 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from glidepath.operators import encounters
 from glidepath.operators.encounters import count_encounters, link_encounters
 from tests.brute_force import component_labels, great_circle_km
 from tests.builders import HOUR, frame
@@ -75,3 +77,25 @@ def test_heights_at_the_limit_count_alike_in_a_small_group_and_in_a_crowd(spark,
     height = "CASE id WHEN 0 THEN 1900.2D WHEN 1 THEN 2050.2D ELSE 2900D END height"
     stays = spark.range(2 + others).selectExpr("id", "0L start", "60L end", "1D latitude", "2D longitude", height)
     assert values(count_encounters(stays, RADIUS_KM, HEIGHT_LIMIT).where("id < 2"), "level") == [1, 1]
+
+
+@pytest.mark.parametrize("size", [1000, 4000])
+def test_a_tight_crowd_is_copied_a_few_times_however_many_blocks_it_fills(spark, monkeypatch, size):
+    chance = np.random.RandomState(size)
+    start = chance.choice([3000, 3599, 3600, 3700], size)
+    end, height = start + chance.choice([0, 1, 599], size), chance.randint(10_000, 30_000, size) / 10
+    stays = zip(range(size), start.tolist(), end.tolist(), chance.uniform(1, 1.001, size), [2.0] * size, height)
+    crowd = frame(spark, stays, "id bigint, start bigint, end bigint, latitude double, longitude double, height double")
+    copies, into_tiles = [], encounters._into_tiles
+    with monkeypatch.context() as patched:
+        patched.setattr(encounters, "_into_tiles", lambda *frames: copies.append(into_tiles(*frames)) or copies[-1])
+        counted = count_encounters(crowd, RADIUS_KM, HEIGHT_LIMIT, block_size=100)
+        links = link_encounters(crowd, RADIUS_KM, block_size=100)
+    assert all(rows.count() <= 6 * size for rows in copies)
+
+    meets = (start[:, None] <= end) & (start <= end[:, None]) & ~np.eye(size, dtype=bool)
+    kinds = (meets, meets & (start < start[:, None]), meets & (abs(height - height[:, None]) < HEIGHT_LIMIT))
+    assert values(counted, *counted.columns) == list(zip(range(size), *(kind.sum(axis=1) for kind in kinds)))
+    one_component = [(0, number) for number in range(size)]
+    nodes = range(size)
+    assert component_labels(nodes, values(links, "source", "target")) == component_labels(nodes, one_component)
