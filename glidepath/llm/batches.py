@@ -1,6 +1,8 @@
 """Running NumPy code on Arrow batches, in slices of bounded size."""
 
 import io
+import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -25,6 +27,7 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _PACKAGE = Path(__file__).parents[1]
 _applications_with_package: set[str] = set()
+_shipping = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -94,24 +97,29 @@ def slices(column: pa.Array) -> Iterator[slice]:
         start = end
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, so that a worker keeps its vocabularies from task to task."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_package or not _PACKAGE.is_dir():
-        return
+def _store_package(spark: SparkSession) -> str:
+    """Zip the package into the shared folder, and return the file's URI."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    folder, name = new_folder(spark, "code"), f"{_PACKAGE.name}-workers.zip"
+    folder, name = new_folder(spark, "code"), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     file_system, path = folder.locate(name)
     stream = file_system.create(path)
     try:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    context.addPyFile(f"{folder.uri()}/{name}")
-    _applications_with_package.add(context.applicationId)
+    return f"{folder.uri()}/{name}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, so that a worker keeps its vocabularies from task to task."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId not in _applications_with_package and _PACKAGE.is_dir():
+            context.addPyFile(_store_package(spark))
+            _applications_with_package.add(context.applicationId)
 
 
 def map_batches(rows: DataFrame, function: BatchFunction, columns: str | StructType) -> DataFrame:
