@@ -1,4 +1,4 @@
-"""Turning many texts into token ids while encoding each distinct word of a batch only once."""
+"""Turning many texts into token ids while encoding a word that recurs only once."""
 
 import os
 from collections.abc import Callable, Iterable, Mapping
@@ -12,6 +12,9 @@ import tokenizers
 
 from glidepath.llm.batches import Ragged
 
+# The size of the words, with their ids, that a worker remembers from batch to batch.
+KNOWN_BYTES = 24 * 2**20
+
 _WORDS_PER_RUN = 256
 
 
@@ -47,21 +50,27 @@ def _runs(words: Ragged) -> list[str]:
 
 
 class BatchEncoder:
-    """Applies a byte-level encoder of single texts to the distinct words of a batch, and puts the texts together."""
+    """Applies a byte-level encoder of single texts to the new words of a batch, and puts the texts together."""
 
     def __init__(self, encode_text: Callable[[str], Iterable[int]], token_bytes: Mapping[int, int]):
         self.dtype = np.dtype("<u2" if max(token_bytes) < 2**16 else "<u4")
         self._encode_text = encode_text
         self._token_bytes = np.zeros(max(token_bytes) + 1, np.int64)
         self._token_bytes[list(token_bytes)] = list(token_bytes.values())
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, column: pa.Array) -> Ragged:
         """The ids of each text of a column, in the narrowest little-endian type that holds the vocabulary."""
         texts = Ragged.from_binary(column)
         offsets = _word_offsets(texts)
-        words = Ragged(texts.values, offsets).to_binary().dictionary_encode()
-        encoded = self._encode_words(Ragged.from_binary(words.dictionary))
-        ids = Ragged.from_binary(encoded.to_binary().take(words.indices), self.dtype)
+        known = len(self._known_words)
+        words = pa.concat_arrays([self._known_words, Ragged(texts.values, offsets).to_binary()]).dictionary_encode()
+        new_ids = self._encode_words(Ragged.from_binary(words.dictionary[known:])).to_binary()
+        word_ids = pa.concat_arrays([self._known_ids, new_ids])
+        # Frequent words are met first, so nothing is gained by replacing them later.
+        if words.dictionary.nbytes + word_ids.nbytes <= KNOWN_BYTES:
+            self._known_words, self._known_ids = words.dictionary, word_ids
+        ids = Ragged.from_binary(word_ids.take(words.indices[known:]), self.dtype)
         return Ragged(ids.values, ids.offsets[np.searchsorted(offsets, texts.offsets)])
 
     def _encode_words(self, words: Ragged) -> Ragged:
