@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from glidepath.llm.batches import Ragged, map_column, slices
 from glidepath.llm.columns import column_of, named
 from glidepath.llm.sketches import fill_sketches, shingle_sets
-from glidepath.llm.tiles import BUCKET, TILE_COLUMNS, comparisons, into_tiles, map_tiles, shared_buckets, spanning_edges
+from glidepath.llm.tiles import (
+    BUCKET,
+    SMALL_BLOCK,
+    TILE_COLUMNS,
+    comparisons,
+    into_tiles,
+    map_tiles,
+    shared_buckets,
+    spanning_edges,
+)
 from glidepath.operators.components import EDGE_COLUMNS, with_components
 from glidepath.storage.scratch import spill
 
@@ -125,7 +134,7 @@ def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> D
 def _leader_tiles(members: DataFrame, loads: DataFrame) -> DataFrame:
     """Tiles in which a leader, on the left, meets each of its followers once, however many buckets they share."""
     followers = spill(members.where("id <> leader").select("leader", "id").distinct().join(loads, "id"))
-    leaders = spill(followers.groupBy("leader").agg(F.ceil(F.sum("load")).alias("tiles")))
+    leaders = spill(followers.groupBy("leader").agg(F.ceil(F.sum("load") / SMALL_BLOCK).alias("tiles")))
     left = leaders.selectExpr("leader", "leader AS id", "explode(sequence(0, tiles - 1)) AS tile")
     right = followers.join(leaders, "leader").selectExpr("leader", "id", "pmod(xxhash64(id), tiles) AS tile")
     sides = "id AS group", "id = leader AS is_left", "id <> leader AS is_right"

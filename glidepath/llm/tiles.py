@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glidepath.functions.numbers import clamp
 from glidepath.llm.batches import map_batches
 from glidepath.operators.components import as_stars
 from glidepath.storage.scratch import spill
@@ -19,6 +20,9 @@ BUCKET = ["table", "bucket"]
 TILE = [*BUCKET, "tile"]
 TILE_COLUMNS = [*TILE, "is_left", "is_right", "id"]
 
+# Where a few rows meet a crowd, copying them is cheap, and the crowd is dealt in blocks of this share.
+SMALL_BLOCK = 1 / 8
+
 _EDGES_IN_MEMORY = 2**20
 
 
@@ -38,8 +42,9 @@ def into_tiles(members: DataFrame) -> DataFrame:
     """
     groups = members.groupBy(*BUCKET, "group").agg(F.sum(F.least("load", F.lit(1.0))).alias("load"))
     largest = F.max(F.when(F.col("group").isNotNull(), F.struct("load", "group")))
-    inner = F.when(F.col("load") > 1, F.col("largest"))
+    inner = F.when(F.col("largest.load") > SMALL_BLOCK, F.col("largest"))
     inner_load = F.coalesce(inner["load"], F.lit(0.0))
+    outer_load = F.col("load") - inner_load
     plans = (
         groups.groupBy(*BUCKET)
         .agg(F.sum("load").alias("load"), largest.alias("largest"), F.count("*").alias("groups"))
@@ -47,8 +52,8 @@ def into_tiles(members: DataFrame) -> DataFrame:
         .select(
             *BUCKET,
             inner["group"].alias("inner_group"),
-            F.ceil(inner_load).alias("inner_blocks"),
-            F.greatest(F.ceil(F.col("load") - inner_load), F.lit(1)).alias("outer_blocks"),
+            F.ceil(inner_load / clamp(outer_load, SMALL_BLOCK, 1.0)).alias("inner_blocks"),
+            F.greatest(F.ceil(outer_load), F.lit(1)).alias("outer_blocks"),
         )
     )
     outer_blocks, lot = F.col("outer_blocks"), F.xxhash64("id")
