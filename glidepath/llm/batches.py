@@ -19,10 +19,16 @@ from pyspark.sql.types import StructType
 from glidepath.llm.columns import named
 from glidepath.storage.scratch import new_folder
 
-# NumPy needs some ten times a slice's size for its temporaries. A longer row is a slice by itself.
+# NumPy needs some ten times a slice's size for its temporaries, and where it hashes every word or letter some
+# forty times. A longer row is a slice by itself.
 SLICE_VALUES = 8 * 2**20
+THIN_SLICE_VALUES = 2 * 2**20
 SLICE_ROWS = 4096
 
+# A batch is held several times over outside the heap, so it should be no larger than a slice.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "7m"
+
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _PACKAGE = Path(__file__).parents[1]
@@ -85,13 +91,13 @@ class Ragged:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
 
-def slices(column: pa.Array) -> Iterator[slice]:
-    """Cut a text, binary or list column into runs of at most `SLICE_ROWS` rows and `SLICE_VALUES` values."""
+def slices(column: pa.Array, values: int = SLICE_VALUES) -> Iterator[slice]:
+    """Cut a text, binary or list column into runs of at most `SLICE_ROWS` rows and that many values."""
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     offsets = np.concatenate([[0], np.cumsum(measure(column).fill_null(0).to_numpy(), dtype=np.int64)])
     start = 0
     while start < len(column):
-        fitting = int(np.searchsorted(offsets, offsets[start] + SLICE_VALUES, "right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[start] + values, "right")) - 1
         end = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, end)
         start = end
@@ -123,13 +129,26 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: BatchFunction, columns: str | StructType) -> DataFrame:
-    """`mapInArrow` for a function of this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, columns)
+    """`mapInArrow` for a function of this package. It lowers `BATCH_BYTES_SETTING` unless the session has set it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(run, columns)
 
 
 def map_column(
-    rows: DataFrame, column: Column, function: Callable[[pa.Array], Sequence], added: str, keep: Sequence[str]
+    rows: DataFrame,
+    column: Column,
+    function: Callable[[pa.Array], Sequence],
+    added: str,
+    keep: Sequence[str],
+    slice_values: int = THIN_SLICE_VALUES,
 ) -> DataFrame:
     """For every row, the columns to `keep` and the `added` ones, which `function` makes from a slice of `column`.
 
@@ -141,7 +160,7 @@ def map_column(
 
     def add_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.columns[-1]):
+            for part in slices(batch.columns[-1], slice_values):
                 *kept, values = batch[part].columns
                 yield pa.record_batch([*kept, *function(values)], schema.names)
 

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glidepath.llm.batches import Ragged, map_column
+from glidepath.llm.batches import SLICE_VALUES, Ragged, map_column
 from glidepath.llm.columns import named, text_of
 from glidepath.llm.tokens import BatchEncoder
 from glidepath.llm.transducer import MergeTransducer, Utf8Stream
@@ -85,7 +85,11 @@ def load_codec(ranks_path: str) -> Codec:
 
 def encode(rows: DataFrame, ranks_path: str, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Add `ids`: the tokens of the whole text, however long, without special tokens. Null and empty text have none."""
-    return map_column(rows, text_of(text), lambda texts: [load_codec(ranks_path).encode(texts)], "ids array<int>", keep)
+
+    def ids_of(texts: pa.Array) -> list[pa.Array]:
+        return [load_codec(ranks_path).encode(texts)]
+
+    return map_column(rows, text_of(text), ids_of, "ids array<int>", keep, SLICE_VALUES)
 
 
 def decode(rows: DataFrame, ranks_path: str, ids: str = "ids", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -107,4 +111,4 @@ def encode_and_decode(
         ids = codec.encode(texts)
         return [ids, codec.decode(ids)]
 
-    return map_column(rows, text_of(text), both, "ids array<int>, decoded string", keep)
+    return map_column(rows, text_of(text), both, "ids array<int>, decoded string", keep, SLICE_VALUES)

@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glidepath.llm.batches import Ragged, map_column
+from glidepath.llm.batches import SLICE_VALUES, Ragged, map_column
 from glidepath.llm.columns import named, text_of
 from glidepath.llm.tokens import DocumentTokenizer
 from glidepath.storage.scratch import spill
@@ -127,7 +127,8 @@ def pack_along_curve(
         return [curve.keys(ids), ids.lengths(), ids.to_binary()]
 
     given = documents.select(named(doc_id).alias("doc_id"), text_of(text).alias("text"))
-    encoded = map_column(given, F.col("text"), encode, "hilbert_key bigint, doc_tokens bigint, ids binary", ["doc_id"])
+    added = "hilbert_key bigint, doc_tokens bigint, ids binary"
+    encoded = map_column(given, F.col("text"), encode, added, ["doc_id"], SLICE_VALUES)
     # Token ids hold few repeats, so only an entropy coder makes them smaller.
     ordered = _along_curve(spill(encoded, compression="zstd"))
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glidepath.llm.batches import Ragged, map_batches, map_column, slices
+from glidepath.llm.batches import THIN_SLICE_VALUES, Ragged, map_batches, map_column, slices
 from glidepath.llm.columns import column_of, columns_of, fingerprint, named, text_of
 from glidepath.llm.sampling import sample_per_label
 from glidepath.storage.scratch import spill
@@ -91,7 +91,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for label in batch["label"].unique():
             texts = batch["text"].filter(pc.equal(batch["label"], label))
-            counts = sum(np.bincount(_grams(texts[part]).values, minlength=2**_GRAM_BITS) for part in slices(texts))
+            parts = slices(texts, THIN_SLICE_VALUES)
+            counts = sum(np.bincount(_grams(texts[part]).values, minlength=2**_GRAM_BITS) for part in parts)
             grams = np.flatnonzero(counts)
             yield pa.record_batch({"label": pa.repeat(label, len(grams)), "gram": grams, "count": counts[grams]})
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glidepath.llm.batches import Ragged, map_column, slices
+from glidepath.llm.batches import THIN_SLICE_VALUES, Ragged, map_column, slices
 from glidepath.llm.columns import column_of, named
 from glidepath.llm.sketches import fill_sketches, shingle_sets
 from glidepath.llm.tiles import (
@@ -111,9 +111,9 @@ def _screen(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
 
 def _confirm(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     texts = batch["text"].dictionary_encode()
-    distinct = (shingle_sets(texts.dictionary[part], similarity.shingle_words) for part in slices(texts.dictionary))
-    sets = [shingles for part in distinct for shingles in part]
-    sets = [sets[index] for index in texts.indices.to_numpy()]
+    parts = slices(texts.dictionary, THIN_SLICE_VALUES)
+    distinct = [hashes for part in parts for hashes in shingle_sets(texts.dictionary[part], similarity.shingle_words)]
+    sets = [distinct[index] for index in texts.indices.to_numpy()]
 
     def is_linked(row: int, other: int) -> bool:
         shared = len(np.intersect1d(sets[row], sets[other], assume_unique=True))
