@@ -6,9 +6,10 @@ on every machine.
 """
 
 import base64
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,15 @@ from glidepath.llm.transducer import MergeTransducer, Utf8Stream
 # The pieces that are encoded separately: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode assigned after version 16. `tiktoken` splits them as it does punctuation.
+_LATER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+
+_LATER = re.compile("[" + re.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), _LATER_CHARACTERS) + "]")
 _PIECES = regex.compile(SPLIT_PATTERN)
 _IDS_PER_FEED = 2**14
 
@@ -35,6 +45,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
+def split_pieces(text: str) -> list[str]:
+    """The matches of `SPLIT_PATTERN` under Unicode 16, although the `regex` module knows later characters."""
+    masked, later = (text, 0) if text.isascii() else _LATER.subn("�", text)
+    pieces = _PIECES.findall(masked)
+    return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))] if later else pieces
+
+
 class Codec:
     """One vocabulary's encoder and decoder, as a worker holds them."""
 
@@ -52,7 +69,7 @@ class Codec:
 
     def encode_text(self, text: str) -> Iterator[int]:
         """The ids of one text."""
-        return chain.from_iterable(map(self._transducer.encode, map(str.encode, _PIECES.findall(text))))
+        return chain.from_iterable(map(self._transducer.encode, map(str.encode, split_pieces(text))))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""

@@ -53,6 +53,19 @@ def test_any_vocabulary_gives_the_merged_tokens_however_few_states_are_kept(toke
         assert transducer.encode(piece) == [ranks[part] for part in parts]
 
 
+@pytest.mark.parametrize("kind, member", [(r"\p{L}", "a"), (r"\p{N}", "1")])
+def test_every_character_is_classed_as_tiktoken_classes_it(kind, member):
+    characters = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    matching = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    joining = [character for character in characters if len(byte_bpe.split_pieces(member + character)) == 1]
+    assert set(joining) == set(bytes(matching.encode_ordinary(characters)).decode())
+
+
+def test_recently_assigned_characters_encode_like_tiktoken(ranks_path, expected_ids):
+    texts = [f"the{character}'s 1{character}2 {character}. {character}é" for character in "࢏\U00011de0\U000323b0"]
+    assert byte_bpe.load_codec(ranks_path).encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 @pytest.mark.parametrize("unit", [b"a", b"ab", b"international", b"."])
 def test_tokens_are_emitted_after_a_bounded_lookahead(ranks_path, unit):
     ranks = byte_bpe.read_ranks(ranks_path)
