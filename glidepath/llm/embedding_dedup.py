@@ -2,14 +2,14 @@
 
 On the unit sphere a high cosine is a short Euclidean distance. Each of many tables cuts a few Gaussian projections
 of a vector into cells, and vectors that share all cells of a table are compared exactly. A pair counts only in the
-first table that it shares, so links are counted without ever being listed.
+first table that it shares, so links are counted without ever being listed. Most vectors in a bucket met by chance,
+and a sketch of a few more projections rules those out before any vector is fetched.
 
 Two kinds of crowds are kept linear. Equal vectors are replaced by one with a weight. And vectors within half the
 linking angle of one centre are all linked to each other, so such a core is counted instead of compared.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from glidepath.llm.batches import Ragged, map_column
 from glidepath.llm.columns import fingerprint, named
-from glidepath.llm.tiles import BUCKET, comparisons, into_tiles, map_tiles, shared_buckets, spanning_edges
+from glidepath.llm.tiles import (
+    BUCKET,
+    Pairs,
+    comparisons,
+    into_tiles,
+    map_tiles,
+    screen_tiles,
+    shared_buckets,
+    spanning_edges,
+)
 from glidepath.llm.vectors import as_matrix, is_finite, unit_rows
 from glidepath.operators.components import with_components
 from glidepath.storage.scratch import spill
@@ -32,6 +41,12 @@ MAX_CORES = 256
 _CELL_WIDTH = 4.0
 _STRANGERS_PER_TABLE = 0.1
 
+# A sketch holds one byte per projection, with this many steps to a standard deviation.
+_SKETCH_BYTES = 32
+_SKETCH_STEPS = 32
+# The sketches miss this share of the pairs that the tables may miss.
+_SKETCH_MISS_SHARE = 1e-3
+
 _PROJECTED_AT_ONCE = 2**19
 
 
@@ -74,6 +89,33 @@ class HashTables:
         return np.concatenate(keys)
 
 
+@dataclass(frozen=True)
+class Sketcher:
+    """Finely quantised projections. Sketches of linked vectors are at most `reach` apart, bar a chosen miss rate."""
+
+    dimensions: int
+    reach: float
+    seed: int
+
+    @classmethod
+    def tuned(cls, dimensions: int, min_cosine: float, miss_rate: float, seed: int) -> "Sketcher":
+        """Bound the chi-squared tail as Laurent and Massart (2000) do, and allow for the rounding of every byte."""
+        surprise = -math.log(miss_rate)
+        stretch = _SKETCH_BYTES + 2 * math.sqrt(_SKETCH_BYTES * surprise) + 2 * surprise
+        reach = _SKETCH_STEPS * math.sqrt(stretch * (2 - 2 * min_cosine)) + math.sqrt(_SKETCH_BYTES)
+        return cls(dimensions, reach, seed)
+
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """One row of bytes for each unit vector. Clipping can only bring two rows closer."""
+        directions = np.random.RandomState([self.seed, 1]).standard_normal((self.dimensions, _SKETCH_BYTES))
+        return np.clip(np.rint(units @ directions * _SKETCH_STEPS), -127, 127).astype(np.int8)
+
+
+def _sketch(vectors: pa.Array, sketcher: Sketcher) -> list:
+    sketches = sketcher.sketches(unit_rows(as_matrix(vectors, sketcher.dimensions)))
+    return [Ragged.from_lengths(sketches.ravel(), np.full(len(sketches), _SKETCH_BYTES)).to_binary()]
+
+
 def _hash(vectors: pa.Array, tables: HashTables) -> list:
     keys = tables.keys(unit_rows(as_matrix(vectors, tables.dimensions)))
     return [Ragged.from_lengths(keys.ravel(), np.full(len(keys), tables.count)).to_list()]
@@ -103,6 +145,18 @@ def _core_of(vectors: pa.Array, centres: np.ndarray, min_cosine: float) -> list:
     return [pa.array(first, mask=first == len(centres))]
 
 
+def _open_pairs(batch: pa.RecordBatch, reach: float) -> Pairs:
+    """Each row with the rows outside its core whose sketches are within reach."""
+    sketches = Ragged.from_binary(batch["sketch"], np.int8).values.reshape(len(batch), -1).astype(np.float32)
+    squares, cores = np.square(sketches).sum(axis=1), batch["group"].fill_null(-1).to_numpy()
+    for row, others in comparisons(batch):
+        is_open = squares[others] - 2 * (sketches[others] @ sketches[row]) <= reach**2 - squares[row]
+        if cores[row] >= 0:
+            is_open &= cores[others] != cores[row]
+        if is_open.any():
+            yield row, np.flatnonzero(is_open) + others.start
+
+
 def _compare(batch: pa.RecordBatch, tables: HashTables, min_cosine: float) -> pa.RecordBatch:
     """For each vector with links in these tiles, their number, and a vector that connects it to all of them."""
     ids, first_rows, numbers = np.unique(batch["id"].to_numpy(), return_index=True, return_inverse=True)
@@ -111,7 +165,7 @@ def _compare(batch: pa.RecordBatch, tables: HashTables, min_cosine: float) -> pa
     table, copies, cores = (batch[name].fill_null(-1).to_numpy() for name in ("table", "copies", "group"))
     counts = np.zeros(len(ids), np.int64)
 
-    def counted_links() -> Iterator[tuple[int, np.ndarray]]:
+    def counted_links() -> Pairs:
         for row, others in comparisons(batch):
             is_counted = (cores[others] == cores[row]) & (cores[row] >= 0)
             linked = np.flatnonzero((units[others] @ units[row] >= min_cosine) & ~is_counted) + others.start
@@ -127,7 +181,7 @@ def _compare(batch: pa.RecordBatch, tables: HashTables, min_cosine: float) -> pa
     return pa.record_batch([ids, counts, connected], ["id", "links", "target"]).filter(counts > 0)
 
 
-def _links(points: DataFrame, tables: HashTables, min_cosine: float, block_rows: int) -> DataFrame:
+def _links(points: DataFrame, tables: HashTables, sketcher: Sketcher, min_cosine: float, block_rows: int) -> DataFrame:
     """Rows of `id`, `links` and `target`: the links add up to all of a point's, and the targets connect them."""
     hashed = map_column(points, F.col("vector"), partial(_hash, tables=tables), "keys array<bigint>", ["id"])
     members = shared_buckets(hashed.select("id", F.posexplode("keys").alias(*BUCKET)))
@@ -138,8 +192,10 @@ def _links(points: DataFrame, tables: HashTables, min_cosine: float, block_rows:
     cores = cored.groupBy("group").agg(F.sum("copies").alias("size"), F.min("id").alias("target"))
     within_cores = cored.join(F.broadcast(cores), "group").selectExpr("id", "size - copies AS links", "target")
     grouped = members.join(cored, "id", "left").select(*BUCKET, "id", "group", F.lit(1 / block_rows).alias("load"))
+    sketches = spill(map_column(points, F.col("vector"), partial(_sketch, sketcher=sketcher), "sketch binary", ["id"]))
+    screened = screen_tiles(into_tiles(grouped).join(sketches, "id"), partial(_open_pairs, reach=sketcher.reach))
     compare = partial(_compare, tables=tables, min_cosine=min_cosine)
-    in_tiles = map_tiles(into_tiles(grouped).join(points, "id"), compare, "id bigint, links bigint, target bigint")
+    in_tiles = map_tiles(screened.drop("sketch").join(points, "id"), compare, "id bigint, links bigint, target bigint")
     return spill(in_tiles.union(within_cores))
 
 
@@ -154,7 +210,7 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For every row `vec_id`, `n_links`, `component_id`, the least id that links lead to, and `kept`.
 
-    No link lies below `min_cosine`, in double precision. A pair exactly at it is missed with probability
+    No link lies below `min_cosine`, in double precision. A pair exactly at it is missed with probability about
     `miss_rate` at any number of rows, and a closer one far more rarely. `block_rows` only sizes the tasks.
 
     A vector that is null, empty or zero, or has a null or non-finite component, has no links. A shorter vector counts
@@ -173,7 +229,8 @@ def near_duplicate_vectors(
 
     count, dimensions = points.agg(F.count("*"), F.max(F.size(values))).first()
     tables = HashTables.tuned(count, dimensions or 1, min_cosine, miss_rate, seed)
-    links = _links(points.drop("digest"), tables, min_cosine, block_rows)
+    sketcher = Sketcher.tuned(tables.dimensions, min_cosine, miss_rate * _SKETCH_MISS_SHARE, seed)
+    links = _links(points.drop("digest"), tables, sketcher, min_cosine, block_rows)
     totals = links.groupBy("id").agg(F.sum("links").alias("links"))
     linked = with_components(points.drop("vector"), "id", links.selectExpr("id AS source", "target"))
     by_digest = linked.join(totals, "id", "left").selectExpr(

@@ -9,7 +9,6 @@ Sketches rule out most pairs before any text is fetched. Every link is confirmed
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,9 +25,11 @@ from glidepath.llm.tiles import (
     BUCKET,
     SMALL_BLOCK,
     TILE_COLUMNS,
+    Pairs,
     comparisons,
     into_tiles,
     map_tiles,
+    screen_tiles,
     shared_buckets,
     spanning_edges,
 )
@@ -87,7 +88,7 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> list:
     return [sets.lengths(), digests, pa.array(map(np.ndarray.tobytes, sketches), pa.binary())]
 
 
-def _open_pairs(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
+def _open_pairs(batch: pa.RecordBatch, similarity: Similarity) -> Pairs:
     """Each row with the rows that it may be linked to, is not connected to yet, and met in no earlier band."""
     sketches = Ragged.from_binary(batch["sketch"]).values.reshape(len(batch), -1)
     bands, groups = batch["table"].to_numpy(), batch["group"].to_numpy()
@@ -102,13 +103,6 @@ def _open_pairs(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple
             yield row, found + others.start
 
 
-def _screen(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    is_needed = np.zeros(len(batch), bool)
-    for row, others in _open_pairs(batch, similarity):
-        is_needed[row] = is_needed[others] = True
-    return batch.filter(is_needed)
-
-
 def _confirm(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     texts = batch["text"].dictionary_encode()
     parts = slices(texts.dictionary, THIN_SLICE_VALUES)
@@ -126,7 +120,7 @@ def _confirm(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
 def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect all the linked pairs of the tiles. Only rows that pass the screen get their text."""
     sketched = tiles.select(*TILE_COLUMNS, "group").join(candidates.select("id", "sketch"), "id")
-    screened = map_tiles(sketched, partial(_screen, similarity=similarity), sketched.schema.toDDL())
+    screened = screen_tiles(sketched, partial(_open_pairs, similarity=similarity))
     with_texts = screened.join(candidates.select("id", "text"), "id")
     return spill(map_tiles(with_texts, partial(_confirm, similarity=similarity), EDGE_COLUMNS))
 

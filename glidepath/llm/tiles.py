@@ -23,14 +23,22 @@ TILE_COLUMNS = [*TILE, "is_left", "is_right", "id"]
 # Where a few rows meet a crowd, copying them is cheap, and the crowd is dealt in blocks of this share.
 SMALL_BLOCK = 1 / 8
 
+# Rows of a batch, each with the rows that it is paired with.
+Pairs = Iterable[tuple[int, np.ndarray]]
+
 _EDGES_IN_MEMORY = 2**20
 
 
 def shared_buckets(memberships: DataFrame) -> DataFrame:
-    """The memberships of the buckets that hold several ids, with the `size` of each and its least id as `leader`."""
-    buckets = memberships.groupBy(*BUCKET).agg(F.count("*").alias("size"), F.min("id").alias("leader"))
+    """The memberships of the buckets that hold several ids, with the `size` of each and its least id as `leader`.
+
+    Near copies form the same bucket in table after table. Only the first is kept, since the others hold no new pair.
+    """
+    content = {"size": F.count("*"), "leader": F.min("id"), "members": F.bit_xor(F.xxhash64("id"))}
+    buckets = memberships.groupBy(*BUCKET).agg(*(measure.alias(name) for name, measure in content.items()))
+    firsts = buckets.where("size > 1").groupBy(*content).agg(F.min(F.struct(*BUCKET)).alias("first"))
     # Adaptive execution can split a crowded bucket in the join only if neither side is a running aggregate.
-    return spill(memberships.join(spill(buckets.where("size > 1")), BUCKET))
+    return spill(memberships.join(spill(firsts.select("first.*", "size", "leader")), BUCKET))
 
 
 def into_tiles(members: DataFrame) -> DataFrame:
@@ -105,7 +113,19 @@ def comparisons(batch: pa.RecordBatch) -> Iterator[tuple[int, slice]]:
     return zip(rows.tolist(), map(slice, starts[rows].tolist(), ends[rows].tolist()))
 
 
-def spanning_edges(ids: np.ndarray, links: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
+def screen_tiles(rows: DataFrame, open_pairs: Callable[[pa.RecordBatch], Pairs]) -> DataFrame:
+    """The rows of tiles that are in one of the pairs that a cheap test leaves open."""
+
+    def screen(batch: pa.RecordBatch) -> pa.RecordBatch:
+        is_needed = np.zeros(len(batch), bool)
+        for row, others in open_pairs(batch):
+            is_needed[row] = is_needed[others] = True
+        return batch.filter(is_needed)
+
+    return map_tiles(rows, screen, rows.schema.toDDL())
+
+
+def spanning_edges(ids: np.ndarray, links: Pairs) -> np.ndarray:
     """Reduce the links from rows to other rows to at most one edge per id that connects the same ids."""
     edges, count = [np.empty((2, 0), np.int64)], 0
     for row, others in links:

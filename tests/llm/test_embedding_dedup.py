@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from glidepath.llm import embedding_dedup
-from glidepath.llm.embedding_dedup import HashTables, near_duplicate_vectors
+from glidepath.llm.embedding_dedup import HashTables, Sketcher, near_duplicate_vectors
 from glidepath.llm.vectors import unit_rows
 from glidepath.operators.rows import literal_rows
 from tests.llm.corpus import components
@@ -39,6 +39,27 @@ def test_recall_at_the_threshold_holds_at_any_size(vectors):
     assert (tables.keys(units) == tables.keys(_at_cosine(random, units, 0.95))).any(axis=1).mean() > 0.996
 
 
+@pytest.mark.parametrize("cosine, least, most", [(0.95, 1, 1), (0.5, 0, 0.01)])
+def test_sketches_pass_linked_pairs_and_stop_strangers(cosine, least, most):
+    random = np.random.RandomState(4)
+    units = unit_rows(random.standard_normal((20_000, 64)))
+    sketcher = Sketcher.tuned(64, 0.95, 1e-6, seed=0)
+    apart = sketcher.sketches(units).astype(float) - sketcher.sketches(_at_cosine(random, units, cosine))
+    assert least <= (np.linalg.norm(apart, axis=1) <= sketcher.reach).mean() <= most
+
+
+def test_only_near_vectors_are_fetched_and_not_for_every_table(spark, monkeypatch):
+    random = np.random.RandomState(5)
+    singles = unit_rows(random.standard_normal((1000, 64)))
+    vectors = np.vstack([_at_cosine(random, singles[:50], 0.9999), singles])
+    fetched, map_tiles = [], embedding_dedup.map_tiles
+    monkeypatch.setattr(embedding_dedup, "map_tiles", lambda rows, *how: fetched.append(rows) or map_tiles(rows, *how))
+    assert _found(spark, vectors) == _brute_force(vectors)
+    ids = [row.id for row in fetched[0].select("id").collect()]
+    assert set(ids) == set(range(100))
+    assert len(ids) < 100 * HashTables.tuned(len(vectors), 64, 0.95, 1e-3, seed=0).count / 4
+
+
 @pytest.mark.parametrize("block_rows", [16, 512])
 def test_links_and_groups_equal_brute_force(spark, block_rows):
     random = np.random.RandomState(2)
