@@ -47,7 +47,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def split_pieces(text: str) -> list[str]:
     """The matches of `SPLIT_PATTERN` under Unicode 16, although the `regex` module knows later characters."""
-    masked, later = (text, 0) if text.isascii() else _LATER.subn("�", text)
+    masked, later = (text, 0) if text.isascii() else _LATER.subn("\ufffd", text)
     pieces = _PIECES.findall(masked)
     return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))] if later else pieces
 

@@ -62,7 +62,7 @@ def test_every_character_is_classed_as_tiktoken_classes_it(kind, member):
 
 
 def test_recently_assigned_characters_encode_like_tiktoken(ranks_path, expected_ids):
-    texts = [f"the{character}'s 1{character}2 {character}. {character}é" for character in "࢏\U00011de0\U000323b0"]
+    texts = [f"the{character}'s 1{character}2 {character}. {character}é" for character in "\u088f\U00011de0\U000323b0"]
     assert byte_bpe.load_codec(ranks_path).encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
