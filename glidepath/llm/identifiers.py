@@ -5,6 +5,10 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Thai, Kana and Han are written without blanks, so a mention can begin or end at any of their characters.
+UNSPACED = r"[\x{0e00}-\x{0e7f}\x{3040}-\x{30ff}\x{3400}-\x{9fff}]"
+WORD_CHARACTER = rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]"
+
 _HEX_LETTERS = ["abcdef", "ABCDEF"]
 _LOWER_CASE = [string.ascii_lowercase, "абвгдежзийклмнопрстуфхцчшщъыьэюяё", "αβγδεζηθικλμνξοπρστυφχψωάέήίόύώ"]
 _ALPHABETS = [string.digits, *_LOWER_CASE, *map(str.upper, _LOWER_CASE)]
@@ -88,7 +92,11 @@ class _Caseless(Identifier):
 class Email(_Caseless):
     """The whole address is replaced but for the top-level domain, since a domain can name a person too."""
 
-    pattern = r"[\p{L}\p{N}][\p{L}\p{N}._%+'-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
+    pattern = (
+        rf"(?:{WORD_CHARACTER}[{WORD_CHARACTER}._%+'-]{{0,63}}+|{UNSPACED}{{1,64}}+)"
+        r"@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}"
+        rf"(?:[\p{{L}}&&[^{UNSPACED}]]{{2,24}}|{UNSPACED}{{2,3}})"
+    )
 
     def invent(self, value: Column, seed: Column, extra: int) -> Column:
         stem = F.regexp_replace(value, r"\.[^.]+$", "")

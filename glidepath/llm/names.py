@@ -1,7 +1,7 @@
 """Finding the names of people, and making up others of the same script, role and gender, with built-in expressions."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,13 +12,19 @@ FEMALE, MALE, GIVEN, FEMALE_FAMILY, FAMILY = range(5)
 
 @dataclass(frozen=True)
 class Script:
-    """The names of one writing system by role, and the syllables and endings from which more are made."""
+    """The names of one writing system by role, and the syllables and endings from which more are made.
+
+    A script with `honorifics` has neither capitals nor blanks. There a whole name, family name first, is one word,
+    and the honorific that follows it gives its role.
+    """
 
     name: str
     listed: Mapping[int, str]
     syllables: str
     endings: Mapping[int, str]
     female_family: str = "(?!)"
+    honorifics: Mapping[int, str] = field(default_factory=dict)
+    never_in_names: str = "(?!)"
 
 
 # Common names, without those that are also ordinary words. Pass longer lists to find more people.
@@ -42,6 +48,18 @@ SCRIPTS = (
         {FEMALE: "νία", MALE: "νος", GIVEN: "λη", FEMALE_FAMILY: "πούλου", FAMILY: "πουλος"},
         female_family="[^ς]$",
     ),
+    Script(
+        "Han",
+        {
+            FEMALE: "王秀英 李桂兰 张丽娟 刘玉梅 陈淑芬 杨晓燕",
+            MALE: "王志强 李建军 张俊杰 刘德明 陈永刚 杨文涛",
+            FAMILY: "王 李 张 刘 陈 杨 黄 赵 吴 周 徐 孙 朱 胡 郭 林 罗 郑 梁 宋 唐 韩 冯 邓",
+        },
+        "林 江 方 高 文 金 白 石 安 云 华 宁 夏 叶 秦 苏",
+        {FEMALE: "婷", MALE: "刚", GIVEN: "宁", FEMALE_FAMILY: "林", FAMILY: "林"},
+        honorifics={FEMALE: "女士|小姐|太太|夫人", MALE: "先生", GIVEN: "博士|教授|医生|老师"},
+        never_in_names="[的了是在和与位个些那这]",
+    ),
     Script(
         "Latin",
         {
@@ -76,8 +94,24 @@ def _is_in(script: Script, word: Column) -> Column:
     return word.rlike(rf"^\p{{Is{script.name}}}")
 
 
-def name_words(text: Column, scripts: Sequence[Script]) -> Column:
-    """The distinct pairs of `word` and `role` of the people in a text: a title or a listed given name, then a name."""
+def _unspaced_names(text: Column, script: Script) -> Column:
+    """The listed whole names in a text, and those of a listed family name and one or two more before an honorific."""
+    families, whole = "|".join(_listed([script], FAMILY)), {role: _listed([script], role) for role in (FEMALE, MALE)}
+    honorific = f"(?:{'|'.join(script.honorifics.values())})"
+    titled = rf"(?:{families})(?:(?!{script.never_in_names})\p{{Is{script.name}}}){{1,2}}?{honorific}"
+    person = rf"(?=\P{{ASCII}})(?:{'|'.join([titled, *whole[FEMALE], *whole[MALE]])})"
+
+    def with_role(name: Column) -> Column:
+        role = F.when(name.isin(whole[FEMALE]), FEMALE).when(name.isin(whole[MALE]), MALE)
+        for implied, honorifics in script.honorifics.items():
+            role = role.when(name.rlike(f"(?:{honorifics})$"), implied)
+        return F.struct(F.regexp_replace(name, f"{honorific}$", "").alias("word"), role.otherwise(GIVEN).alias("role"))
+
+    return F.transform(F.regexp_extract_all(text, F.lit(person), 0), with_role)
+
+
+def _capitalised_names(text: Column, scripts: Sequence[Script]) -> Column:
+    """The words of the names in a text that follow a title or begin with a listed given name."""
     female, male = _listed(scripts, FEMALE), _listed(scripts, MALE)
     given = f"(?:{'|'.join(female + male)})"
     titled = rf"{_ANY_TITLE}(?:(?:{given}|\p{{Lu}}\.) ){{0,2}}{_WORD}(?: {_WORD})?"
@@ -99,7 +133,14 @@ def name_words(text: Column, scripts: Sequence[Script]) -> Column:
         without_title = F.regexp_replace(name, f"^{_ANY_TITLE}", "")
         return F.transform(F.regexp_extract_all(without_title, F.lit(_WORD), 0), with_role)
 
-    return F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(person), 0), words_of)))
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(person), 0), words_of))
+
+
+def name_words(text: Column, scripts: Sequence[Script]) -> Column:
+    """The distinct pairs of `word` and `role` of the people in a text."""
+    capitalised = _capitalised_names(text, [script for script in scripts if not script.honorifics])
+    unspaced = (_unspaced_names(text, script) for script in scripts if script.honorifics)
+    return F.array_distinct(F.concat(capitalised, *unspaced))
 
 
 def _pick(choices: Sequence[str], lot: Column) -> Column:

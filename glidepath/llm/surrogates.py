@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glidepath.llm import names
-from glidepath.llm.identifiers import IDENTIFIERS, Identifier, weave
+from glidepath.llm.identifiers import IDENTIFIERS, UNSPACED, WORD_CHARACTER, Identifier, weave
 from glidepath.llm.names import SCRIPTS, Script
 from glidepath.operators.rows import evaluate_once, latest
 from glidepath.storage.scratch import spill
@@ -46,7 +46,8 @@ def _mention_pattern(people: Column) -> Column:
     words = F.concat(people["word"], F.transform(people["word"], F.upper))
     identifiers = "|".join(f"(?:{identifier.pattern})" for identifier in IDENTIFIERS)
     choices = F.concat_ws("|", F.lit(identifiers), F.sort_array(words, asc=False))
-    return F.concat(F.lit(r"(?:(?<![\p{L}\p{N}])|(?=[+(]))(?:"), choices, F.lit(r")(?![\p{L}\p{N}])"))
+    start, end = f"(?:(?<!{WORD_CHARACTER})|(?=[+({UNSPACED}]))", f"(?:(?!{WORD_CHARACTER})|(?<={UNSPACED}))"
+    return F.concat(F.lit(f"{start}(?:"), choices, F.lit(f"){end}"))
 
 
 def _scan(rows: DataFrame, text: str, scripts: Sequence[Script]) -> DataFrame:
