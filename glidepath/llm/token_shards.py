@@ -13,6 +13,7 @@ Documents are dealt to shards by a hash. Each shard is packed by best fit, longe
 import zipfile
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from glidepath.llm.columns import named, text_of
 from glidepath.llm.files import commit_manifest, new_file, open_file, read_manifest
 from glidepath.llm.tokens import DocumentTokenizer
 from glidepath.storage.folders import Folder
+from glidepath.storage.scratch import spill
 
 SEQUENCE_LENGTH = 2048
 SHARD_BYTES = 32 * 2**20
@@ -31,6 +33,9 @@ SHARD_BYTES = 32 * 2**20
 # What a document takes in a task's memory beside its text.
 _DOCUMENT_BYTES = 128
 
+# The repeats of a row are dealt round the shards if together they would fill more than this share of one.
+_CROWDED_SHARE = 1 / 8
+
 _MANIFEST_COLUMNS = "shard bigint, file string, sequences bigint, segments bigint, tokens bigint"
 _SEQUENCE_COLUMNS = {
     "shard": "bigint",
@@ -135,7 +140,8 @@ def _write_shard(
     for batch in batches:
         for part in slices(batch["text"]):
             shard = batch["shard"][0].as_py()
-            documents += zip(batch["doc_id"][part].to_pylist(), tokenizer.encode(batch["text"][part]))
+            encoded = zip(batch["doc_id"][part].to_pylist(), tokenizer.encode(batch["text"][part]))
+            documents += chain.from_iterable(map(repeat, encoded, batch["copies"][part].to_pylist()))
     if documents:
         arrays = _pack(documents, length, tokenizer.dtype.type(tokenizer.end_id))
         with new_file(folder_uri, f"shard-{shard:07d}", ".npz") as (name, stream):
@@ -145,6 +151,33 @@ def _write_shard(
         yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, **counts, "tokens": tokens}])
 
 
+def _deal(given: DataFrame, shard_bytes: int) -> DataFrame:
+    """One partition per `shard`, in which each row stands for a number of `copies`.
+
+    A row that is repeated very often is counted before the shuffle, and each shard gets its share of the count.
+    """
+    drawn = given.withColumn("lot", F.xxhash64("doc_id", "text"))
+    size = F.sum(F.octet_length("text") + _DOCUMENT_BYTES)
+    lots = spill(drawn.groupBy("lot").agg(size.alias("bytes"), F.count("*").alias("count")))
+    shards = (lots.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes + 1
+    crowded = spill(lots.where((F.col("count") > 1) & (F.col("bytes") > shard_bytes * _CROWDED_SHARE)).select("lot"))
+    shares = (
+        drawn.join(crowded, "lot", "left_semi")
+        .groupBy(*drawn.columns)
+        .count()
+        .selectExpr("*", f"explode(sequence(0L, least(count, {shards}) - 1)) AS turn")
+        .selectExpr(*drawn.columns, "turn", f"(count - turn - 1) div {shards} + 1 AS copies")
+    )
+    return (
+        drawn.join(crowded, "lot", "left_anti")
+        .selectExpr(*drawn.columns, "0L AS turn", "1L AS copies")
+        .union(shares)
+        .selectExpr("doc_id", "text", "copies", f"int((pmod(lot, {shards}) + turn) % {shards}) AS shard")
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("doc_id", "text")
+    )
+
+
 def write_token_shards(
     documents: DataFrame,
     folder: Folder,
@@ -158,21 +191,14 @@ def write_token_shards(
 
     A document longer than a row fills whole rows and leaves a rest, which is packed like any other; no id is
     lost. Null and empty text give the end id alone. Every row is written, also one without an id or a repeated one,
-    which goes to the shard of its twin. Equal lengths are packed in the order of their ids, so the arrays don't
+    however often it is repeated. Equal lengths are packed in the order of their ids, so the arrays don't
     depend on the partitioning. Other columns are ignored, and an empty table gives an empty manifest.
     """
     if min(sequence_length, shard_bytes) < 1:
         raise ValueError("sequences and shards must have a positive size")
     given = documents.select(named(doc_id).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
-    size = given.agg(F.sum(F.octet_length("text") + _DOCUMENT_BYTES)).first()[0] or 0
-    shards = size // shard_bytes + 1
-    dealt = (
-        given.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int"))
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions("doc_id", "text")
-    )
     write = partial(_write_shard, folder_uri=folder.uri(), tokenizer=tokenizer, length=sequence_length)
-    commit_manifest(map_batches(dealt, write, _MANIFEST_COLUMNS), folder)
+    commit_manifest(map_batches(_deal(given, shard_bytes), write, _MANIFEST_COLUMNS), folder)
     return read_manifest(folder)
 
 

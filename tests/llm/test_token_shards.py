@@ -1,7 +1,7 @@
 """Best-fit packing against a linear search, and the matrices by reading them back."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -69,6 +69,14 @@ def test_the_arrays_ignore_partitioning_and_files_of_lost_attempts(spark, folder
         write_token_shards(rows, folder / "one", tokenizer)
 
 
+def test_a_row_that_makes_most_of_the_table_overfills_no_shard(spark, folder, tokenizer):
+    rows = spark.range(3001).selectExpr("IF(id < 1000, id, NULL) AS doc_id", "'the same words' AS text")
+    manifest = write_token_shards(rows, folder, tokenizer, 16, shard_bytes=60_000).collect()
+    written = Counter(doc_id for row in read_token_shards(folder).collect() for doc_id in row.doc_ids)
+    assert written == dict.fromkeys(range(1000), 1) | {None: 2001}
+    assert len(manifest) == 8 and max(shard.segments for shard in manifest) < 1.2 * 3001 / 8
+
+
 def test_odd_tables(spark, folder, tokenizer):
     rows = literal_rows(spark, [(None, "a", 1), (7, "b", 1), (7, "b", 1)], "doc_id bigint, text string, shard int")
     write_token_shards(rows, folder / "odd", tokenizer, 8)
