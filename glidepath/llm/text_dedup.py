@@ -113,8 +113,16 @@ def _confirm(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
         shared = len(np.intersect1d(sets[row], sets[other], assume_unique=True))
         return 100 * shared >= similarity.min_percent * (len(sets[row]) + len(sets[other]) - shared) > 0
 
-    links = ((row, list(filter(partial(is_linked, row), others))) for row, others in _open_pairs(batch, similarity))
-    return pa.record_batch(list(spanning_edges(batch["id"].to_numpy(), links)), ["source", "target"])
+    def joining_links() -> Pairs:
+        """Rows that earlier links connect are not compared, so a linked crowd takes one comparison per member."""
+        groups = batch["group"].to_numpy().copy()
+        for row, others in _open_pairs(batch, similarity):
+            for other in others[groups[others] != groups[row]]:
+                if groups[other] != groups[row] and is_linked(row, other):
+                    groups[groups == groups[other]] = groups[row]
+                    yield row, np.array([other])
+
+    return pa.record_batch(list(spanning_edges(batch["id"].to_numpy(), joining_links())), ["source", "target"])
 
 
 def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
