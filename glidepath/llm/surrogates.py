@@ -33,6 +33,10 @@ _ENTITY = ["kind", "value"]
 # After this many lost draws an identifier's form has evidently run out, and its surrogates grow by a character.
 _DRAWS_PER_LENGTH = 8
 
+# No mention starts at a blank, or in a lower-case word that another word follows. That is most of any prose, and
+# ruling it out first is much cheaper than trying every kind there.
+_NOT_PLAIN_PROSE = r"(?! )(?!\p{Ll}{1,24}+[,.]? \p{L})"
+
 
 def _by_kind(kind: Column, of_identifier: Callable[[Identifier], Column], of_name: Column) -> Column:
     result = F.when(kind == _NAME, of_name)
@@ -47,7 +51,7 @@ def _mention_pattern(people: Column) -> Column:
     identifiers = "|".join(f"(?:{identifier.pattern})" for identifier in IDENTIFIERS)
     choices = F.concat_ws("|", F.lit(identifiers), F.sort_array(words, asc=False))
     start, end = f"(?:(?<!{WORD_CHARACTER})|(?=[+({UNSPACED}]))", f"(?:(?!{WORD_CHARACTER})|(?<={UNSPACED}))"
-    return F.concat(F.lit(f"{start}(?:"), choices, F.lit(f"){end}"))
+    return F.concat(F.lit(f"{_NOT_PLAIN_PROSE}{start}(?:"), choices, F.lit(f"){end}"))
 
 
 def _scan(rows: DataFrame, text: str, scripts: Sequence[Script]) -> DataFrame:
