@@ -9,6 +9,7 @@ from glidepath.analytics import (
     congestion,
     countries,
     estimates,
+    go_arounds,
     holds,
     movements,
     separation,
@@ -16,6 +17,7 @@ from glidepath.analytics import (
     traffic,
 )
 from glidepath.models.queries import country_distribution, hourly_traffic, staged_states
+from glidepath.models.staging import stage
 from glidepath.sources.capture import Capture
 from glidepath.storage.scratch import new_folder
 from glidepath.storage.tables import DayTable
@@ -101,6 +103,12 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.with_extra_time(arrivals.time_arrivals(staged_states(spark, data_dir)))
 
 
+def broken_off_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every go-around in the raw and the recovered reports, and whether the aircraft then landed or diverted."""
+    capture = Capture(spark, data_dir)
+    return go_arounds.find_go_arounds(stage(capture.raw().union(capture.recovered())))
+
+
 def close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters of two airborne aircraft within three nautical miles and 300 metres of height."""
     return separation.find_close_approaches(staged_states(spark, data_dir))

@@ -21,7 +21,7 @@ HOLD_OUT_FROM = datetime(2025, 4, 4, tzinfo=UTC)
 
 @dataclass(frozen=True)
 class Capture:
-    """The five Parquet tables of a capture, each read with its declared schema."""
+    """The Parquet tables of a capture, each read with its declared schema."""
 
     spark: SparkSession
     path: str
@@ -48,3 +48,7 @@ class Capture:
     def raw(self) -> DataFrame:
         """The raw table."""
         return self._read("aircraft_states", schemas.RAW_SCHEMA)
+
+    def recovered(self) -> DataFrame:
+        """Reports that were recovered for days which the raw table lacks."""
+        return self._read("recovered_states", schemas.RAW_SCHEMA)

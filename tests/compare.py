@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from glidepath.storage.folders import Folder
 
-TABLES = ("aircraft_states", "lake_states", "lake_objects", "state_messages", "api_snapshots")
+TABLES = ("aircraft_states", "lake_states", "lake_objects", "state_messages", "api_snapshots", "recovered_states")
 
 
 def run_sql_on(statement: str, **tables: DataFrame) -> pa.Table:
