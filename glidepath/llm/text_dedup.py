@@ -3,7 +3,8 @@
 1. Each text is sketched once. Documents with equal sets are replaced by the one with the least id.
 2. Documents that agree in a band of their sketches share a bucket.
 3. Every member is compared with its bucket's leader. That connects a crowd of near copies in linear time.
-4. Whatever is still unconnected within a bucket is compared in tiles, so that no link of a bucket is lost.
+4. A large crowd also meets its most central member, and is sorted into smaller buckets that hold all its links.
+5. Whatever is still unconnected within a bucket is compared in tiles, so that no link of a bucket is lost.
 
 Sketches rule out most pairs before any text is fetched. Every link is confirmed on the whole sets.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from glidepath.llm.batches import THIN_SLICE_VALUES, Ragged, map_column, slices
 from glidepath.llm.columns import column_of, named
+from glidepath.llm.crowds import ANY_BAND, central_leaders, crowd_profiles, crowd_tiles, crowded_buckets
 from glidepath.llm.sketches import fill_sketches, shingle_sets
 from glidepath.llm.tiles import (
     BUCKET,
@@ -36,9 +38,6 @@ from glidepath.llm.tiles import (
 from glidepath.operators.components import EDGE_COLUMNS, with_components
 from glidepath.storage.scratch import spill
 
-# The table of the tiles in which leaders meet their followers, whichever bands they share.
-_ANY_BAND = -1
-
 # A block is full with this many shingles, however few documents they come from.
 _BLOCK_SHINGLES = 2**21
 
@@ -96,7 +95,7 @@ def _open_pairs(batch: pa.RecordBatch, similarity: Similarity) -> Pairs:
     for row, others in comparisons(batch):
         is_equal = sketches[others] == sketches[row]
         found = np.flatnonzero((is_equal.sum(axis=1, dtype=np.int32) >= least) & (groups[others] != groups[row]))
-        if len(found) and bands[row] != _ANY_BAND:
+        if len(found) and bands[row] != ANY_BAND:
             shared_bands = is_equal[found].reshape(len(found), similarity.bands, -1).all(axis=2)
             found = found[shared_bands.argmax(axis=1) == bands[row]]
         if len(found):
@@ -140,7 +139,7 @@ def _leader_tiles(members: DataFrame, loads: DataFrame) -> DataFrame:
     left = leaders.selectExpr("leader", "leader AS id", "explode(sequence(0, tiles - 1)) AS tile")
     right = followers.join(leaders, "leader").selectExpr("leader", "id", "pmod(xxhash64(id), tiles) AS tile")
     sides = "id AS group", "id = leader AS is_left", "id <> leader AS is_right"
-    return left.union(right).selectExpr(f"{_ANY_BAND} AS table", "leader AS bucket", "tile", "id", *sides)
+    return left.union(right).selectExpr(f"{ANY_BAND} AS table", "leader AS bucket", "tile", "id", *sides)
 
 
 def _edges(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -156,10 +155,18 @@ def _edges(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         .distinct()
     )
     loads = candidates.select("id", "load")
-    to_leaders = _links(_leader_tiles(members, loads), candidates, similarity)
-    groups = with_components(loads, "id", to_leaders).withColumnRenamed("component", "group")
+    edges = _links(_leader_tiles(members, loads), candidates, similarity)
+    groups = with_components(loads, "id", edges).withColumnRenamed("component", "group")
     followers = spill(members.where("size > 2 AND id <> leader").select(*BUCKET, "id").join(groups, "id"))
-    return to_leaders.union(_links(into_tiles(followers), candidates, similarity))
+    crowded = crowded_buckets(followers)
+    if crowded.isEmpty():
+        return edges.union(_links(into_tiles(followers), candidates, similarity))
+    percent = similarity.min_percent
+    profiles = crowd_profiles(followers, crowded, candidates.select("id", "text"), similarity.shingle_words, percent)
+    edges = edges.union(_links(_leader_tiles(central_leaders(profiles, percent), loads), candidates, similarity))
+    groups = with_components(loads, "id", edges).withColumnRenamed("component", "group")
+    tiles = crowd_tiles(followers, crowded, spill(profiles.drop("group").join(groups, "id")), percent)
+    return edges.union(_links(tiles, candidates, similarity))
 
 
 def near_duplicates(

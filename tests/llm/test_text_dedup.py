@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from glidepath.llm import queries
+from glidepath.llm import queries, text_dedup
 from glidepath.llm.batches import Ragged
 from glidepath.llm.sketches import fill_sketches, shingle_sets
 from glidepath.llm.text_dedup import Similarity, drop_near_duplicates, near_duplicates
@@ -41,6 +41,15 @@ def _edited(chance, text, edits):
     return " ".join(words)
 
 
+def _rewritten(chance, text, edits):
+    """The text with words dropped, replaced or added. The new words are few, so that edits recur."""
+    words = text.split()
+    for _ in range(edits):
+        place = chance.randrange(len(words))
+        words[place : place + chance.randint(0, 3)] = chance.choices(["a", "of", "the"], k=chance.randint(0, 3))
+    return " ".join(words)
+
+
 @pytest.mark.parametrize("width", [1, 2, 5])
 def test_shingles_are_counted_like_sets_of_words(width):
     texts = [*AWKWARD_TEXTS, "A b a B", "É é", "a\x0bb\x0cc", "one two", "three"]
@@ -84,6 +93,31 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, width, block_rows):
     assert sorted(map(tuple, found.collect())) == _brute_force(dict(enumerate(texts)), width)
 
 
+def test_the_tiles_of_a_loose_crowd_grow_in_proportion_to_it(spark, monkeypatch):
+    tiles, screen = [], text_dedup.screen_tiles
+    monkeypatch.setattr(text_dedup, "screen_tiles", lambda rows, test: tiles.append(rows) or screen(rows, test))
+    chance, counts = random.Random(0), []
+    base = prose(chance, 150)
+    for size in (300, 1200):
+        texts = [*(_edited(chance, base, chance.randint(2, 5)) for _ in range(size)), base]
+        found = near_duplicates(documents(spark, texts), Similarity(block_rows=32))
+        assert sorted(map(tuple, found.collect())) == _brute_force(dict(enumerate(texts)), 5)
+        counts.append(tiles[-1].count())
+    assert counts[1] < 5 * counts[0] and counts[1] < 1200 * Similarity().bands / 2
+
+
+@pytest.mark.parametrize("width", [1, 2, 5])
+def test_crowds_of_mixed_lengths_and_origins_lose_no_link(spark, width):
+    chance = random.Random(width)
+    base = prose(chance, 60)
+    origins = [base, _edited(chance, base, 10 // width), f"{base} {prose(chance, 20)}", base[: len(base) * 3 // 4]]
+    texts = [_rewritten(chance, chance.choice(origins), chance.randint(2, 4 + 12 // width)) for _ in range(400)]
+    texts += [_rewritten(chance, text, 2) for text in texts[:100]]
+    chance.shuffle(texts)
+    found = near_duplicates(documents(spark, texts), Similarity(width, block_rows=8))
+    assert sorted(map(tuple, found.collect())) == _brute_force(dict(enumerate(texts)), width)
+
+
 def test_exactly_eighty_percent_is_a_link(spark):
     words = [f"w{number}" for number in range(200)]
     texts = [" ".join(part) for part in (words[:100], words[:80], words[100:], words[100:179])]
