@@ -192,10 +192,15 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     root = new_folder(spark, "results")
     raw, results = raw_table(root / "raw"), DailyTables(root)
+
+    def store_results() -> None:
+        totals = spill(daily_totals(stage(capture.raw()), by_poll=True))
+        results.rebuild(daily_models(totals), totals)
+
     concurrently(
         spark,
         lambda: raw.append(with_dates(capture.raw())),
-        lambda: results.rebuild(daily_models(spill(daily_totals(stage(capture.raw()))))),
+        store_results,
     )
     with cached(usable_reports(decode_messages(capture.messages()))) as reports:
         apply_increment(reports, raw, results)

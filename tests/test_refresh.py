@@ -8,7 +8,7 @@ from glidepath.models import COUNTRIES, HOLDING, HOURLY
 from glidepath.models.daily import daily_models, daily_totals
 from glidepath.plans.refresh import DailyTables, StoredTotals, apply_increment
 from glidepath.plans.upsert import MERGE_COLUMNS, StagedTable
-from glidepath.sources.raw import raw_table
+from glidepath.sources.raw import raw_table, with_dates
 from glidepath.storage.tables import DayTable
 from tests.builders import DAY, HOUR, at, day, odd_reports, raw_frame, report, staged_frame
 from tests.compare import assert_same_rows, data_files, values
@@ -24,6 +24,16 @@ def apply(spark, folder, results):
     return lambda rows: apply_increment(raw_frame(spark, rows), raw_table(folder / "raw"), results)
 
 
+@pytest.fixture
+def start_from(spark, folder, results):
+    def rebuild(rows: list[dict]) -> None:
+        raw_table(folder / "raw").append(with_dates(raw_frame(spark, rows)))
+        totals = daily_totals(staged_frame(spark, rows), by_poll=True)
+        results.rebuild(daily_models(totals), totals)
+
+    return rebuild
+
+
 def assert_equals_rebuild(results: DailyTables, rows: list[dict]) -> None:
     for name, rebuilt in daily_models(daily_totals(staged_frame(results.spark, rows))).items():
         assert_same_rows(results.read(name), rebuilt)
@@ -57,6 +67,41 @@ def test_a_small_batch_restages_its_hours_only_however_long_the_history(results,
     assert_equals_rebuild(results, history + batch)
 
 
+def test_the_first_increment_after_a_rebuild_stages_its_own_polls_only(results, start_from, apply, staging_inputs):
+    history = [report(-hours * HOUR) for hours in range(72)]
+    odd = [report(-DAY, sent=5, icao24="late"), report(6, poll_timestamp=None), report(7, poll_timestamp=10**15)]
+    history += [*odd, *odd, report(8, icao24=None), report(-2 * DAY, icao24="moves", poll_timestamp=None)]
+    start_from(history)
+
+    polled, unpolled = [report(60, callsign=None)] * 2, [report(61, icao24="moves", poll_timestamp=None)]
+    assert apply(polled) == {day(0)}
+    assert values(staging_inputs[-1], "ingested_at") == [at(0), at(60), at(60)]
+    assert_equals_rebuild(results, history + polled)
+    assert apply(unpolled) == {day(-2), day(0)}
+    assert values(staging_inputs[-1], "ingested_at") == [at(6), at(7), at(61)]
+    assert apply([]) == set()
+    assert_equals_rebuild(results, history + polled + unpolled)
+
+
+def test_the_polls_of_a_stopped_increment_are_staged_with_the_next(results, start_from, apply, stopped_at):
+    history, resent, other = [report(0), report(DAY)], [report(0, sent=DAY + 5)], [report(DAY + HOUR)]
+    start_from(history)
+    with stopped_at(StoredTotals, "update"):
+        apply(resent)
+    assert apply(other) == {day(0), day(1)}
+    assert_equals_rebuild(results, history + resent + other)
+
+
+def test_a_day_without_stored_totals_is_staged_as_a_whole(spark, folder, results, apply):
+    history, batch = [report(-HOUR), report(-DAY, sent=5), report(6, poll_timestamp=None)], [report(60)]
+    raw_table(folder / "raw").append(with_dates(raw_frame(spark, history)))
+    totals = daily_totals(staged_frame(spark, history))
+    with pytest.raises(ValueError, match="by_poll"):
+        results.rebuild(daily_models(totals), totals)
+    apply(batch)
+    assert_equals_rebuild(results, history + batch)
+
+
 def test_the_hour_that_a_report_without_a_poll_left_is_not_forgotten_in_a_stop(results, apply, stopped_at):
     first, second = ([report(second, poll_timestamp=None)] for second in (0, 9 * DAY))
     apply(first)
