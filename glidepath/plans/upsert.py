@@ -48,12 +48,17 @@ class StagedTable:
         self.table.declare(incoming.schema)
         self.table.recover()
         with cached(incoming), cached(self._winners(incoming)) as winners:
-            gaining = winners.select(*self.table.partition_by)
-            losing = winners.where("stored IS NOT NULL").select("stored.*").select(*self.table.partition_by)
-            changed = set(map(tuple, gaining.union(losing).distinct().collect()))
-            self.table.upsert(winners.drop("stored"), REPORT_KEY, changed)
+            changed = self._changed_by(winners)
+            self.table.upsert(winners.drop("stored"), REPORT_KEY, changed, winners.where("stored IS NOT NULL"))
         return changed
 
+    def _changed_by(self, winners: DataFrame) -> set[Partition]:
+        """The partitions that gain or lose a row. It takes one pass, since two would both compute an unfilled cache."""
+        gaining = F.struct(*self.table.partition_by)
+        losing = F.when(F.isnotnull("stored"), F.struct(*(f"stored.{name}" for name in self.table.partition_by)))
+        partitions = winners.select(F.explode(F.array(gaining, losing)).alias("partition"))
+        return {tuple(days) for days in days_in(partitions, "partition") - {None}}
+
     def _stage(self, raw: DataFrame, action: str) -> DataFrame:
         return stage(with_optional(raw, "source_index", "bigint"), self.settings, keep=("source_index",)).withColumns(
             {

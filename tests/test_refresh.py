@@ -6,9 +6,11 @@ import pytest
 
 from glidepath.models import COUNTRIES, HOLDING, HOURLY
 from glidepath.models.daily import daily_models, daily_totals
+from glidepath.operators.rows import not_matching
 from glidepath.plans.refresh import DailyTables, StoredTotals, apply_increment
 from glidepath.plans.upsert import MERGE_COLUMNS, StagedTable
 from glidepath.sources.raw import raw_table, with_dates
+from glidepath.storage import tables
 from glidepath.storage.tables import DayTable
 from tests.builders import DAY, HOUR, at, day, odd_reports, raw_frame, report, staged_frame
 from tests.compare import assert_same_rows, data_files, values
@@ -167,6 +169,26 @@ def test_a_merge_says_what_became_of_each_row(spark, folder):
     assert untouched and untouched <= data_files(folder)
 
 
+def test_a_merge_removes_stored_rows_by_the_keys_of_the_beaten_ones_only(spark, folder, monkeypatch):
+    table, repeated = StagedTable(folder), report(2 * DAY)
+    stored = [report(0), report(1), report(DAY, icao24="", poll_timestamp=None), repeated]
+    table.rebuild(raw_frame(spark, stored))
+    resent = [report(0, sent=3 * DAY, callsign=None), report(3 * DAY, icao24="", poll_timestamp=None)]
+    batch = [*resent, *resent, repeated, report(2, icao24=None), *(report(icao24=str(number)) for number in range(9))]
+
+    joined = []
+
+    def recording_join(rows, others, key):
+        joined.extend(values(others, "icao24"))
+        return not_matching(rows, others, key)
+
+    monkeypatch.setattr(tables, "not_matching", recording_join)
+    assert table.merge(raw_frame(spark, batch)) == {(day(0), day(0)), (day(3), day(0)), (day(1), None), (day(3), None)}
+    assert joined == ["", "abc123"]
+    assert table.merge(raw_frame(spark, [])) == set()
+    assert_same_rows(table.read().drop(*MERGE_COLUMNS), staged_frame(spark, stored + batch))
+
+
 def test_the_place_within_one_offset_decides_in_whichever_piece_it_comes(spark, folder):
     table, row = StagedTable(folder), report()
     for index in (1, 2, 0):
