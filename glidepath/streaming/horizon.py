stream_dedup: read and decode each batch of messages once

Symptom: Much of every batch was read from the log and parsed from JSON twice, although the batch was cached.
Evidence: The staged and the late write started together on the unfilled cache, so different executors computed the same partitions: 492,306 messages took 4 scans of the log for 2 batches.
Fix: Fill the cache of the batch before the two writes start. The other jobs with a replay horizon share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2175 -> 735 s, shuffle 1.26 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 2.73 GB, longest task 85 -> 14 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 5512 -> 3205 s, shuffle 9.39 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 41.54 -> 15.93 GB, longest task 74 -> 95 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2096 -> 758 s, shuffle 1.26 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 2.73 GB, longest task 136 -> 12 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -45,6 +45,8 @@ class HorizonJob(MessageJob):
         return usable_reports(decoded, "appended_at", is_late.alias("is_late"))
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
+        # Fill the batch's cache first, or both writes would read and decode its messages, on different executors.
+        rows.select("is_late").write.format("noop").mode("overwrite").save()
         concurrently(
             self.spark,
             partial(self.accept, rows.where(~F.col("is_late") & is_valid()).drop("appended_at", "is_late")),
