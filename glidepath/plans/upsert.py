stream_dedup: write hours that are not stored yet straight to the table

Symptom: Every report of a batch was cached twice more, joined, saved beside the table and read back, even if nothing of its hour was stored.
Evidence: On 492,306 messages, the second batch sent over 230,000 rows through the saved copy, although the hours that it had to rewrite end up with 14,463.
Fix: Reports of new hours are staged and written once. Only those of stored hours go through the merge and its saved copy, so a stop still loses nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2175 -> 735 s, shuffle 1.26 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 2.73 GB, longest task 85 -> 14 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 5512 -> 3205 s, shuffle 9.39 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 41.54 -> 15.93 GB, longest task 74 -> 95 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2096 -> 758 s, shuffle 1.26 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 2.73 GB, longest task 136 -> 12 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -8,6 +8,7 @@ from glidepath.models.staging import sending_order, stage
 from glidepath.operators.rows import with_optional
 from glidepath.schemas import REPORT_KEY
 from glidepath.settings import DEFAULTS, Settings
+from glidepath.sources.raw import with_dates
 from glidepath.storage.folders import Folder
 from glidepath.storage.scratch import cached
 from glidepath.storage.tables import DayTable, Partition, days_in
@@ -38,6 +39,21 @@ class StagedTable:
         """Start over from raw rows."""
         self.table.replace_all(self._stage(raw, "unchanged"))
 
+    def insert_new_hours(self, reports: DataFrame) -> DataFrame:
+        """Store the reports of the hours that a table `BY_POLL_HOUR` lacks, and return the others, to `merge`.
+
+        A new hour has no row to beat or to lose, so it needs no join and no saved copy. The reports are read
+        several times, so they should be cached or stored.
+        """
+        self.table.declare(self._stage(reports, "inserted").schema)
+        self.table.recover()
+        dated = with_dates(reports)
+        hours = days_in(dated, "poll_hour")
+        stored = {hour for (hour,) in self.table.partitions(poll_hour=hours)}
+        if new := hours - stored:
+            self.table.replace_days(self._stage(dated.where(utc.is_among("poll_hour", new)), "inserted"), new)
+        return dated.where(utc.is_among("poll_hour", stored)).select(*reports.columns)
+
     def merge(self, reports: DataFrame) -> set[Partition]:
         """Let each report's latest sending win, and return the partitions that gained or lost a row.
 

@@ -62,7 +62,7 @@ class StagingStream(HorizonJob):
         self._staged = StagedTable(folder / "staged", settings, BY_POLL_HOUR)
 
     def accept(self, reports: DataFrame) -> None:
-        self._staged.merge(reports)
+        self._staged.merge(self._staged.insert_new_hours(reports))
 
     def read(self) -> DataFrame:
         """The staged reports so far."""
